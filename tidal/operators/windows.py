@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,16 +120,68 @@ def count_sliding(df: DataFrame, size: int, slide: int, key: str = "id", order:
 
 
 def window_process(df: DataFrame, keys: Sequence[str], time: Column, size: str,
-                   fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str,
+                   fn: Callable[..., dict | list[dict]], schema: StructType | str,
                    columns: Sequence[str] | None = None) -> DataFrame:
     """Run a caller-supplied function over all rows of each key's time window.
 
-    The function receives one pandas frame per ``(keys, window)`` holding the
-    selected ``columns`` plus ``window_start`` and ``window_end``, and returns
-    rows of ``schema``.  Windows are bounded in time, so each group is small.
+    ``fn(key, window_start, window_end, rows)`` is called once per window with
+    the key values (a tuple), the bounds, and ``rows``: a dict of numpy arrays,
+    one per selected column, holding every row of the window.  It returns one
+    output row (a dict) or a list of them, matching ``schema``.
+
+    Rows are hash-partitioned on ``(keys, window)`` and sorted within
+    partitions; each Arrow batch is cut into windows by boundary positions, so
+    small windows cost microseconds each.  A window split across batches is
+    held back until it is complete.
     """
     win = F.window(time, size)
-    cols = list(columns) if columns is not None else df.columns
-    framed = df.select(*cols, win.start.alias("window_start"), win.end.alias("window_end"))
-    return framed.groupBy(*keys, "window_start", "window_end").applyInPandas(fn, schema)
-
+    cols = [c for c in (list(columns) if columns is not None else df.columns) if c not in keys]
+    group = list(keys) + ["window_start"]
+    framed = df.select(*keys, *cols, win.start.alias("window_start"), win.end.alias("window_end"))
+    ordered = framed.repartition(*group).sortWithinPartitions(*group)
+    return ordered.mapInPandas(_per_window(fn, list(keys), cols), schema)
+
+
+def _per_window(fn, keys: list[str], cols: list[str]):
+    group = keys + ["window_start"]
+
+    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
+        n = len(pdf)
+        change = np.zeros(n, dtype=bool)
+        change[0] = True
+        for c in group:
+            v = pdf[c].to_numpy()
+            change[1:] |= v[1:] != v[:-1]
+        starts = np.flatnonzero(change)
+        ends = np.append(starts[1:], n)
+        key_arrays = [pdf[k].to_numpy() for k in keys]
+        ws, we = pdf["window_start"].to_numpy(), pdf["window_end"].to_numpy()
+        arrays = {c: pdf[c].to_numpy() for c in cols}
+        out = []
+        for i, j in zip(starts, ends):
+            res = fn(tuple(a[i] for a in key_arrays), ws[i], we[i],
+                     {c: a[i:j] for c, a in arrays.items()})
+            if isinstance(res, dict):
+                out.append(res)
+            else:
+                out.extend(res)
+        return pd.DataFrame(out)
+
+    def run(batches):
+        pending = None
+        for pdf in batches:
+            if pending is not None:
+                pdf = pd.concat([pending, pdf], ignore_index=True)
+            if not len(pdf):
+                continue
+            last = pdf.iloc[-1][group]
+            tail = (pdf[group] == last.values).all(axis=1).to_numpy()
+            first_tail = int(np.argmax(tail))
+            pending = pdf.iloc[first_tail:]
+            ready = pdf.iloc[:first_tail]
+            if len(ready):
+                yield apply(ready.reset_index(drop=True))
+        if pending is not None and len(pending):
+            yield apply(pending.reset_index(drop=True))
+
+    return run

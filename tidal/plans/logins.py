@@ -247,3 +247,152 @@ def login_fail_bursts(spark: SparkSession, base: str) -> DataFrame:
 
 def login_fail_bursts_on_time(spark: SparkSession, base: str) -> DataFrame:
     return fail_bursts_on_time(logins(spark, base))
+
+
+# --- reference SQL (DuckDB dialect, tables as views under their names) -------------
+# Brute-force statements of each pattern: plain per-user windows and self-joins.
+
+_W = "PARTITION BY user_id ORDER BY event_time, seq"
+_NEXT = f"""
+WITH o AS (SELECT *, lead(seq) OVER w AS nseq, lead(event_type) OVER w AS ntype,
+                  lead(event_time) OVER w AS ntime, lead(ip) OVER w AS nip,
+                  lag(seq) OVER w AS pseq, lag(event_type) OVER w AS ptype
+           FROM login_log WINDOW w AS ({_W}))"""
+_AFTER = "(b.event_time > a.event_time OR (b.event_time = a.event_time AND b.seq > a.seq))"
+_FAILS = f"""
+WITH f AS (SELECT user_id, seq, event_time,
+                  row_number() OVER (PARTITION BY user_id ORDER BY event_time, seq) AS rn
+           FROM login_log WHERE event_type = 'fail')"""
+
+FAILED_LOGINS_SQL = """
+SELECT user_id, seq, make_timestamp(event_time * 1000000) AS event_time, ip
+FROM login_log WHERE event_type = 'fail'"""
+
+CONDITION_MATCHES_SQL = """
+SELECT user_id, seq, event_type, ip FROM login_log
+WHERE (event_type = 'fail' AND starts_with(ip, '203.0.113.')) OR ip IS NULL"""
+
+FAIL_NEXT_SUCCESS_SQL = _NEXT + """
+SELECT user_id, seq AS a_seq, nseq AS b_seq, ntime - event_time AS gap_s
+FROM o WHERE event_type = 'fail' AND ntype = 'success'"""
+
+FAIL_NEXT_SUCCESS_WITHIN_SQL = FAIL_NEXT_SUCCESS_SQL + " AND ntime - event_time < 3"
+
+FAIL_NOT_NEXT_SUCCESS_SQL = _NEXT + """
+SELECT user_id, seq, nseq AS next_seq FROM o
+WHERE event_type = 'fail' AND nseq IS NOT NULL AND ntype <> 'success'"""
+
+ADJACENT_FAIL_PAIRS_SQL = _NEXT + """
+SELECT user_id, seq AS a_seq, nseq AS b_seq FROM o WHERE event_type = 'fail' AND ntype = 'fail'"""
+
+OPTIONAL_FAIL_SQL = _NEXT + """
+SELECT user_id, seq AS b_seq, false AS has_a, CAST(NULL AS BIGINT) AS a_seq
+FROM o WHERE event_type = 'success'
+UNION ALL
+SELECT user_id, seq, true, pseq FROM o WHERE event_type = 'success' AND ptype = 'fail'"""
+
+FOLLOWED_BY_SQL = f"""
+SELECT user_id, a_seq, b_seq FROM (
+  SELECT user_id, seq AS a_seq, event_type,
+         first_value(CASE WHEN event_type = 'success' THEN seq END IGNORE NULLS)
+           OVER ({_W} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS b_seq
+  FROM login_log)
+WHERE event_type = 'fail' AND b_seq IS NOT NULL"""
+
+FOLLOWED_BY_ANY_SQL = f"""
+SELECT a.user_id, a.seq AS a_seq, b.seq AS b_seq
+FROM login_log a JOIN login_log b ON a.user_id = b.user_id AND {_AFTER}
+WHERE a.event_type = 'fail' AND b.event_type = 'success'"""
+
+COMBINATIONS_SQL = f"""
+SELECT a.user_id, a.seq AS a_seq, b.seq AS b_seq
+FROM login_log a JOIN login_log b ON a.user_id = b.user_id AND {_AFTER}
+WHERE a.event_type = 'fail' AND b.event_type = 'fail'"""
+
+RUNS_2_TO_4_SQL = _FAILS + """
+SELECT a.user_id, a.seq AS first_seq, CAST(n AS INTEGER) AS n, list(b.seq ORDER BY b.rn) AS seqs
+FROM f a, range(2, 5) r(n), f b
+WHERE b.user_id = a.user_id AND b.rn BETWEEN a.rn AND a.rn + n - 1
+GROUP BY a.user_id, a.seq, n HAVING count(*) = n"""
+
+RUNS_2_OR_MORE_SQL = _FAILS + """
+SELECT a.user_id, a.seq AS first_seq, CAST(e.rn - a.rn + 1 AS INTEGER) AS n,
+       list(b.seq ORDER BY b.rn) AS seqs
+FROM f a JOIN f e ON e.user_id = a.user_id AND e.rn > a.rn
+JOIN f b ON b.user_id = a.user_id AND b.rn BETWEEN a.rn AND e.rn
+GROUP BY a.user_id, a.seq, a.rn, e.rn"""
+
+RUNS_UNTIL_SUCCESS_SQL = """
+WITH all_rn AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_time, seq) AS ar
+                FROM login_log),
+f AS (SELECT user_id, seq, ar - row_number() OVER (PARTITION BY user_id ORDER BY ar) AS island,
+             row_number() OVER (PARTITION BY user_id ORDER BY ar) AS rn
+      FROM all_rn WHERE event_type = 'fail')
+SELECT a.user_id, a.seq AS first_seq, CAST(e.rn - a.rn + 1 AS INTEGER) AS n,
+       list(b.seq ORDER BY b.rn) AS seqs
+FROM f a JOIN f e ON e.user_id = a.user_id AND e.island = a.island AND e.rn > a.rn
+JOIN f b ON b.user_id = a.user_id AND b.rn BETWEEN a.rn AND e.rn
+GROUP BY a.user_id, a.seq, a.rn, e.rn"""
+
+GREEDY_SQL = _NEXT + """,
+f AS (SELECT user_id, seq, nseq, ntype, nip,
+             row_number() OVER (PARTITION BY user_id ORDER BY event_time, seq) AS rn
+      FROM o WHERE event_type = 'fail'),
+loops AS (
+  SELECT a.user_id, a.seq AS first_seq, n, list(b.seq ORDER BY b.rn) AS loop_seqs,
+         max(b.rn) AS last_rn
+  FROM f a, range(2, 4) r(n), f b
+  WHERE b.user_id = a.user_id AND b.rn BETWEEN a.rn AND a.rn + n - 1
+  GROUP BY a.user_id, a.seq, n HAVING count(*) = n)
+SELECT l.user_id, l.first_seq, l.loop_seqs, x.nseq AS next_seq
+FROM loops l JOIN f x ON x.user_id = l.user_id AND x.rn = l.last_rn
+WHERE x.nseq IS NOT NULL AND contains(x.nip, ':') AND (l.n = 3 OR x.ntype <> 'fail')"""
+
+REPEATED_PAIR_SQL = _NEXT + """,
+occ AS (SELECT user_id, seq AS a_seq, nseq AS b_seq,
+               row_number() OVER (PARTITION BY user_id ORDER BY event_time, seq) AS k
+        FROM o WHERE event_type = 'fail' AND ntype = 'success')
+SELECT x.user_id, x.a_seq AS a1_seq, x.b_seq AS b1_seq, y.a_seq AS a2_seq, y.b_seq AS b2_seq
+FROM occ x JOIN occ y ON y.user_id = x.user_id AND y.k = x.k + 1"""
+
+RECOVERY_SQL = f"""
+WITH p AS (
+  SELECT user_id, seq AS a_seq, event_time, event_type,
+         first_value(CASE WHEN event_type = 'success' THEN seq END IGNORE NULLS)
+           OVER ({_W} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS b_seq,
+         first_value(CASE WHEN event_type = 'success' THEN event_time END IGNORE NULLS)
+           OVER ({_W} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS b_time
+  FROM login_log)
+SELECT user_id, a_seq,
+       CASE WHEN b_seq IS NOT NULL AND b_time - event_time < 60 THEN 'matched' ELSE 'timeout' END
+         AS status,
+       CASE WHEN b_seq IS NOT NULL AND b_time - event_time < 60 THEN b_seq END AS b_seq,
+       CASE WHEN b_seq IS NOT NULL AND b_time - event_time < 60 THEN NULL
+            ELSE make_timestamp((event_time + 60) * 1000000) END AS timeout_time
+FROM p WHERE event_type = 'fail'"""
+
+
+def _bursts_sql(source: str) -> str:
+    return f"""
+WITH src AS ({source}),
+all_rn AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_time, seq) AS ar
+           FROM src),
+f AS (SELECT user_id, seq, event_time,
+             ar - row_number() OVER (PARTITION BY user_id ORDER BY ar) AS island,
+             row_number() OVER (PARTITION BY user_id ORDER BY ar) AS rn
+      FROM all_rn WHERE event_type = 'fail')
+SELECT a.user_id, a.seq AS first_seq, b.seq AS last_seq, CAST(b.rn - a.rn + 1 AS INTEGER) AS fails,
+       make_timestamp(a.event_time * 1000000) AS first_time,
+       make_timestamp(b.event_time * 1000000) AS last_time
+FROM f a JOIN f b ON a.user_id = b.user_id AND a.island = b.island AND b.rn > a.rn
+WHERE b.event_time - a.event_time < 2"""
+
+
+BURSTS_SQL = _bursts_sql("SELECT * FROM login_log")
+
+ON_TIME_LOGINS = """
+SELECT * FROM (SELECT *, max(event_time) OVER (ORDER BY seq
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm FROM login_log)
+WHERE pm IS NULL OR event_time >= pm - 3"""
+
+BURSTS_ON_TIME_SQL = _bursts_sql(ON_TIME_LOGINS)

@@ -84,3 +84,39 @@ def order_timeouts_on_time(spark, base: str) -> DataFrame:
 
 def payment_reconciliation(spark, base: str) -> DataFrame:
     return reconcile_payments(order_log(spark, base), read_table(spark, base, "receipt_log"))
+
+
+# --- reference SQL (DuckDB dialect, tables as views under their names) -------------
+
+
+def _timeouts_sql(source: str) -> str:
+    return f"""
+WITH src AS ({source}),
+o AS (SELECT *, lead(event_type) OVER w AS ntype, lead(event_time) OVER w AS ntime
+      FROM src WINDOW w AS (PARTITION BY order_id ORDER BY event_time, seq))
+SELECT order_id, seq AS create_seq, 'paid' AS status,
+       make_timestamp(event_time * 1000000) AS create_time,
+       make_timestamp(ntime * 1000000) AS pay_time, CAST(NULL AS TIMESTAMP) AS timeout_time
+FROM o WHERE event_type = 'create' AND ntype = 'pay' AND ntime - event_time < 15
+UNION ALL
+SELECT order_id, seq, 'timeout', make_timestamp(event_time * 1000000), NULL,
+       make_timestamp((event_time + 15) * 1000000)
+FROM o WHERE event_type = 'create' AND (ntime IS NULL OR ntime - event_time >= 15)"""
+
+
+ORDER_TIMEOUTS_SQL = _timeouts_sql("SELECT * FROM order_log")
+
+ORDER_TIMEOUTS_ON_TIME_SQL = _timeouts_sql("""
+SELECT * FROM (SELECT *, max(event_time) OVER (ORDER BY seq
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm FROM order_log)
+WHERE pm IS NULL OR event_time >= pm - 3""")
+
+RECONCILIATION_SQL = """
+WITH p AS (SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY event_time, seq) AS n
+           FROM order_log WHERE event_type = 'pay' AND tx_id IS NOT NULL AND tx_id <> ''),
+r AS (SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY event_time, seq) AS n
+      FROM receipt_log WHERE tx_id IS NOT NULL)
+SELECT p.order_id, p.tx_id, p.seq AS pay_seq, r.seq AS receipt_seq,
+       make_timestamp(p.event_time * 1000000) AS pay_time,
+       make_timestamp(r.event_time * 1000000) AS receipt_time, r.pay_channel
+FROM p JOIN r ON p.tx_id = r.tx_id AND p.n = r.n"""

@@ -216,17 +216,18 @@ def arrival_window_mean(spark: SparkSession, base: str) -> DataFrame:
     return out.withColumn("avg_vc", F.when(F.col("n") > 0, F.col("_sum") / F.col("n"))).drop("_sum")
 
 
-def window_summary(pdf: pd.DataFrame) -> pd.DataFrame:
+def window_summary(key: tuple, window_start, window_end, rows: dict) -> dict:
     """Demonstration per-window function: count, level total and sorted seqs."""
-    vc = pdf["vc"].dropna()
-    return pd.DataFrame({
-        "id": [pdf["id"].iloc[0]],
-        "window_start": [pdf["window_start"].iloc[0]],
-        "window_end": [pdf["window_end"].iloc[0]],
-        "cnt": [len(pdf)],
-        "vc_total": [int(vc.sum()) if len(vc) else None],
-        "seqs": [sorted(int(s) for s in pdf["seq"])],
-    })
+    vc = rows["vc"]
+    present = vc[~pd.isna(vc)]
+    return {
+        "id": key[0],
+        "window_start": window_start,
+        "window_end": window_end,
+        "cnt": len(rows["seq"]),
+        "vc_total": int(present.sum()) if len(present) else None,
+        "seqs": sorted(int(s) for s in rows["seq"]),
+    }
 
 
 WINDOW_SUMMARY_SCHEMA = ("id string, window_start timestamp, window_end timestamp, cnt long, "
@@ -333,3 +334,228 @@ def rule_branches(spark: SparkSession, base: str) -> DataFrame:
     control = read_table(spark, base, "rule_switches")
     tagged = asof_control(readings(spark, base), control)
     return tagged.select("seq", "id", "vc", "mode", branch_of("mode").alias("branch"))
+
+
+# --- reference SQL (DuckDB dialect, tables as views under their names) -------------
+# Plain window functions state each job's result directly; the jobs above compute
+# the same values without a per-sensor single-task window.
+
+_RUN = "PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_PREV_MAX = "max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+RUNNING_SUM_SQL = f"""
+SELECT seq, id, vc, CAST(sum(vc) OVER ({_RUN}) AS BIGINT) AS running_sum FROM sensor_readings"""
+
+RUNNING_AVG_SQL = f"""
+SELECT seq, id, avg(vc) OVER ({_RUN}) AS running_avg FROM sensor_readings"""
+
+RUNNING_MAX_SQL = f"""
+SELECT seq, id, max(vc) OVER ({_RUN}) AS max_vc, first_value(ts) OVER ({_RUN}) AS first_ts
+FROM sensor_readings"""
+
+RUNNING_MAX_BY_SQL = f"""
+SELECT seq, id, best.s AS max_seq, best.t AS max_ts, best.v AS max_vc FROM (
+  SELECT seq, id, arg_max({{'s': seq, 't': ts, 'v': vc}}, {{'v': vc, 'o': -seq}})
+         FILTER (WHERE vc IS NOT NULL) OVER ({_RUN}) AS best
+  FROM sensor_readings)"""
+
+RUNNING_REDUCE_SQL = f"""
+SELECT seq, id, first_value(ts) OVER ({_RUN}) AS acc_ts, max(vc) OVER ({_RUN}) AS acc_vc
+FROM sensor_readings"""
+
+RUNNING_TOP3_SQL = f"""
+SELECT seq, id, coalesce(list_slice(list_sort(
+         list(vc) FILTER (WHERE vc IS NOT NULL) OVER ({_RUN}), 'DESC'), 1, 3), []) AS top3
+FROM sensor_readings"""
+
+SENSOR_TOTALS_SQL = """
+SELECT id, CAST(sum(vc) AS BIGINT) AS vc_sum, count(*) AS readings FROM sensor_readings GROUP BY id"""
+
+TOTAL_CHANGELOG_SQL = f"""
+WITH c AS (
+  SELECT id, seq, vc, CAST(sum(vc) OVER ({_RUN}) AS BIGINT) AS total,
+         row_number() OVER (PARTITION BY id ORDER BY seq) AS nth
+  FROM sensor_readings WHERE vc IS NOT NULL AND vc <> 0)
+SELECT id, seq AS change_seq, true AS is_add, total AS vc_sum FROM c
+UNION ALL
+SELECT id, seq, false, total - vc FROM c WHERE nth > 1"""
+
+CUMULATIVE_SUM_BY_TIME_SQL = """
+SELECT seq, id, ts, CAST(sum(vc) OVER (PARTITION BY id ORDER BY ts
+       RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cum_sum
+FROM sensor_readings"""
+
+NAMED_WINDOW_SQL = """
+SELECT seq, id, ts, CAST(sum(vc) OVER w AS BIGINT) AS cum_sum, count(*) OVER w AS cum_cnt
+FROM sensor_readings
+WINDOW w AS (PARTITION BY id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+ROWS_FRAME_SUM_SQL = """
+SELECT seq, id, ts, CAST(sum(vc) OVER (PARTITION BY id ORDER BY ts, seq
+       ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS BIGINT) AS rows_sum
+FROM sensor_readings"""
+
+TIME_RANGE_SUM_SQL = """
+SELECT seq, id, ts, CAST(sum(vc) OVER (PARTITION BY id ORDER BY ts
+       RANGE BETWEEN 2000 PRECEDING AND CURRENT ROW) AS BIGINT) AS range_sum
+FROM sensor_readings"""
+
+COUNT_WINDOW_PAIRS_SQL = """
+WITH p AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn FROM sensor_readings)
+SELECT id, (rn - 1) // 2 + 1 AS group_no, min(seq) AS first_seq, max(seq) AS last_seq,
+       CAST(sum(vc) AS BIGINT) AS vc_sum
+FROM p GROUP BY id, (rn - 1) // 2 + 1 HAVING count(*) = 2"""
+
+COUNT_SLIDING_SQL = """
+WITH p AS (
+  SELECT id, seq, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn,
+         count(*) OVER w AS c, sum(vc) OVER w AS s
+  FROM sensor_readings
+  WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN 4 PRECEDING AND CURRENT ROW))
+SELECT id, seq AS at_seq, CAST(c AS INTEGER) AS rows, CAST(s AS BIGINT) AS vc_sum
+FROM p WHERE rn % 2 = 0"""
+
+
+def _floor_to(expr: str, size: int, offset: int = 0) -> str:
+    return f"({expr} - ((({expr} - {offset}) % {size}) + {size}) % {size})"
+
+
+TUMBLING_SUM_SQL = f"""
+SELECT id, epoch_ms(ws) AS window_start, epoch_ms(ws + 5000) AS window_end,
+       count(*) AS cnt, CAST(sum(vc) AS BIGINT) AS vc_sum
+FROM (SELECT *, {_floor_to('ts', 5000)} AS ws FROM sensor_readings) GROUP BY id, ws"""
+
+TUMBLING_OFFSET_SQL = f"""
+SELECT id, epoch_ms(ws) AS window_start, epoch_ms(ws + 6000) AS window_end, count(*) AS cnt
+FROM (SELECT *, {_floor_to('ts', 6000, 3000)} AS ws FROM sensor_readings) GROUP BY id, ws"""
+
+SLIDING_SUM_SQL = f"""
+WITH b AS (SELECT *, {_floor_to('ts', 2000)} AS s0 FROM sensor_readings),
+w AS (SELECT id, vc, s0 AS ws FROM b UNION ALL SELECT id, vc, s0 - 2000 FROM b)
+SELECT id, epoch_ms(ws) AS window_start, epoch_ms(ws + 4000) AS window_end,
+       count(*) AS cnt, CAST(sum(vc) AS BIGINT) AS vc_sum
+FROM w GROUP BY id, ws"""
+
+
+def _sessions_sql(start: str, end: str, where: str, to_ts: str, extra: str) -> str:
+    return f"""
+WITH r AS (SELECT *, {start} AS s, {end} AS e FROM sensor_readings {where}),
+o AS (SELECT *, max(e) OVER (PARTITION BY id ORDER BY s, seq
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM r),
+g AS (SELECT *, sum(CASE WHEN reach IS NULL OR s > reach THEN 1 ELSE 0 END)
+                OVER (PARTITION BY id ORDER BY s, seq ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+SELECT id, {to_ts}(min(s)) AS session_start, {to_ts}(max(e)) AS session_end, count(*) AS cnt{extra}
+FROM g GROUP BY id, sid"""
+
+
+EVENT_SESSIONS_SQL = _sessions_sql("ts", "ts + 3000", "", "epoch_ms",
+                                   ", CAST(sum(vc) AS BIGINT) AS vc_sum")
+
+DYNAMIC_GAP_SESSIONS_SQL = _sessions_sql(
+    "epoch_us(ingest_ts)", "epoch_us(ingest_ts) + CAST(vc AS BIGINT) * 1000000", "WHERE vc > 0",
+    "make_timestamp", "")
+
+_US = "epoch_us(ingest_ts)"
+
+ARRIVAL_TIME_WINDOWS_SQL = f"""
+WITH t AS (SELECT id, {_floor_to(_US, 10_000_000)} AS ws FROM sensor_readings),
+b AS (SELECT id, {_floor_to(_US, 3_000_000)} AS s0 FROM sensor_readings),
+sl AS (SELECT id, s0 AS ws FROM b UNION ALL SELECT id, s0 - 3000000 FROM b),
+se AS ({_sessions_sql(_US, _US + " + 5000000", "", "make_timestamp", "")})
+SELECT 'tumbling' AS kind, id, make_timestamp(ws) AS window_start,
+       make_timestamp(ws + 10000000) AS window_end, count(*) AS cnt FROM t GROUP BY id, ws
+UNION ALL
+SELECT 'sliding', id, make_timestamp(ws), make_timestamp(ws + 6000000), count(*)
+FROM sl GROUP BY id, ws
+UNION ALL
+SELECT 'session', id, session_start, session_end, cnt FROM se"""
+
+ARRIVAL_WINDOW_SUM_SQL = f"""
+SELECT id, make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end,
+       CAST(sum(vc) AS BIGINT) AS vc_sum
+FROM (SELECT *, {_floor_to(_US, 5_000_000)} AS ws FROM sensor_readings) GROUP BY id, ws"""
+
+ARRIVAL_WINDOW_MEAN_SQL = f"""
+SELECT id, make_timestamp(ws) AS window_start, make_timestamp(ws + 6000000) AS window_end,
+       count(vc) AS n, avg(vc) AS avg_vc
+FROM (SELECT *, {_floor_to(_US, 6_000_000, 3_000_000)} AS ws FROM sensor_readings) GROUP BY id, ws"""
+
+ARRIVAL_WINDOW_PROCESS_SQL = f"""
+SELECT id, make_timestamp(ws) AS window_start, make_timestamp(ws + 6000000) AS window_end,
+       count(*) AS cnt, CAST(sum(vc) AS BIGINT) AS vc_total, list(seq ORDER BY seq) AS seqs
+FROM (SELECT *, {_floor_to(_US, 6_000_000)} AS ws FROM sensor_readings) GROUP BY id, ws"""
+
+_CLASSIFIED = f"""
+WITH p AS (SELECT *, {_PREV_MAX} AS pm, {_floor_to('ts', 5000)} AS ws FROM sensor_readings),
+c AS (SELECT *, CASE WHEN pm IS NULL OR pm - 5000 < ws + 5000 THEN 'on_time'
+                     WHEN pm - 5000 < ws + 5000 + 3000 THEN 'refire' ELSE 'late' END AS status
+      FROM p)"""
+
+WATERMARK_WINDOWS_SQL = f"""
+WITH p AS (SELECT *, {_PREV_MAX} AS pm, {_floor_to('ts', 5000)} AS ws FROM sensor_readings)
+SELECT id, epoch_ms(ws) AS window_start, epoch_ms(ws + 5000) AS window_end,
+       count(*) AS cnt, CAST(sum(vc) AS BIGINT) AS vc_sum
+FROM p WHERE pm IS NULL OR pm - 5000 < ws + 5000 GROUP BY id, ws"""
+
+WATERMARK_TRACE_SQL = f"""
+SELECT seq, ts, max(ts) OVER w AS max_ts, max(ts) OVER w - 3001 AS watermark,
+       coalesce(ts <= {_PREV_MAX} - 3001, false) AS late
+FROM sensor_readings WINDOW w AS (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+REFIRING_WINDOWS_SQL = _CLASSIFIED + """
+SELECT id, epoch_ms(ws) AS window_start, epoch_ms(ws + 5000) AS window_end, count(*) AS cnt,
+       count(*) FILTER (WHERE status = 'refire') AS refires
+FROM c WHERE status <> 'late' GROUP BY id, ws"""
+
+LATE_ROWS_SQL = _CLASSIFIED + """
+SELECT seq, id, ts, vc, epoch_ms(ws) AS window_start, epoch_ms(ws + 5000) AS window_end
+FROM c WHERE status = 'late'"""
+
+LATE_WINDOW_COUNTS_SQL = _CLASSIFIED + """
+SELECT id, epoch_ms(ws) AS window_start, epoch_ms(ws + 5000) AS window_end, count(*) AS cnt
+FROM c WHERE status <> 'late' GROUP BY id, ws"""
+
+CLEAN_MINUTE_STATS_SQL = f"""
+WITH p AS (SELECT *, {_PREV_MAX} AS pm,
+                  row_number() OVER (PARTITION BY id, ts, vc ORDER BY seq) AS nth,
+                  {_floor_to('ts', 60000)} AS ws
+           FROM sensor_readings)
+SELECT id, epoch_ms(ws) AS window_start, epoch_ms(ws + 60000) AS window_end, count(*) AS cnt,
+       min(vc) AS min_vc, max(vc) AS max_vc, avg(vc) AS avg_vc
+FROM p WHERE nth = 1 AND (pm IS NULL OR pm - 5000 < ws + 60000) GROUP BY id, ws"""
+
+LEVEL_JUMPS_SQL = """
+SELECT seq, id, prev_vc, vc FROM (
+  SELECT seq, id, vc, lag(vc) OVER (PARTITION BY id ORDER BY seq) AS prev_vc
+  FROM sensor_readings WHERE vc IS NOT NULL)
+WHERE abs(vc - prev_vc) > 10"""
+
+FIRST_SEEN_REPLAY_SQL = """
+SELECT seq, id, vc, first_value(seq) OVER w AS first_seq, first_value(ts) OVER w AS first_ts
+FROM sensor_readings WHERE vc IS NOT NULL WINDOW w AS (PARTITION BY id, vc ORDER BY seq)"""
+
+FIRST_SEEN_DROP_SQL = """
+SELECT seq, id, ts, vc FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, vc ORDER BY seq) AS rn
+  FROM sensor_readings WHERE vc IS NOT NULL) WHERE rn = 1"""
+
+REDELIVERY_DEDUP_SQL = """
+SELECT min(seq) AS seq, id, ts, vc FROM sensor_readings GROUP BY id, ts, vc"""
+
+READING_TIMERS_SQL = """
+SELECT 'record' AS kind, seq, id, ts AS time FROM sensor_readings
+UNION ALL
+SELECT DISTINCT 'timer', CAST(NULL AS BIGINT), id, ts + 5000 FROM sensor_readings"""
+
+HEARTBEAT_ROWS_SQL = """
+WITH f AS (SELECT id, CAST(min(ingest_ts) AS TIMESTAMP) AS f FROM sensor_readings GROUP BY id),
+h AS (SELECT CAST(max(ingest_ts) AS TIMESTAMP) AS h FROM sensor_readings)
+SELECT id, unnest(generate_series(f + INTERVAL 60 SECOND, h, INTERVAL 60 SECOND)) AS beat_time
+FROM f, h WHERE f + INTERVAL 60 SECOND <= h"""
+
+RULE_BRANCHES_SQL = """
+WITH s AS (SELECT ts, (array_agg(value ORDER BY seq DESC))[1] AS value
+           FROM rule_switches GROUP BY ts)
+SELECT r.seq, r.id, r.vc, s.value AS mode,
+       CASE WHEN s.value = 1 THEN 1 WHEN s.value = 2 THEN 2 ELSE 3 END AS branch
+FROM sensor_readings r ASOF LEFT JOIN s ON r.ts >= s.ts"""

@@ -104,3 +104,46 @@ def user_activity(spark: SparkSession, base: str) -> DataFrame:
         "user_id", F.timestamp_seconds("timestamp").alias("event_time"),
         F.lit("ad_click").alias("source"), F.lit("click").alias("action"))
     return behavior.unionByName(mkt).unionByName(clicks)
+
+
+# --- reference SQL (DuckDB dialect, tables as views under their names) -------------
+
+PAGE_VIEWS_SQL = "SELECT count(*) AS pv FROM behavior_log WHERE behavior = 'pv'"
+
+UNIQUE_VISITORS_SQL = "SELECT count(DISTINCT user_id) AS uv FROM behavior_log WHERE behavior = 'pv'"
+
+HOURLY_PV_UV_SQL = """
+SELECT make_timestamp(("timestamp" // 3600) * 3600 * 1000000) AS window_start,
+       count(*) AS pv, count(DISTINCT user_id) AS uv
+FROM behavior_log WHERE behavior = 'pv' GROUP BY 1"""
+
+DAILY_UNIQUE_VISITORS_SQL = """
+SELECT make_timestamp(("timestamp" // 86400) * 86400 * 1000000) AS day_start,
+       count(DISTINCT user_id) AS uv, count(*) AS pv
+FROM behavior_log WHERE behavior = 'pv' GROUP BY 1"""
+
+CHANNEL_COUNTS_SQL = "SELECT channel, count(*) AS cnt FROM marketing_actions GROUP BY channel"
+
+CHANNEL_BEHAVIOR_COUNTS_SQL = """
+SELECT channel, behavior, count(*) AS cnt FROM marketing_actions GROUP BY channel, behavior"""
+
+CHANNEL_HOURLY_COUNTS_SQL = """
+SELECT make_timestamp(("timestamp" // 3600000) * 3600 * 1000000) AS window_start,
+       channel, behavior, count(*) AS cnt
+FROM marketing_actions GROUP BY 1, 2, 3"""
+
+CLICKS_BY_PROVINCE_SQL = """
+SELECT province, ad_id, count(*) AS clicks FROM ad_click_log GROUP BY province, ad_id"""
+
+HOURLY_CLICKS_SQL = """
+SELECT make_timestamp(("timestamp" // 3600) * 3600 * 1000000) AS window_start,
+       province, ad_id, count(*) AS clicks
+FROM ad_click_log GROUP BY 1, 2, 3"""
+
+USER_ACTIVITY_SQL = """
+SELECT user_id, make_timestamp("timestamp" * 1000000) AS event_time, 'behavior' AS source,
+       behavior AS action FROM behavior_log
+UNION ALL
+SELECT user_id, make_timestamp("timestamp" * 1000), 'marketing', behavior FROM marketing_actions
+UNION ALL
+SELECT user_id, make_timestamp("timestamp" * 1000000), 'ad_click', 'click' FROM ad_click_log"""

@@ -35,3 +35,19 @@ def tokens(spark: SparkSession, base: str) -> DataFrame:
 
 def word_count(spark: SparkSession, base: str) -> DataFrame:
     return word_counts(lines(spark, base))
+
+
+# --- reference SQL (DuckDB dialect, tables as views under their names) -------------
+
+_TOKENS = """CASE WHEN line = '' THEN ['']
+                  WHEN rtrim(line, ' ') = '' THEN CAST([] AS VARCHAR[])
+                  ELSE string_split(rtrim(line, ' '), ' ') END"""
+
+WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS cnt FROM (
+  SELECT unnest({_TOKENS}) AS word FROM text_lines WHERE line IS NOT NULL) GROUP BY word"""
+
+TOKENS_SQL = f"""
+WITH p AS (SELECT line_id, {_TOKENS} AS toks FROM text_lines WHERE line IS NOT NULL)
+SELECT line_id, CAST(i - 1 AS INTEGER) AS pos, toks[i] AS token
+FROM p, range(1, len(toks) + 1) r(i)"""

@@ -170,3 +170,57 @@ def keyed_process_demo(spark: SparkSession, base: str) -> DataFrame:
     return keyed.keyed_process(readings(spark, base), ["id"], ["seq"], process,
                                "tag string, id string, seq long, value long",
                                columns=["id", "seq", "vc", "ingest_ts"])
+
+
+# --- reference SQL (DuckDB dialect, tables as views under their names) -------------
+
+PROJECT_READINGS_SQL = """
+SELECT seq AS reading_id, id AS sensor, vc AS level, epoch_ms(ts) AS event_time
+FROM sensor_readings"""
+
+ONE_SENSOR_SQL = "SELECT seq, id, ts, vc FROM sensor_readings WHERE id = 'sensor_9'"
+
+SQL_ON_VIEW_SQL = "SELECT seq, id, ts, vc FROM sensor_readings WHERE id = 'sensor_9' AND vc >= 30"
+
+LEVEL_BANDS_SQL = """
+SELECT seq, id, vc, CASE WHEN vc <= 5 THEN 'low' WHEN vc < 10 THEN 'mid'
+                         WHEN vc >= 10 THEN 'high' END AS band
+FROM sensor_readings"""
+
+ALL_READINGS_SQL = "SELECT seq, id, ts, vc FROM sensor_readings"
+
+EVENT_TIME_SQL = """
+SELECT seq, ts, epoch_ms(ts) AS event_time,
+       epoch_ms(ts - ((ts % 1000) + 1000) % 1000) AS event_second
+FROM sensor_readings"""
+
+CONNECT_CO_MAP_SQL = """
+SELECT 'reading' AS origin, seq AS ref, CAST(CAST(vc AS BIGINT) * vc AS VARCHAR) AS out
+FROM sensor_readings
+UNION ALL
+SELECT 'line', line_id, line || '_seen' FROM text_lines"""
+
+ID_LENGTH_SQL = r"""
+SELECT seq, id, CAST(length(id) + length(regexp_replace(id, '[\x{0000}-\x{FFFF}]', '', 'g'))
+                     AS INTEGER) AS id_len
+FROM sensor_readings"""
+
+SPLIT_ID_SQL = """
+WITH p AS (SELECT seq, id, CASE WHEN id = '' THEN ['']
+                                WHEN regexp_replace(id, '_+$', '') = '' THEN []
+                                ELSE string_split(regexp_replace(id, '_+$', ''), '_') END AS parts
+           FROM sensor_readings)
+SELECT seq, id, CAST(i - 1 AS INTEGER) AS pos, parts[i] AS piece
+FROM p, range(1, len(parts) + 1) r(i)
+UNION ALL
+SELECT seq, id, NULL, NULL FROM p WHERE len(parts) = 0"""
+
+MEAN_LEVEL_SQL = "SELECT id, avg(vc) AS avg_vc FROM sensor_readings GROUP BY id"
+
+TOP2_RANKED_SQL = """
+SELECT id, vc AS value, CAST(rn AS INTEGER) AS rank FROM (
+  SELECT id, vc, row_number() OVER (PARTITION BY id ORDER BY vc DESC) AS rn
+  FROM sensor_readings WHERE vc IS NOT NULL) WHERE rn <= 2"""
+
+LABEL_READINGS_SQL = """
+SELECT seq, id || ':' || coalesce(CAST(vc AS VARCHAR), '') AS label FROM sensor_readings"""
