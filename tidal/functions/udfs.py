@@ -88,18 +88,17 @@ def table_aggregate(df: DataFrame, keys: Sequence[str],
                     state_schema: StructType | str, out_schema: StructType | str) -> DataFrame:
     """A user table-aggregate: many output rows per group from an accumulator.
 
-    ``accumulate`` turns the rows of one key (a pandas frame) into a bounded
-    state frame; it runs first inside each input batch (map-side, no shuffle)
-    and then over the collected states of each key.  ``emit`` turns a key's
-    final state into output rows.  Both keep ``keys`` as columns.
+    ``accumulate`` turns rows (of any number of keys, a pandas frame) into a
+    bounded state per key, keeping ``keys`` as columns; it runs first on each
+    input batch (map-side, no shuffle) and then over the collected states of
+    each key.  ``emit`` turns one key's final state into output rows.
     """
     keys = list(keys)
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if len(pdf):
-                yield pd.concat([accumulate(g) for _, g in pdf.groupby(keys, sort=False)],
-                                ignore_index=True)
+                yield accumulate(pdf)
 
     def final(pdf: pd.DataFrame) -> pd.DataFrame:
         return emit(accumulate(pdf))
@@ -107,10 +106,13 @@ def table_aggregate(df: DataFrame, keys: Sequence[str],
     return df.mapInPandas(partial, state_schema).groupBy(*keys).applyInPandas(final, out_schema)
 
 
-def top_n_accumulator(n: int, value: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Keep the ``n`` largest values of a group, duplicates kept."""
+def top_n_accumulator(n: int, value: str, keys: Sequence[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Keep the ``n`` largest values of each key, duplicates kept."""
+    keys = list(keys)
+
     def accumulate(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pdf.nlargest(n, value, keep="all").sort_values(value, ascending=False).head(n)
+        ordered = pdf.sort_values(keys + [value], ascending=[True] * len(keys) + [False])
+        return ordered.groupby(keys, sort=False).head(n)
     return accumulate
 
 

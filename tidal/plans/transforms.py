@@ -137,7 +137,7 @@ def top2_ranked(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
     """Each sensor's ``n`` highest levels with ranks, from a table aggregate."""
     df = readings(spark, base).where(F.col("vc").isNotNull()).select("id", "vc")
     return udfs.table_aggregate(
-        df, ["id"], udfs.top_n_accumulator(n, "vc"), udfs.top_n_emitter(n, "vc", "id"),
+        df, ["id"], udfs.top_n_accumulator(n, "vc", ["id"]), udfs.top_n_emitter(n, "vc", "id"),
         "id string, vc int", "id string, value int, rank int")
 
 
