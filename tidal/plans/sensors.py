@@ -559,3 +559,5 @@ WITH s AS (SELECT ts, (array_agg(value ORDER BY seq DESC))[1] AS value
 SELECT r.seq, r.id, r.vc, s.value AS mode,
        CASE WHEN s.value = 1 THEN 1 WHEN s.value = 2 THEN 2 ELSE 3 END AS branch
 FROM sensor_readings r ASOF LEFT JOIN s ON r.ts >= s.ts"""
+
+READINGS_WITH_CLOCK_SQL = "SELECT seq, id, ts, vc, CAST(ingest_ts AS TIMESTAMP) AS ingest_ts FROM sensor_readings"
