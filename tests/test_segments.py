@@ -72,3 +72,35 @@ def test_peers_share_a_value(spark):
 def test_empty_input(spark):
     df = _frame(spark, [])
     assert running(df, ["k"], ["seq"], segment_of("seq", 5), {"r": ("sum", F.col("v"))}).count() == 0
+
+
+def _merge_brute(rows):
+    out = []
+    for key in sorted({r[0] for r in rows}):
+        spans = sorted((s, e) for k, s, e in rows if k == key)
+        cur = None
+        for s, e in spans:
+            if cur is not None and s <= cur[1]:
+                cur = (cur[0], max(cur[1], e), cur[2] + 1)
+            else:
+                if cur is not None:
+                    out.append((key, *cur))
+                cur = (s, e, 1)
+        out.append((key, *cur))
+    return sorted(out)
+
+
+@settings(max_examples=10, deadline=None)
+@given(seed=st.integers(0, 10_000), width=st.sampled_from([1, 5, 40, 100_000]))
+def test_merge_intervals_matches_brute_force(spark, seed, width):
+    from tidal.operators.windows import merge_intervals
+    rnd = random.Random(seed)
+    rows = []
+    for _ in range(200):
+        key = "hot" if rnd.random() < 0.5 else rnd.choice(["a", "b"])
+        s = rnd.randint(0, 400)
+        rows.append((key, s, s + (rnd.randint(50, 120) if rnd.random() < 0.05 else rnd.randint(0, 6))))
+    df = spark.createDataFrame(rows, "k string, s long, e long")
+    got = merge_intervals(df, ["k"], "s", "e", aggs=[F.count(F.lit(1)).alias("n")], width=width)
+    assert sorted(tuple(r) for r in got.select("k", "session_start", "session_end", "n").collect()) \
+        == _merge_brute(rows)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from tidal.operators.segments import SEG, join_on, plan_width, running, segment_of
+from tidal.operators.segments import SEG, join_on, null_safe_keys, plan_width, running, segment_of
 
 
 def _segment(df: DataFrame, order_col: str, width: int | None):
@@ -118,13 +118,13 @@ def running_top_n(df: DataFrame, n: int = 3, key: str = "id", order: str = "seq"
     bounded buffer, so no task holds more than one segment of one key.
     """
     seg = _segment(df, order, width)
-    base = df.select(key, order, value).withColumn(SEG, seg)
-    seg_top = base.groupBy(key, SEG).agg(
+    base, keys = null_safe_keys(df.select(key, order, value).withColumn(SEG, seg), [key])
+    seg_top = base.groupBy(*keys, SEG).agg(
         F.slice(F.sort_array(F.collect_list(value), asc=False), 1, n).alias("_top"))
-    before = Window.partitionBy(key).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
-    carry = seg_top.select(key, SEG, F.slice(F.sort_array(
+    before = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    carry = seg_top.select(*keys, SEG, F.slice(F.sort_array(
         F.flatten(F.collect_list("_top").over(before)), asc=False), 1, n).alias("_carry"))
-    joined = join_on(base, carry, [key, SEG])
+    joined = join_on(base, carry, keys + [SEG])
     key_type = df.schema[key].dataType
     schema = StructType([StructField(order, LongType()), StructField(key, key_type),
                          StructField(out, ArrayType(IntegerType()))])
@@ -143,7 +143,7 @@ def running_top_n(df: DataFrame, n: int = 3, key: str = "id", order: str = "seq"
         return pd.DataFrame({order: pdf[order].to_numpy(), key: pdf[key].to_numpy(),
                              out: result})
 
-    return joined.groupBy(key, SEG).applyInPandas(fold, schema)
+    return joined.groupBy(*keys, SEG).applyInPandas(fold, schema)
 
 
 def group_totals(df: DataFrame, key: str = "id", value: str = "vc") -> DataFrame:

@@ -49,13 +49,28 @@ def segment_of(order_col: str | Column, width: int) -> Column:
 
 
 def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
-    """Null-safe equi-join on same-named columns, keeping the left's copies."""
-    renamed = right
-    for c in cols:
-        renamed = renamed.withColumnRenamed(c, f"_r_{c}")
-    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols]
-    out = left.join(renamed, on=cond, how=how)
-    return out.drop(*[f"_r_{c}" for c in cols])
+    """Equi-join on same-named columns (which must not be null), keeping one copy.
+
+    A plain equality join keeps the hash partitioning of its inputs usable, so
+    a side already partitioned on ``cols`` is not shuffled again.
+    """
+    return left.join(right, on=list(cols), how=how)
+
+
+def null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Stand-in key columns that are never null: each key with nulls replaced,
+    plus one mask column recording which keys were null.  Grouping, windows and
+    equality joins on the stand-ins treat null keys as one group each."""
+    keys = list(keys)
+    if not keys:
+        return df, []
+    cols, mask = [], F.lit(0)
+    for i, k in enumerate(keys):
+        filler = F.lit(0).cast(df.schema[k].dataType)
+        df = df.withColumn(f"_k{i}", F.coalesce(F.col(k), filler))
+        mask = mask + F.when(F.col(k).isNull(), F.lit(1 << i)).otherwise(F.lit(0))
+        cols.append(f"_k{i}")
+    return df.withColumn("_kn", mask), cols + ["_kn"]
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
@@ -70,9 +85,8 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     order values together).  ``segment`` must grow with ``order``.
     ``reverse`` scans from the last row backwards (aggregates over later rows).
     """
-    keys = list(keys)
+    base, keys = null_safe_keys(df.withColumn(SEG, segment), keys)
     part = keys + [SEG]
-    base = df.withColumn(SEG, segment)
     for name, (_, expr) in aggs.items():
         base = base.withColumn(f"_in_{name}", expr)
 
@@ -88,6 +102,8 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     for name, (kind, _) in aggs.items():
         local = local.withColumn(f"_loc_{name}", _SUMMARY[kind](f"_in_{name}").over(w))
 
+    # The summary re-reads only the columns it needs and combines map-side, so
+    # its shuffle carries one partial row per task and segment.
     summary = base.groupBy(*part).agg(
         *[_SUMMARY[kind](f"_in_{name}").alias(f"_tot_{name}") for name, (kind, _) in aggs.items()])
     seg_order = F.col(SEG).desc() if reverse else F.col(SEG)
@@ -109,7 +125,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
             val = F.least(loc, car)
         out = out.withColumn(name, val)
     drop = [c for c in out.columns if c.startswith(("_in_", "_loc_", "_car_"))]
-    return out.drop(*drop)
+    return out.drop(*drop, *keys)
 
 
 def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],

@@ -13,11 +13,11 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidal.operators.segments import SEG, plan_width, positions, running, segment_of
+from tidal.operators.segments import SEG, null_safe_keys, plan_width, positions, segment_of
 
 
 def millis(col: str | Column) -> Column:
@@ -55,20 +55,45 @@ def merge_intervals(df: DataFrame, keys: Sequence[str], start: str, end: str,
                     width: int | None = None) -> DataFrame:
     """Merge each key's intervals ``[start, end)`` that overlap or touch into sessions.
 
-    ``start``/``end`` are long columns (for example epoch milliseconds).  A row
-    opens a new session when its start lies after the largest end of all rows
-    before it; each row then belongs to the latest session opened at or before
-    it.  Both steps are segmented running maxima.  Returns ``keys``,
+    ``start``/``end`` are long columns (for example epoch milliseconds).  In
+    ``(start, *tie)`` order a row opens a session when its start lies after the
+    largest end of all rows before it (its reach); each row belongs to the
+    latest session opened at or before it.  Returns ``keys``,
     ``session_start`` (earliest start), ``session_end`` (latest end) and ``aggs``.
+
+    One pass over ``(key, start-range segment)``: each segment computes its
+    local reach and the latest locally opening start; a small per-segment table
+    carries the reach and the latest true opening of earlier segments.  A local
+    opening is a true one exactly when it lies beyond the carried reach, so the
+    latest local opening is the row's session start if it exceeds the carried
+    reach, and the carried opening otherwise.
     """
     keys = list(keys)
     seg = segment_of(start, width or plan_width(df, start))
+    base, sk = null_safe_keys(df.withColumn(SEG, seg), keys)
+    part = sk + [SEG]
     order = [F.col(start), *[F.col(t) for t in tie]]
-    opened = running(df, keys, order, seg, {"_reach": ("max", F.col(end))}, inclusive=False)
-    opened = opened.withColumn(
-        "_opens", F.col("_reach").isNull() | (F.col(start) > F.col("_reach"))).drop("_reach", SEG)
-    tagged = running(opened, keys, order, seg,
-                     {"_session": ("max", F.when(F.col("_opens"), F.col(start)))})
+    w = Window.partitionBy(*part).orderBy(*order)
+    local = base.withColumn(
+        "_reach", F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    local = local.withColumn("_lopen", F.when(
+        F.col("_reach").isNull() | (F.col(start) > F.col("_reach")), F.col(start)))
+    local = local.withColumn(
+        "_latest", F.max("_lopen").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    summary = local.groupBy(*part).agg(F.max(end).alias("_seg_end"),
+                                       F.max("_lopen").alias("_seg_open"))
+    before = Window.partitionBy(*sk).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.withColumn("_car_reach", F.max("_seg_end").over(before))
+    carried = carried.withColumn("_true_open", F.when(
+        F.col("_car_reach").isNull() | (F.col("_seg_open") > F.col("_car_reach")), F.col("_seg_open")))
+    carried = carried.select(*part, "_car_reach",
+                             F.max("_true_open").over(before).alias("_car_open"))
+
+    tagged = local.join(carried, on=part, how="left")
+    own = F.col("_latest").isNotNull() & (F.col("_car_reach").isNull()
+                                          | (F.col("_latest") > F.col("_car_reach")))
+    tagged = tagged.withColumn("_session", F.when(own, F.col("_latest")).otherwise(F.col("_car_open")))
     return tagged.groupBy(*keys, F.col("_session").alias("session_start")).agg(
         F.max(end).alias("session_end"), *aggs)
 
