@@ -38,7 +38,7 @@ def test_rising_alert_matches_simulation(spark):
         rows.append(("hot" if rnd.random() < 0.6 else "cold", seq, vc, t))
     df = spark.createDataFrame([(k, s, v, base + dt.timedelta(microseconds=t)) for k, s, v, t in rows],
                                "id string, seq long, vc int, ingest_ts timestamp")
-    out = keyed.keyed_process(df, ["id"], ["seq"], keyed.rising_alert_process(5_000_000),
+    out = keyed.keyed_process(df.repartition(3), ["id"], ["seq"], keyed.RisingAlert(5_000_000),
                               keyed.RISING_SCHEMA)
     got = sorted((r.id, r.armed_seq,
                   (r.alert_time.replace(tzinfo=dt.timezone.utc) - base) // dt.timedelta(microseconds=1))
@@ -46,6 +46,14 @@ def test_rising_alert_matches_simulation(spark):
     assert got == _simulate_rising(rows, 5_000_000)
 
 
+def test_keyed_process_carries_state_across_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        test_rising_alert_matches_simulation(spark)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_first_seen_modes(spark):
     df = spark.createDataFrame([(0, "a", 10, 5), (1, "a", 11, 5), (2, "a", 12, None), (3, "b", 13, 5)],
                                "seq long, id string, ts long, vc int")

@@ -150,77 +150,46 @@ def label_readings(spark: SparkSession, base: str) -> DataFrame:
                                "seq long, label string")
 
 
+class SensorProcess(keyed.KeyedProcessor):
+    """Demonstration keyed process: per sensor, a running count (``count``
+    rows), level jumps over 10 (``jump`` side output) and the 5-second rising
+    timer (``alert`` side output, alert instant in epoch microseconds)."""
+
+    def __init__(self):
+        self.rising = keyed.RisingAlert(5_000_000)
+
+    def start(self, key):
+        return {"n": 0, "prev": None, "rising": self.rising.start(key)}
+
+    def process(self, key, rows, state):
+        n0 = state["n"]
+        state["n"] += len(rows)
+        counts = pd.DataFrame({"tag": "count", "id": key[0], "seq": rows["seq"].to_numpy(),
+                               "value": range(n0 + 1, state["n"] + 1)})
+        levels = rows[rows["vc"].notna()]
+        prev = levels["vc"].shift(1)
+        if len(levels):
+            prev.iloc[0] = state["prev"] if state["prev"] is not None else float("nan")
+            state["prev"] = int(levels["vc"].iloc[-1])
+        jumps = levels[(levels["vc"] - prev).abs() > 10]
+        jump_rows = pd.DataFrame({"tag": "jump", "id": key[0], "seq": jumps["seq"].to_numpy(),
+                                  "value": jumps["vc"].astype("int64").to_numpy()})
+        return pd.concat([counts, jump_rows, self._alerts(self.rising.process(key, rows, state["rising"]))],
+                         ignore_index=True)
+
+    def finish(self, key, state):
+        return self._alerts(self.rising.finish(key, state["rising"]))
+
+    @staticmethod
+    def _alerts(alerts):
+        if alerts is None or not len(alerts):
+            return None
+        return pd.DataFrame({"tag": "alert", "id": alerts["id"], "seq": alerts["armed_seq"],
+                             "value": alerts["alert_time"].astype("int64") // 1000})
+
+
 def keyed_process_demo(spark: SparkSession, base: str) -> DataFrame:
-    """A keyed process with state, a timer and tagged outputs: per sensor, a
-    running count ('count' rows), jumps over 10 ('jump' side output) and a
-    5-second rise timer ('alert' side output)."""
-    def process(pdf: pd.DataFrame) -> pd.DataFrame:
-        alerts = keyed.rising_alert_process(5_000_000)(pdf)
-        vc = pdf["vc"]
-        prev = vc.dropna().shift(1).reindex(vc.index)
-        jumps = pdf[(vc - prev).abs() > 10]
-        return pd.concat([
-            pd.DataFrame({"tag": "count", "id": pdf["id"], "seq": pdf["seq"],
-                          "value": range(1, len(pdf) + 1)}),
-            pd.DataFrame({"tag": "jump", "id": jumps["id"], "seq": jumps["seq"],
-                          "value": jumps["vc"].astype("int64")}),
-            pd.DataFrame({"tag": "alert", "id": alerts["id"], "seq": alerts["armed_seq"],
-                          "value": (alerts["alert_time"].astype("int64") // 1000)}),
-        ], ignore_index=True)
-    return keyed.keyed_process(readings(spark, base), ["id"], ["seq"], process,
+    """Per-sensor keyed process with state, a timer and tagged side outputs."""
+    return keyed.keyed_process(readings(spark, base), ["id"], ["seq"], SensorProcess(),
                                "tag string, id string, seq long, value long",
                                columns=["id", "seq", "vc", "ingest_ts"])
-
-
-# --- reference SQL (DuckDB dialect, tables as views under their names) -------------
-
-PROJECT_READINGS_SQL = """
-SELECT seq AS reading_id, id AS sensor, vc AS level, epoch_ms(ts) AS event_time
-FROM sensor_readings"""
-
-ONE_SENSOR_SQL = "SELECT seq, id, ts, vc FROM sensor_readings WHERE id = 'sensor_9'"
-
-SQL_ON_VIEW_SQL = "SELECT seq, id, ts, vc FROM sensor_readings WHERE id = 'sensor_9' AND vc >= 30"
-
-LEVEL_BANDS_SQL = """
-SELECT seq, id, vc, CASE WHEN vc <= 5 THEN 'low' WHEN vc < 10 THEN 'mid'
-                         WHEN vc >= 10 THEN 'high' END AS band
-FROM sensor_readings"""
-
-ALL_READINGS_SQL = "SELECT seq, id, ts, vc FROM sensor_readings"
-
-EVENT_TIME_SQL = """
-SELECT seq, ts, epoch_ms(ts) AS event_time,
-       epoch_ms(ts - ((ts % 1000) + 1000) % 1000) AS event_second
-FROM sensor_readings"""
-
-CONNECT_CO_MAP_SQL = """
-SELECT 'reading' AS origin, seq AS ref, CAST(CAST(vc AS BIGINT) * vc AS VARCHAR) AS out
-FROM sensor_readings
-UNION ALL
-SELECT 'line', line_id, line || '_seen' FROM text_lines"""
-
-ID_LENGTH_SQL = r"""
-SELECT seq, id, CAST(length(id) + length(regexp_replace(id, '[\x{0000}-\x{FFFF}]', '', 'g'))
-                     AS INTEGER) AS id_len
-FROM sensor_readings"""
-
-SPLIT_ID_SQL = """
-WITH p AS (SELECT seq, id, CASE WHEN id = '' THEN ['']
-                                WHEN regexp_replace(id, '_+$', '') = '' THEN []
-                                ELSE string_split(regexp_replace(id, '_+$', ''), '_') END AS parts
-           FROM sensor_readings)
-SELECT seq, id, CAST(i - 1 AS INTEGER) AS pos, parts[i] AS piece
-FROM p, range(1, len(parts) + 1) r(i)
-UNION ALL
-SELECT seq, id, NULL, NULL FROM p WHERE len(parts) = 0"""
-
-MEAN_LEVEL_SQL = "SELECT id, avg(vc) AS avg_vc FROM sensor_readings GROUP BY id"
-
-TOP2_RANKED_SQL = """
-SELECT id, vc AS value, CAST(rn AS INTEGER) AS rank FROM (
-  SELECT id, vc, row_number() OVER (PARTITION BY id ORDER BY vc DESC) AS rn
-  FROM sensor_readings WHERE vc IS NOT NULL) WHERE rn <= 2"""
-
-LABEL_READINGS_SQL = """
-SELECT seq, id || ':' || coalesce(CAST(vc AS VARCHAR), '') AS label FROM sensor_readings"""
