@@ -122,12 +122,13 @@ class Events:
                        inclusive=False).drop(SEG)
 
     def with_counts(self, counts: dict[str, Column], inclusive: bool = True,
-                    df: DataFrame | None = None) -> DataFrame:
-        """Add running counts of rows meeting each condition, in event order."""
+                    df: DataFrame | None = None, reverse: bool = False) -> DataFrame:
+        """Add running counts of rows meeting each condition, in event order
+        (or, with ``reverse``, counts over the rows after each one)."""
         return running(df if df is not None else self.df, self.keys, self.order(),
                        self.segment(),
                        {n: ("count", F.when(c, F.lit(1))) for n, c in counts.items()},
-                       inclusive=inclusive).drop(SEG)
+                       inclusive=inclusive, reverse=reverse).drop(SEG)
 
 
 def single(ev: Events, stage: Pred) -> DataFrame:
@@ -236,16 +237,17 @@ def runs(members: DataFrame, keys: Sequence[str], pos: str, seq: str, min_len: i
              F.slice("_seqs", 1, F.col("n")).alias("seqs"))
 
 
-def pairs_after(left: DataFrame, right: DataFrame, keys: Sequence[str], left_before: str,
-                right_pos: str, right_total: DataFrame, total: str) -> DataFrame:
+def pairs_after(left: DataFrame, right: DataFrame, keys: Sequence[str], before: str,
+                after: str, right_pos: str) -> DataFrame:
     """Every ``(a, b)`` with ``b`` a right event after left event ``a``.
 
-    ``left_before`` counts the right events before ``a``; right events carry
-    their dense position.  ``a`` expands to the positions after it and joins
-    on ``(key, position)``, which is unique on the right.
+    ``before`` is the number of right positions up to ``a`` (including ``a``
+    when it is itself a right event) and ``after`` the number of right events
+    after it; right events carry their dense position.  ``a`` expands to the positions
+    ``before + 1 .. before + after`` and joins on ``(key, position)``, which is
+    unique on the right, so a key with many events spreads over all tasks.
     """
     keys = list(keys)
-    sized = join_on(left, right_total, keys, how="inner")
-    expanded = sized.where(F.col(left_before) < F.col(total)).select(
-        "*", F.explode(F.sequence(F.col(left_before) + 1, F.col(total))).alias(right_pos))
+    expanded = left.where(F.col(after) > 0).select(
+        "*", F.explode(F.sequence(F.col(before) + 1, F.col(before) + F.col(after))).alias(right_pos))
     return join_on(expanded, right, keys + [right_pos], how="inner")

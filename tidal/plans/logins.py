@@ -89,25 +89,26 @@ def fail_runs(df: DataFrame, min_len: int, max_len: int | None,
 
 def fail_pairs_any(df: DataFrame) -> DataFrame:
     """Every ordered pair of a user's failures, other failures between allowed."""
-    _, counted = _fail_positions(df)
+    ev = login_events(df)
+    before = ev.with_counts({"_fb": P.holds(FAIL)}, inclusive=False)
+    counted = ev.with_counts({"_fa": P.holds(FAIL)}, inclusive=False, df=before, reverse=True)
     fails = counted.where(F.col("event_type") == "fail")
-    totals = fails.groupBy("user_id").agg(F.max("fpos").alias("_k"))
-    left = fails.select("user_id", F.col("seq").alias("a_seq"), "fpos")
-    right = fails.select("user_id", F.col("fpos").alias("_bpos"), F.col("seq").alias("b_seq"))
-    return P.pairs_after(left, right, ["user_id"], "fpos", "_bpos", totals, "_k") \
+    left = fails.select("user_id", F.col("seq").alias("a_seq"), (F.col("_fb") + 1).alias("_at"), "_fa")
+    right = fails.select("user_id", (F.col("_fb") + 1).alias("_bpos"), F.col("seq").alias("b_seq"))
+    return P.pairs_after(left, right, ["user_id"], "_at", "_fa", "_bpos") \
         .select("user_id", "a_seq", "b_seq")
 
 
 def fail_success_pairs_any(df: DataFrame) -> DataFrame:
     """Every failure with every later success of the same user."""
     ev = login_events(df)
-    counted = ev.with_counts({"_succ_before": P.holds(SUCCESS)}, inclusive=False)
+    before = ev.with_counts({"_sb": P.holds(SUCCESS)}, inclusive=False)
+    counted = ev.with_counts({"_sa": P.holds(SUCCESS)}, inclusive=False, df=before, reverse=True)
     succ = counted.where(F.col("event_type") == "success").select(
-        "user_id", (F.col("_succ_before") + 1).alias("_spos"), F.col("seq").alias("b_seq"))
-    totals = succ.groupBy("user_id").agg(F.max("_spos").alias("_s"))
+        "user_id", (F.col("_sb") + 1).alias("_spos"), F.col("seq").alias("b_seq"))
     fails = counted.where(F.col("event_type") == "fail").select(
-        "user_id", F.col("seq").alias("a_seq"), "_succ_before")
-    return P.pairs_after(fails, succ, ["user_id"], "_succ_before", "_spos", totals, "_s") \
+        "user_id", F.col("seq").alias("a_seq"), "_sb", "_sa")
+    return P.pairs_after(fails, succ, ["user_id"], "_sb", "_sa", "_spos") \
         .select("user_id", "a_seq", "b_seq")
 
 
