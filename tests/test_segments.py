@@ -104,3 +104,16 @@ def test_merge_intervals_matches_brute_force(spark, seed, width):
     got = merge_intervals(df, ["k"], "s", "e", aggs=[F.count(F.lit(1)).alias("n")], width=width)
     assert sorted(tuple(r) for r in got.select("k", "session_start", "session_end", "n").collect()) \
         == _merge_brute(rows)
+
+
+def test_only_hot_keys_are_split(spark):
+    from tidal.operators.segments import plan_segments
+    rows = [("hot", i, 1) for i in range(4000)] + [(f"c{i % 50}", 4000 + i, 1) for i in range(1000)]
+    df = spark.createDataFrame(rows, "k string, seq long, v int")
+    seg = plan_segments(df, ["k"], "seq", rows_per_segment=500)
+    per_key = {r.k: r.n for r in df.withColumn("s", seg).groupBy("k").agg(
+        F.countDistinct("s").alias("n")).collect()}
+    assert per_key["hot"] >= 4
+    assert all(n == 1 for k, n in per_key.items() if k != "hot")
+    got = running(df, ["k"], ["seq"], seg, {"r": ("count", F.col("v"))})
+    assert got.where(F.col("k") == "hot").agg(F.max("r")).first()[0] == 4000

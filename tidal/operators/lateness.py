@@ -20,13 +20,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidal.operators.segments import SEG, plan_width, running, segment_of
+from tidal.operators.segments import SEG, plan_segments, running, segment_of
 
 
 def with_prev_max(df: DataFrame, order: str = "seq", time: str = "ts", out: str = "prev_max",
                   width: int | None = None) -> DataFrame:
     """Add the largest ``time`` among rows earlier in ``order`` (null for the first row)."""
-    seg = segment_of(order, width or plan_width(df, order))
+    seg = segment_of(order, width) if width else plan_segments(df, [], order)
     return running(df, [], [order], seg, {out: ("max", F.col(time))}, inclusive=False).drop(SEG)
 
 

@@ -25,7 +25,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidal.operators.segments import SEG, join_on, plan_width, running, segment_of
+from tidal.operators.segments import SEG, join_on, plan_segments, running, segment_of
 
 
 Pred = Callable[[Callable[[str], Column]], Column]
@@ -89,15 +89,14 @@ class Events:
         self.seq = seq
         self.fields = list(fields)
         self._width = width
-
-    @property
-    def width(self) -> int:
-        if self._width is None:
-            self._width = plan_width(self.df, self.time)
-        return self._width
+        self._segment = None
 
     def segment(self) -> Column:
-        return segment_of(self.time, self.width)
+        if self._width:
+            return segment_of(self.time, self._width)
+        if self._segment is None:
+            self._segment = plan_segments(self.df, self.keys, self.time)
+        return self._segment
 
     def order(self) -> list[str]:
         return [self.time, self.seq]

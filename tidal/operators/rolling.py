@@ -16,24 +16,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from tidal.operators.segments import SEG, join_on, null_safe_keys, plan_width, running, segment_of
+from tidal.operators.segments import SEG, join_on, null_safe_keys, plan_segments, running, segment_of
 
 
-def _segment(df: DataFrame, order_col: str, width: int | None):
-    return segment_of(order_col, width or plan_width(df, order_col))
+def _segment(df: DataFrame, order_col: str, width: int | None, key: str = "id"):
+    if width:
+        return segment_of(order_col, width)
+    return plan_segments(df, [key], order_col)
 
 
 def rolling_sum(df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc",
                 out: str = "running_sum", width: int | None = None) -> DataFrame:
     """64-bit running sum of the non-null values; null while all are null."""
-    return running(df, [key], [order], _segment(df, order, width),
+    return running(df, [key], [order], _segment(df, order, width, key),
                    {out: ("sum", F.col(value).cast("long"))}).drop(SEG)
 
 
 def rolling_avg(df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc",
                 out: str = "running_avg", width: int | None = None) -> DataFrame:
     """Running mean from a (sum, count) accumulator; null before any value."""
-    res = running(df, [key], [order], _segment(df, order, width),
+    res = running(df, [key], [order], _segment(df, order, width, key),
                   {"_s": ("sum", F.col(value).cast("long")), "_n": ("count", F.col(value))})
     return res.withColumn(out, F.when(F.col("_n") > 0, F.col("_s") / F.col("_n"))) \
         .drop("_s", "_n", SEG)
@@ -42,7 +44,7 @@ def rolling_avg(df: DataFrame, key: str = "id", order: str = "seq", value: str =
 def rolling_max(df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc",
                 keep: str = "ts", width: int | None = None) -> DataFrame:
     """Running maximum of ``value``; ``keep`` stays as on the key's first record."""
-    res = running(df, [key], [order], _segment(df, order, width), {
+    res = running(df, [key], [order], _segment(df, order, width, key), {
         f"max_{value}": ("max", F.col(value)),
         "_first": ("min", F.struct(F.col(order).alias("o"), F.col(keep).alias("v"))),
     })
@@ -60,7 +62,7 @@ def rolling_max_by(df: DataFrame, key: str = "id", order: str = "seq", value: st
     tie = -F.col(order) if earliest_wins else F.col(order)
     best = F.when(F.col(value).isNotNull(), F.struct(
         F.col(value).alias("_v"), tie.alias("_t"), *[F.col(f).alias(f) for f in fields]))
-    res = running(df, [key], [order], _segment(df, order, width), {"_best": ("max", best)})
+    res = running(df, [key], [order], _segment(df, order, width, key), {"_best": ("max", best)})
     for f in fields:
         res = res.withColumn(f"{prefix}{f}", F.col(f"_best.{f}"))
     return res.drop("_best", SEG)
@@ -73,7 +75,7 @@ def rolling_reduce(df: DataFrame, key: str = "id", order: str = "seq",
     A fold ``acc, v -> (acc.first, max(acc.max, v.max))`` is associative, so it
     runs as two running aggregates; a null never replaces a value.
     """
-    res = running(df, [key], [order], _segment(df, order, width), {
+    res = running(df, [key], [order], _segment(df, order, width, key), {
         "_first": ("min", F.struct(F.col(order).alias("o"), F.col(first_of).alias("v"))),
         f"acc_{max_of}": ("max", F.col(max_of)),
     })
@@ -83,7 +85,7 @@ def rolling_reduce(df: DataFrame, key: str = "id", order: str = "seq",
 def previous_value(df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc",
                    out: str = "prev", width: int | None = None) -> DataFrame:
     """The value of the key's previous record (null for the first)."""
-    res = running(df, [key], [order], _segment(df, order, width),
+    res = running(df, [key], [order], _segment(df, order, width, key),
                   {"_prev": ("max", F.struct(F.col(order).alias("o"), F.col(value).alias("v")))},
                   inclusive=False)
     return res.withColumn(out, F.col("_prev.v")).drop("_prev", SEG)
@@ -97,7 +99,7 @@ def retract_changelog(df: DataFrame, key: str = "id", order: str = "seq", value:
     A record changes the total unless its value is null or 0.
     """
     changes = df.where(F.col(value).isNotNull() & (F.col(value) != 0))
-    res = running(changes, [key], [order], _segment(changes, order, width), {
+    res = running(changes, [key], [order], _segment(changes, order, width, key), {
         "_total": ("sum", F.col(value).cast("long")),
         "_nth": ("count", F.lit(1)),
     })
@@ -117,7 +119,7 @@ def running_top_n(df: DataFrame, n: int = 3, key: str = "id", order: str = "seq"
     segments (a small carry table) and folds its own records in order with a
     bounded buffer, so no task holds more than one segment of one key.
     """
-    seg = _segment(df, order, width)
+    seg = _segment(df, order, width, key)
     base, keys = null_safe_keys(df.select(key, order, value).withColumn(SEG, seg), [key])
     seg_top = base.groupBy(*keys, SEG).agg(
         F.slice(F.sort_array(F.collect_list(value), asc=False), 1, n).alias("_top"))

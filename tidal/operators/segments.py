@@ -43,6 +43,49 @@ def plan_width(df: DataFrame, order_col: str,
     return max(1, math.ceil((row["hi"] - row["lo"] + 1) / segments))
 
 
+MAX_HOT_KEYS = 1000
+
+
+def plan_segments(df: DataFrame, keys: Sequence[str], order_col: str,
+                  rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
+                  max_hot: int = MAX_HOT_KEYS) -> Column:
+    """A segment column that splits only keys too big for one task.
+
+    Small inputs get a single segment.  Otherwise a Bernoulli sample of the
+    key columns (about 50 rows per ``rows_per_segment`` rows) finds the keys
+    holding at least about ``rows_per_segment`` rows; only those are cut into
+    order ranges, sized for the hottest key, and every other key stays whole,
+    so the per-segment summary stays small.  With more than ``max_hot`` such
+    keys every key is big, and all are cut on one global grid.  The choice only
+    affects cost: results are the same for any segmentation.
+    """
+    keys = list(keys)
+    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+                 F.count(F.lit(1)).alias("n")).first()
+    if row is None or row["lo"] is None or row["n"] <= rows_per_segment:
+        return F.lit(0).cast("long")
+    span = row["hi"] - row["lo"] + 1
+    global_width = max(1, math.ceil(span / math.ceil(row["n"] / rows_per_segment)))
+    if not keys:
+        return segment_of(order_col, global_width)
+    fraction = min(1.0, 50.0 / rows_per_segment)
+    hot = (df.select(*keys).sample(fraction=fraction, seed=17).groupBy(*keys).count()
+           .where(F.col("count") >= 25).orderBy(F.col("count").desc()).limit(max_hot + 1).collect())
+    if not hot:
+        return F.lit(0).cast("long")
+    if len(hot) > max_hot:
+        return segment_of(order_col, global_width)
+    pieces = max(1, math.ceil(hot[0]["count"] / fraction / rows_per_segment))
+    width = max(1, math.ceil(span / pieces))
+    is_hot = F.lit(False)
+    for r in hot:
+        match = F.lit(True)
+        for k in keys:
+            match = match & F.col(k).eqNullSafe(F.lit(r[k]))
+        is_hot = is_hot | match
+    return F.when(is_hot, segment_of(order_col, width)).otherwise(F.lit(-1)).cast("long")
+
+
 def segment_of(order_col: str | Column, width: int) -> Column:
     col = F.col(order_col) if isinstance(order_col, str) else order_col
     return F.floor(col / F.lit(int(width))).cast("long")

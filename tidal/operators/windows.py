@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidal.operators.segments import SEG, null_safe_keys, plan_width, positions, segment_of
+from tidal.operators.segments import SEG, null_safe_keys, plan_segments, positions, segment_of
 
 
 def millis(col: str | Column) -> Column:
@@ -69,7 +69,7 @@ def merge_intervals(df: DataFrame, keys: Sequence[str], start: str, end: str,
     reach, and the carried opening otherwise.
     """
     keys = list(keys)
-    seg = segment_of(start, width or plan_width(df, start))
+    seg = segment_of(start, width) if width else plan_segments(df, keys, start)
     base, sk = null_safe_keys(df.withColumn(SEG, seg), keys)
     part = sk + [SEG]
     order = [F.col(start), *[F.col(t) for t in tie]]
@@ -114,7 +114,8 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], time: str, gap: int,
 def count_tumbling(df: DataFrame, n: int, key: str = "id", order: str = "seq",
                    value: str = "vc", width: int | None = None) -> DataFrame:
     """Every full group of ``n`` consecutive rows of a key; an incomplete tail never fires."""
-    pos = positions(df, [key], [order], segment_of(order, width or plan_width(df, order)))
+    seg = segment_of(order, width) if width else plan_segments(df, [key], order)
+    pos = positions(df, [key], [order], seg)
     grouped = pos.withColumn("group_no", F.floor((F.col("pos") - 1) / n).cast("long") + 1)
     return grouped.groupBy(key, "group_no").agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -132,7 +133,8 @@ def count_sliding(df: DataFrame, size: int, slide: int, key: str = "id", order:
     ``ceil(size / slide)`` of them) and grouped there, so frames that cross
     segment boundaries need no special case and a hot key spreads evenly.
     """
-    pos = positions(df, [key], [order], segment_of(order, width or plan_width(df, order)))
+    seg = segment_of(order, width) if width else plan_segments(df, [key], order)
+    pos = positions(df, [key], [order], seg)
     targets = F.filter(F.sequence(F.col("pos"), F.col("pos") + size - 1),
                        lambda t: F.pmod(t, F.lit(slide)) == 0)
     fired = pos.withColumn("_at", F.explode(targets))

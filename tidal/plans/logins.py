@@ -135,7 +135,7 @@ def repeated_fail_success(df: DataFrame) -> DataFrame:
     occ = P.Events(pairs.select("user_id", F.col("a_seq").alias("seq"), "b_seq",
                                 F.col("a_time").alias("event_time")),
                    keys=["user_id"], time="event_time",
-                   seq="seq", fields=["b_seq"], width=ev.width)
+                   seq="seq", fields=["b_seq"])
     res = occ.with_next("nx")
     return res.where(F.col("nx").isNotNull()).select(
         "user_id", F.col("seq").alias("a1_seq"), F.col("b_seq").alias("b1_seq"),

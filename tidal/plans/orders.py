@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidal.operators import patterns as P
 from tidal.operators.lateness import drop_late_events
-from tidal.operators.segments import join_on, plan_width, positions, segment_of
+from tidal.operators.segments import join_on, plan_segments, positions
 from tidal.sources.tables import read_table
 
 CREATE = P.field_is("event_type", "create")
@@ -54,13 +54,13 @@ def reconcile_payments(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     """
     pays = orders.where((F.col("event_type") == "pay") & F.col("tx_id").isNotNull()
                         & (F.col("tx_id") != ""))
-    pw = plan_width(pays, "event_time")
-    p = positions(pays, ["tx_id"], ["event_time", "seq"], segment_of("event_time", pw), "n") \
+    p = positions(pays, ["tx_id"], ["event_time", "seq"],
+                  plan_segments(pays, ["tx_id"], "event_time"), "n") \
         .select("tx_id", "n", "order_id", F.col("seq").alias("pay_seq"),
                 F.timestamp_seconds("event_time").alias("pay_time"))
-    rw = plan_width(receipts, "event_time")
-    r = positions(receipts.where(F.col("tx_id").isNotNull()), ["tx_id"], ["event_time", "seq"],
-                  segment_of("event_time", rw), "n") \
+    receipts = receipts.where(F.col("tx_id").isNotNull())
+    r = positions(receipts, ["tx_id"], ["event_time", "seq"],
+                  plan_segments(receipts, ["tx_id"], "event_time"), "n") \
         .select("tx_id", "n", F.col("seq").alias("receipt_seq"),
                 F.timestamp_seconds("event_time").alias("receipt_time"), "pay_channel")
     return join_on(p, r, ["tx_id", "n"], how="inner").select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidal.operators import keyed, lateness, rolling, windows
 from tidal.operators.joins import asof_control, branch_of
-from tidal.operators.segments import plan_width, positions, running, segment_of
+from tidal.operators.segments import plan_segments, plan_width, positions, running
 from tidal.sources.tables import read_table
 
 DELAY_MS = 5_000
@@ -69,9 +69,8 @@ def total_changelog(spark: SparkSession, base: str) -> DataFrame:
 # --- OVER windows in event-time order ----------------------------------------
 
 
-def _ts_segment(df: DataFrame) -> tuple[int, object]:
-    width = plan_width(df, "ts")
-    return width, segment_of("ts", width)
+def _ts_segment(df: DataFrame):
+    return None, plan_segments(df, ["id"], "ts")
 
 
 def cumulative_sum_by_time(spark: SparkSession, base: str) -> DataFrame:
@@ -115,10 +114,11 @@ def time_range_sum(spark: SparkSession, base: str, span_ms: int = 2_000) -> Data
 
     Readings are bucketed by event time; the last ``span`` of each bucket is
     copied into the next bucket as read-only context, so each bucket's RANGE
-    frame is complete and buckets are processed independently.
+    frame is complete and buckets are processed independently.  Buckets are at
+    least 20 spans wide, so at most 5% of the rows are copied.
     """
     df = readings(spark, base)
-    width = max(plan_width(df, "ts"), 4 * span_ms)
+    width = max(plan_width(df, "ts"), 20 * span_ms)
     b = F.floor(F.col("ts") / width).cast("long")
     near_end = F.col("ts") >= (b + 1) * width - span_ms
     copies = F.when(near_end, F.array(F.struct(b.alias("b"), F.lit(False).alias("ctx")),
