@@ -3,6 +3,7 @@ only size-checked tables are broadcast."""
 
 from __future__ import annotations
 
+from tidal.operators import rolling
 from tidal.plans import sensors, transforms
 
 
@@ -11,9 +12,19 @@ def _plan(df) -> str:
 
 
 def test_running_window_is_split_by_segment(spark, small):
-    plan = _plan(sensors.running_sum(spark, small))
-    assert "Window" in plan
-    assert "_seg" in plan
+    df = spark.read.parquet(f"{small}/sensor_readings.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(rolling.rolling_sum(df, width=50_000))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "windowspecdefinition(_k0" in plan and "_seg" in plan
+    # the large side is shuffled once: the join's left child is the window itself,
+    # whose input exchange already partitions by (key, segment)
+    lines = plan.splitlines()
+    join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
+    left = lines[join + 1]
+    assert "Exchange" not in left and ("Window" in left or "Project" in left)
 
 
 def test_filter_and_columns_reach_the_scan(spark, small):
