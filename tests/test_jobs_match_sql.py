@@ -92,6 +92,9 @@ CASES = [
     (orders.order_timeouts_on_time, orders.ORDER_TIMEOUTS_ON_TIME_SQL),
     (streams.order_timeout_rows, orders.ORDER_TIMEOUTS_ON_TIME_SQL),
     (orders.payment_reconciliation, orders.RECONCILIATION_SQL),
+    (orders.payment_orphans, orders.ORPHANS_SQL),
+    (sensors.silence_gaps, sensors.SILENCE_GAPS_SQL),
+    (sensors.arrival_delay_profile, sensors.ARRIVAL_DELAY_PROFILE_SQL),
     (streams.resumable_word_count, text.WORD_COUNT_SQL),
     (streams.backfill_then_live, streams.HOURLY_SENSOR_TOTALS_SQL),
     (streams.sensor_topic_ingest, streams.TOPIC_INGEST_SQL),

@@ -67,6 +67,24 @@ def reconcile_payments(orders: DataFrame, receipts: DataFrame) -> DataFrame:
         "order_id", "tx_id", "pay_seq", "receipt_seq", "pay_time", "receipt_time", "pay_channel")
 
 
+def unreconciled(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Pays and receipts left without a partner by :func:`reconcile_payments`:
+    the n-th pay of a transaction has no partner when the transaction has fewer
+    than n receipts, and vice versa.  ``kind`` is 'pay' or 'receipt'."""
+    pays = orders.where((F.col("event_type") == "pay") & F.col("tx_id").isNotNull()
+                        & (F.col("tx_id") != ""))
+    p = positions(pays, ["tx_id"], ["event_time", "seq"],
+                  plan_segments(pays, ["tx_id"], "event_time"), "n")
+    receipts = receipts.where(F.col("tx_id").isNotNull())
+    r = positions(receipts, ["tx_id"], ["event_time", "seq"],
+                  plan_segments(receipts, ["tx_id"], "event_time"), "n")
+    lone_pays = p.join(r.select("tx_id", "n"), ["tx_id", "n"], "left_anti").select(
+        F.lit("pay").alias("kind"), "tx_id", "seq", F.timestamp_seconds("event_time").alias("event_time"))
+    lone_receipts = r.join(p.select("tx_id", "n"), ["tx_id", "n"], "left_anti").select(
+        F.lit("receipt").alias("kind"), "tx_id", "seq", F.timestamp_seconds("event_time").alias("event_time"))
+    return lone_pays.unionByName(lone_receipts)
+
+
 def order_log(spark, base: str) -> DataFrame:
     return read_table(spark, base, "order_log")
 
@@ -82,6 +100,10 @@ def order_timeouts_on_time(spark, base: str) -> DataFrame:
     return out["paid"].unionByName(out["timeouts"])
 
 
+def payment_orphans(spark, base: str) -> DataFrame:
+    return unreconciled(order_log(spark, base), read_table(spark, base, "receipt_log"))
+
+
 def payment_reconciliation(spark, base: str) -> DataFrame:
     return reconcile_payments(order_log(spark, base), read_table(spark, base, "receipt_log"))
 
@@ -120,3 +142,14 @@ SELECT p.order_id, p.tx_id, p.seq AS pay_seq, r.seq AS receipt_seq,
        make_timestamp(p.event_time * 1000000) AS pay_time,
        make_timestamp(r.event_time * 1000000) AS receipt_time, r.pay_channel
 FROM p JOIN r ON p.tx_id = r.tx_id AND p.n = r.n"""
+
+ORPHANS_SQL = """
+WITH p AS (SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY event_time, seq) AS n
+           FROM order_log WHERE event_type = 'pay' AND tx_id IS NOT NULL AND tx_id <> ''),
+r AS (SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY event_time, seq) AS n
+      FROM receipt_log WHERE tx_id IS NOT NULL)
+SELECT 'pay' AS kind, tx_id, seq, make_timestamp(event_time * 1000000) AS event_time FROM p
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.tx_id = p.tx_id AND r.n = p.n)
+UNION ALL
+SELECT 'receipt', tx_id, seq, make_timestamp(event_time * 1000000) FROM r
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.tx_id = r.tx_id AND p.n = r.n)"""

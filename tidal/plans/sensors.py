@@ -561,3 +561,43 @@ SELECT r.seq, r.id, r.vc, s.value AS mode,
 FROM sensor_readings r ASOF LEFT JOIN s ON r.ts >= s.ts"""
 
 READINGS_WITH_CLOCK_SQL = "SELECT seq, id, ts, vc, CAST(ingest_ts AS TIMESTAMP) AS ingest_ts FROM sensor_readings"
+
+
+def silence_gaps(spark: SparkSession, base: str, min_gap_ms: int = 600_000) -> DataFrame:
+    """Stretches longer than ``min_gap_ms`` of event time in which a sensor sent
+    nothing: the readings before and after each gap, in ``(ts, seq)`` order."""
+    df = readings(spark, base)
+    prev = running(df, ["id"], ["ts", "seq"], plan_segments(df, ["id"], "ts"),
+                   {"_prev": ("max", F.struct(F.col("ts").alias("ts"), F.col("seq").alias("seq")))},
+                   inclusive=False)
+    gap = F.col("ts") - F.col("_prev.ts")
+    return prev.where(gap > min_gap_ms).select(
+        "id", F.col("_prev.seq").alias("before_seq"), F.col("seq").alias("after_seq"),
+        windows.millis("_prev.ts").alias("gap_start"), windows.millis("ts").alias("gap_end"),
+        gap.alias("gap_ms"))
+
+
+def arrival_delay_profile(spark: SparkSession, base: str, late_ms: int = 5_000) -> DataFrame:
+    """Per sensor and hour of arrival: readings, readings that arrived more than
+    ``late_ms`` after their event time, and the mean and largest delay (ms)."""
+    df = readings(spark, base)
+    delay = F.unix_millis("ingest_ts") - F.col("ts")
+    return df.groupBy("id", F.date_trunc("hour", "ingest_ts").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(delay > late_ms, 1)).alias("late"),
+        F.avg(delay).alias("avg_delay_ms"),
+        F.max(delay).alias("max_delay_ms"))
+
+
+SILENCE_GAPS_SQL = """
+SELECT id, before_seq, after_seq, epoch_ms(pts) AS gap_start, epoch_ms(ts) AS gap_end,
+       ts - pts AS gap_ms
+FROM (SELECT id, seq AS after_seq, ts, lag(ts) OVER w AS pts, lag(seq) OVER w AS before_seq
+      FROM sensor_readings WINDOW w AS (PARTITION BY id ORDER BY ts, seq))
+WHERE ts - pts > 600000"""
+
+ARRIVAL_DELAY_PROFILE_SQL = """
+SELECT id, CAST(date_trunc('hour', ingest_ts) AS TIMESTAMP) AS hour_start, count(*) AS readings,
+       count(*) FILTER (WHERE epoch_ms(ingest_ts) - ts > 5000) AS late,
+       avg(epoch_ms(ingest_ts) - ts) AS avg_delay_ms, max(epoch_ms(ingest_ts) - ts) AS max_delay_ms
+FROM sensor_readings GROUP BY 1, 2"""
