@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from tidal.operators import keyed
 
 
@@ -68,3 +70,35 @@ def test_jump_alerts_skip_null_levels(spark):
                                "seq long, id string, vc int")
     got = [tuple(r) for r in keyed.jump_alerts(df, 10, width=1).orderBy("seq").collect()]
     assert got == [(2, "a", 1, 12)]
+
+
+def _random_levels(seed, n=1500):
+    rnd = random.Random(seed)
+    rows, t = [], 0
+    for seq in range(n):
+        t += rnd.choice([0, 200_000, 900_000, 2_000_000, 4_000_000])
+        vc = None if rnd.random() < 0.05 else rnd.randint(0, 12)
+        rows.append(("hot" if rnd.random() < 0.7 else rnd.choice(["a", "b"]), seq, vc, t))
+    return rows
+
+
+@pytest.mark.parametrize("seed,width", [(1, 7), (2, 40), (3, 200), (4, 100_000)])
+def test_split_rising_alert_matches_simulation(spark, seed, width):
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = _random_levels(seed)
+    df = spark.createDataFrame([(k, s, v, base + dt.timedelta(microseconds=t)) for k, s, v, t in rows],
+                               "id string, seq long, vc int, ingest_ts timestamp")
+    out = keyed.rising_alerts(df, 5_000_000, width=width)
+    got = sorted((r.id, r.armed_seq,
+                  (r.alert_time.replace(tzinfo=dt.timezone.utc) - base) // dt.timedelta(microseconds=1))
+                 for r in out.collect())
+    assert got == _simulate_rising(rows, 5_000_000)
+
+
+def test_split_rising_alert_equals_single_fold_on_tables(spark, odd):
+    from tidal.plans import sensors
+    df = sensors.readings(spark, odd)
+    whole = keyed.keyed_process(df, ["id"], ["seq"], keyed.RisingAlert(5_000_000), keyed.RISING_SCHEMA,
+                                columns=["id", "seq", "vc", "ingest_ts"])
+    split = keyed.rising_alerts(df, 5_000_000, width=3000)
+    assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0

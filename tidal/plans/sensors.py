@@ -318,9 +318,7 @@ def heartbeat_rows(spark: SparkSession, base: str, period_s: int = 60) -> DataFr
 
 def rising_outputs(spark: SparkSession, base: str, delay_s: int = 5) -> dict[str, DataFrame]:
     """Rising-level alerts, as the named output ``alerts`` of a keyed process."""
-    df = readings(spark, base)
-    out = keyed.keyed_process(df, ["id"], ["seq"], keyed.RisingAlert(delay_s * 1_000_000),
-                              keyed.RISING_SCHEMA, columns=["id", "seq", "vc", "ingest_ts"])
+    out = keyed.rising_alerts(readings(spark, base), delay_s * 1_000_000)
     return keyed.split_outputs(out, ["alert"])
 
 
