@@ -103,6 +103,13 @@ CASES = [
     (streams.sensor_text_export, streams.TEXT_EXPORT_SQL),
     (streams.reading_db_append, transforms.ALL_READINGS_SQL),
     (streams.custom_source_readings, sensors.READINGS_WITH_CLOCK_SQL),
+    (streams.sensor_totals_streamed, sensors.SENSOR_TOTALS_SQL),
+    (streams.page_views_streamed, shop.PAGE_VIEWS_SQL),
+    (streams.unique_visitors_streamed, shop.UNIQUE_VISITORS_SQL),
+    (streams.redelivery_dedup_streamed, sensors.REDELIVERY_DEDUP_SQL),
+    (streams.first_seen_drop_streamed, sensors.FIRST_SEEN_DROP_SQL),
+    (streams.clean_minute_stats_streamed, sensors.CLEAN_MINUTE_STATS_SQL),
+    (streams.rule_branches_streamed, sensors.RULE_BRANCHES_SQL),
 ]
 
 

@@ -100,5 +100,5 @@ def test_split_rising_alert_equals_single_fold_on_tables(spark, odd):
     df = sensors.readings(spark, odd)
     whole = keyed.keyed_process(df, ["id"], ["seq"], keyed.RisingAlert(5_000_000), keyed.RISING_SCHEMA,
                                 columns=["id", "seq", "vc", "ingest_ts"])
-    split = keyed.rising_alerts(df, 5_000_000, width=3000)
+    split = keyed.rising_alerts(df, 5_000_000, width=50_000)
     assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0

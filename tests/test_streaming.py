@@ -76,3 +76,45 @@ def test_jdbc_batches_are_written_once(spark):
     table = spark.read.jdbc(url, "readings")
     assert table.count() == 4
     assert table.where(F.col("vc").isNull()).count() == 2
+
+
+def test_first_arrivals_across_batches(spark):
+    from tidal.operators.keyed import drop_redeliveries
+    from tidal.schemas import SENSOR_READINGS
+    work = tempfile.mkdtemp(prefix="run-")
+    rnd = random.Random(3)
+    rows = [(seq, rnd.choice(["a", "b"]), rnd.randint(0, 20), rnd.choice([1, 2, None]), None)
+            for seq in range(300)]
+    _land_in_files(spark, rows, SENSOR_READINGS, f"{work}/in", "seq", 5)
+    stream = spark.readStream.schema(SENSOR_READINGS).option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+    run_until_done(lambda: jobs.start_changelog(jobs.first_arrivals_stream(stream),
+                                                f"{work}/ckpt", f"{work}/out"))
+    got = {tuple(r) for r in latest_per_key(spark, f"{work}/out", ["id", "ts", "vc"])
+           .select("seq", "id", "ts", "vc").collect()}
+    want = {tuple(r) for r in drop_redeliveries(spark.createDataFrame(rows, SENSOR_READINGS)).collect()}
+    assert got == want
+
+
+def test_control_rows_apply_without_restart(spark):
+    from tidal.operators.joins import asof_control
+    from tidal.schemas import RULE_SWITCHES, SENSOR_READINGS
+    work = tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame([(0, 0, 1)], RULE_SWITCHES).write.parquet(f"{work}/control")
+    spark.createDataFrame([(0, "a", 10, 1, None)], SENSOR_READINGS).write.parquet(f"{work}/in")
+    readings = spark.readStream.schema(SENSOR_READINGS).parquet(f"{work}/in")
+
+    def tag(batch, control):
+        return asof_control(batch, control).select("seq", "mode")
+
+    query = jobs.start_control_tagging(readings, lambda: spark.read.parquet(f"{work}/control"), tag,
+                                       f"{work}/ckpt", f"{work}/out", interval="1 second")
+    try:
+        query.processAllAvailable()
+        spark.createDataFrame([(1, 20, 2)], RULE_SWITCHES).write.mode("append").parquet(f"{work}/control")
+        spark.createDataFrame([(1, "a", 30, 1, None)], SENSOR_READINGS).write.mode("append") \
+            .parquet(f"{work}/in")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {r.seq: r.mode for r in read_batches(spark, f"{work}/out").collect()}
+    assert got == {0: 1, 1: 2}

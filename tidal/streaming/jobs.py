@@ -145,3 +145,55 @@ def start_late_filter(events: DataFrame, checkpoint: str, kept_out: str, progres
 def dropped_count(spark: SparkSession, progress_out: str) -> int:
     """Total late rows dropped so far by :func:`start_late_filter`."""
     return int(read_batches(spark, progress_out).agg(F.sum("dropped")).first()[0] or 0)
+
+
+# --- running aggregates whose final changelog value equals the batch result ----------
+
+
+def sensor_totals_stream(readings: DataFrame) -> DataFrame:
+    """Per-sensor level total and row count, updated per micro-batch."""
+    return readings.groupBy("id").agg(F.sum(F.col("vc").cast("long")).alias("vc_sum"),
+                                      F.count(F.lit(1)).alias("readings"))
+
+
+def page_views_stream(behavior: DataFrame) -> DataFrame:
+    """Running page-view count (a single global group)."""
+    return behavior.where(F.col("behavior") == "pv").groupBy().agg(F.count(F.lit(1)).alias("pv"))
+
+
+def visitors_stream(behavior: DataFrame) -> DataFrame:
+    """One changelog row per visitor; the running visitor count is the number of
+    distinct keys landed so far (state: one row per visitor, as exactness needs)."""
+    return behavior.where(F.col("behavior") == "pv").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("views"))
+
+
+def first_arrivals_stream(readings: DataFrame, keys: tuple[str, ...] = ("id", "ts", "vc"),
+                          carry: tuple[str, ...] = ()) -> DataFrame:
+    """The first arrival (smallest ``seq``) per distinct ``keys`` value.
+
+    The state holds one row per distinct value -- the least that exact
+    deduplication needs.  Later arrivals have larger ``seq``, so a value's row
+    is emitted once, in the micro-batch where it first appears.
+    """
+    first = F.min(F.struct(F.col("seq").alias("seq"), *[F.col(c).alias(c) for c in carry]))
+    return readings.groupBy(*keys).agg(first.alias("_f")).select(
+        F.col("_f.seq").alias("seq"), *keys, *[F.col(f"_f.{c}").alias(c) for c in carry])
+
+
+# --- control-table lookups that follow the control table's changes ------------------------
+
+
+def start_control_tagging(data: DataFrame, read_control: Callable[[], DataFrame], tag,
+                          checkpoint: str, out: str, interval: str | None = None) -> StreamingQuery:
+    """Tag each micro-batch against the control table as it is now.
+
+    ``read_control()`` is called for every micro-batch, so control rows added
+    while the stream runs take effect without a restart; ``tag(batch, control)``
+    returns the tagged rows (e.g. an as-of join).
+    """
+    def step(batch: DataFrame, batch_id: int) -> None:
+        write_batch(tag(batch, read_control()), batch_id, out)
+
+    writer = data.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
+    return _trigger(writer, interval).start()
