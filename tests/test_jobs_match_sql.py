@@ -110,6 +110,7 @@ CASES = [
     (streams.first_seen_drop_streamed, sensors.FIRST_SEEN_DROP_SQL),
     (streams.clean_minute_stats_streamed, sensors.CLEAN_MINUTE_STATS_SQL),
     (streams.rule_branches_streamed, sensors.RULE_BRANCHES_SQL),
+    (streams.payment_reconciliation_streamed, orders.RECONCILIATION_SQL),
 ]
 
 
