@@ -57,9 +57,24 @@ def plan_segments(df: DataFrame, keys: Sequence[str], order_col: str,
     order ranges, sized for the hottest key, and every other key stays whole,
     so the per-segment summary stays small.  With more than ``max_hot`` such
     keys every key is big, and all are cut on one global grid.  The choice only
-    affects cost: results are the same for any segmentation.
+    affects cost: results are the same for any segmentation.  Plans are
+    remembered per query plan within the session, so repeated use of the same
+    input sizes it once.
     """
     keys = list(keys)
+    memo_key = (id(df.sparkSession), df.semanticHash(), tuple(keys), order_col, rows_per_segment, max_hot)
+    if memo_key not in _PLANNED:
+        if len(_PLANNED) > 256:
+            _PLANNED.clear()
+        _PLANNED[memo_key] = _plan_segments(df, keys, order_col, rows_per_segment, max_hot)
+    return _PLANNED[memo_key]
+
+
+_PLANNED: dict = {}
+
+
+def _plan_segments(df: DataFrame, keys: list[str], order_col: str, rows_per_segment: int,
+                   max_hot: int) -> Column:
     row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                  F.count(F.lit(1)).alias("n")).first()
     if row is None or row["lo"] is None or row["n"] <= rows_per_segment:
@@ -175,17 +190,3 @@ def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
               segment: Column, name: str = "pos") -> DataFrame:
     """Number each key's rows 1, 2, ... in ``order`` (which must be unique per key)."""
     return running(df, keys, order, segment, {name: ("count", F.lit(1))}).drop(SEG)
-
-
-def attach_at(df: DataFrame, other: DataFrame, keys: Sequence[str], pos: str,
-              offset: int, fields: dict[str, str], how: str = "left") -> DataFrame:
-    """Attach fields of the row at position ``pos + offset`` of the same key.
-
-    ``other`` carries the same keys and position column.  This is an equi-join
-    on ``(keys, position)``, which is unique on the looked-up side, so a hot key
-    spreads over all partitions instead of landing in one.
-    """
-    keys = list(keys)
-    look = other.select(*keys, (F.col(pos) - F.lit(offset)).alias(pos),
-                        *[F.col(src).alias(dst) for dst, src in fields.items()])
-    return join_on(df, look, keys + [pos], how=how)

@@ -1,7 +1,7 @@
 """A user-defined parallel source: a Parquet table read in row-group slices.
 
-Each slice is one partition, read on an executor with pyarrow; as a stream, the
-offset is the number of slices already handed out, so a restarted query
+Each slice (a row range of a row group) is one partition, read on an executor
+with pyarrow; as a stream, the offset is the number of slices already handed out, so a restarted query
 resumes from the offset stored in its checkpoint and replays nothing twice.
 The slice list is taken from file metadata only (no rows pass the driver).
 """
@@ -16,27 +16,33 @@ from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStre
                                     InputPartition)
 
 
+ROWS_PER_SLICE = 131_072
+
+
 class Slice(InputPartition):
-    def __init__(self, path: str, row_group: int):
-        super().__init__((path, row_group))
-        self.path = path
-        self.row_group = row_group
+    def __init__(self, path: str, row_group: int, start: int, length: int):
+        super().__init__((path, row_group, start, length))
+        self.path, self.row_group, self.start, self.length = path, row_group, start, length
 
 
-def _slices(path: str) -> list[Slice]:
+def _slices(path: str, rows_per_slice: int = ROWS_PER_SLICE) -> list[Slice]:
+    """Row ranges of every row group, at most ``rows_per_slice`` rows each."""
     import pyarrow.parquet as pq
     files = sorted(glob.glob(os.path.join(path, "*.parquet"))) if os.path.isdir(path) else [path]
     out = []
     for f in files:
-        for rg in range(pq.ParquetFile(f).metadata.num_row_groups):
-            out.append(Slice(f, rg))
+        meta = pq.ParquetFile(f).metadata
+        for rg in range(meta.num_row_groups):
+            rows = meta.row_group(rg).num_rows
+            for start in range(0, rows, rows_per_slice):
+                out.append(Slice(f, rg, start, min(rows_per_slice, rows - start)))
     return out
 
 
 def _read_slice(part: Slice, columns: list[str]):
     import pyarrow.parquet as pq
     table = pq.ParquetFile(part.path).read_row_group(part.row_group, columns=columns)
-    yield from table.to_batches()
+    yield from table.slice(part.start, part.length).to_batches()
 
 
 class SlicesReader(DataSourceReader):
