@@ -1,16 +1,14 @@
 """A user-defined parallel source: a Parquet table read in row-group slices.
 
 Each slice (a row range of a row group) is one partition, read on an executor
-with pyarrow; as a stream, the offset is the number of slices already handed out, so a restarted query
-resumes from the offset stored in its checkpoint and replays nothing twice.
+with pyarrow; as a stream, the offset is the number of slices already handed
+out, so a restarted query resumes from the offset stored in its checkpoint and
+replays nothing twice.
 The slice list is taken from file metadata only (no rows pass the driver).
 """
 
 from __future__ import annotations
 
-import glob
-import os
-
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStreamReader,
                                     InputPartition)
@@ -25,13 +23,33 @@ class Slice(InputPartition):
         self.path, self.row_group, self.start, self.length = path, row_group, start, length
 
 
+def _files(path: str) -> list[str]:
+    """Parquet files at ``path`` (a file or a folder), on any pyarrow file system."""
+    from pyarrow import fs
+    filesystem, root = fs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
+    info = filesystem.get_file_info(root)
+    if info.type == fs.FileType.Directory:
+        found = filesystem.get_file_info(fs.FileSelector(root, recursive=True))
+        names = sorted(f.path for f in found if f.type == fs.FileType.File
+                       and f.base_name.endswith(".parquet") and not f.base_name.startswith(("_", ".")))
+    else:
+        names = [root]
+    scheme = path.split("://", 1)[0] + "://" if "://" in path else ""
+    return [scheme + n if scheme and not n.startswith(scheme) else n for n in names]
+
+
+def _open(path: str):
+    import pyarrow.parquet as pq
+    from pyarrow import fs
+    filesystem, name = fs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
+    return pq.ParquetFile(filesystem.open_input_file(name))
+
+
 def _slices(path: str, rows_per_slice: int = ROWS_PER_SLICE) -> list[Slice]:
     """Row ranges of every row group, at most ``rows_per_slice`` rows each."""
-    import pyarrow.parquet as pq
-    files = sorted(glob.glob(os.path.join(path, "*.parquet"))) if os.path.isdir(path) else [path]
     out = []
-    for f in files:
-        meta = pq.ParquetFile(f).metadata
+    for f in _files(path):
+        meta = _open(f).metadata
         for rg in range(meta.num_row_groups):
             rows = meta.row_group(rg).num_rows
             for start in range(0, rows, rows_per_slice):
@@ -40,8 +58,7 @@ def _slices(path: str, rows_per_slice: int = ROWS_PER_SLICE) -> list[Slice]:
 
 
 def _read_slice(part: Slice, columns: list[str]):
-    import pyarrow.parquet as pq
-    table = pq.ParquetFile(part.path).read_row_group(part.row_group, columns=columns)
+    table = _open(part.path).read_row_group(part.row_group, columns=columns)
     yield from table.slice(part.start, part.length).to_batches()
 
 
