@@ -118,3 +118,33 @@ def test_control_rows_apply_without_restart(spark):
         query.stop()
     got = {r.seq: r.mode for r in read_batches(spark, f"{work}/out").collect()}
     assert got == {0: 1, 1: 2}
+
+
+def test_csv_declaration_reads_as_table_and_stream(spark):
+    from tidal.schemas import READING
+    from tidal.sources.files import declare_csv_table
+    work = tempfile.mkdtemp(prefix="run-")
+    rows = [("sensor_1", 10, 5), ("sensor_2", 11, None), ("sensor_1", 10, 5)]
+    spark.createDataFrame(rows, READING).coalesce(1).write.option("nullValue", "").csv(f"{work}/in")
+    table = declare_csv_table(spark, "csv_readings_test", f"{work}/in", READING)
+    assert sorted(tuple(r) for r in spark.sql("SELECT * FROM csv_readings_test").collect()) == \
+        sorted(rows, key=lambda r: (r[0], r[1]))
+    assert table.where(F.col("vc").isNull()).count() == 1
+    stream = declare_csv_table(spark, "csv_readings_stream", f"{work}/in", READING, streaming=True)
+    run_until_done(lambda: stream.writeStream.option("checkpointLocation", f"{work}/ckpt")
+                   .foreachBatch(lambda b, i: write_batch(b, i, f"{work}/out"))
+                   .trigger(availableNow=True).start())
+    assert read_batches(spark, f"{work}/out").count() == 3
+
+
+def test_text_lines_kept_byte_for_byte(spark):
+    from tidal.sources.files import read_lines, stream_lines
+    work = tempfile.mkdtemp(prefix="run-")
+    lines = ["plain", "", "  spaced  ", "tab\there", "carriage\rreturn", "naïve café 水位 😀"]
+    with open(f"{work}/a.txt", "w", encoding="utf-8", newline="") as f:
+        f.write("".join(line + "\n" for line in lines))
+    assert sorted(r.value for r in read_lines(spark, work).collect()) == sorted(lines)
+    stream = stream_lines(spark, work)
+    run_until_done(lambda: stream.writeStream.format("parquet").option("path", f"{work}-out")
+                   .option("checkpointLocation", f"{work}-ckpt").trigger(availableNow=True).start())
+    assert sorted(r.value for r in spark.read.parquet(f"{work}-out").collect()) == sorted(lines)
