@@ -116,8 +116,10 @@ def running_top_n(df: DataFrame, n: int = 3, key: str = "id", order: str = "seq"
     """For every record, the key's ``n`` largest values so far, descending, duplicates kept.
 
     Each ``(key, segment)`` group starts from the top ``n`` of all earlier
-    segments (a small carry table) and folds its own records in order with a
-    bounded buffer, so no task holds more than one segment of one key.
+    segments (a small carry table) and folds its own records in order, keeping
+    ``n`` scalars; the ``n`` running values come back as numeric columns and
+    are assembled into the array in the JVM.  No task holds more than one
+    segment of one key.
     """
     seg = _segment(df, order, width, key)
     base, keys = null_safe_keys(df.select(key, order, value).withColumn(SEG, seg), [key])
@@ -127,25 +129,38 @@ def running_top_n(df: DataFrame, n: int = 3, key: str = "id", order: str = "seq"
     carry = seg_top.select(*keys, SEG, F.slice(F.sort_array(
         F.flatten(F.collect_list("_top").over(before)), asc=False), 1, n).alias("_carry"))
     joined = join_on(base, carry, keys + [SEG])
-    key_type = df.schema[key].dataType
-    schema = StructType([StructField(order, LongType()), StructField(key, key_type),
-                         StructField(out, ArrayType(IntegerType()))])
+    slots = [f"_t{i}" for i in range(n)]
+    schema = StructType([StructField(order, LongType()), StructField(key, df.schema[key].dataType),
+                         *[StructField(c, LongType()) for c in slots]])
+    low = np.iinfo(np.int64).min
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="stable")
-        carried = pdf["_carry"].iloc[0]
+        carried = pdf["_carry"].iat[0]
         top = sorted((int(v) for v in carried), reverse=True) if carried is not None else []
-        result = []
-        for v in pdf[value].to_numpy(dtype=object):
-            if v is not None and not (isinstance(v, float) and np.isnan(v)):
-                top.append(int(v))
-                top.sort(reverse=True)
-                del top[n:]
-            result.append(list(top))
-        return pd.DataFrame({order: pdf[order].to_numpy(), key: pdf[key].to_numpy(),
-                             out: result})
-
-    return joined.groupBy(*keys, SEG).applyInPandas(fold, schema)
+        top = (top + [low] * n)[:n]
+        present = pdf[value].notna().to_numpy()
+        values = pdf[value].fillna(0).to_numpy(dtype=np.int64)
+        result = np.empty((len(pdf), n), dtype=np.int64)
+        for i in range(len(values)):
+            if present[i]:
+                v = values[i]
+                for j in range(n):
+                    if v > top[j]:
+                        top.insert(j, v)
+                        top.pop()
+                        break
+            result[i] = top
+        cols = {order: pdf[order].to_numpy(), key: pdf[key].to_numpy()}
+        for j, c in enumerate(slots):
+            cols[c] = pd.array(np.where(result[:, j] == low, 0, result[:, j]), dtype="Int64")
+            cols[c][result[:, j] == low] = pd.NA
+        return pd.DataFrame(cols)
+
+    folded = joined.groupBy(*keys, SEG).applyInPandas(fold, schema)
+    top_array = F.filter(F.array(*[F.col(c).cast(df.schema[value].dataType) for c in slots]),
+                         lambda x: x.isNotNull())
+    return folded.select(order, key, top_array.alias(out))
 
 
 def group_totals(df: DataFrame, key: str = "id", value: str = "vc") -> DataFrame:
