@@ -102,3 +102,12 @@ def test_split_rising_alert_equals_single_fold_on_tables(spark, odd):
                                 columns=["id", "seq", "vc", "ingest_ts"])
     split = keyed.rising_alerts(df, 5_000_000, width=50_000)
     assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
+
+
+def test_python_steps_ship_after_plans_are_remembered(spark, small):
+    """Jobs with executor-side Python keep working once segment plans are memoised."""
+    from tidal.plans import sensors, transforms
+    for _ in range(2):
+        assert transforms.keyed_process_demo(spark, small).count() > 0
+        assert sensors.rising_alerts(spark, small).count() > 0
+        assert sensors.running_top3(spark, small).count() > 0

@@ -66,39 +66,44 @@ def plan_segments(df: DataFrame, keys: Sequence[str], order_col: str,
     if memo_key not in _PLANNED:
         if len(_PLANNED) > 256:
             _PLANNED.clear()
-        _PLANNED[memo_key] = _plan_segments(df, keys, order_col, rows_per_segment, max_hot)
-    return _PLANNED[memo_key]
+        _PLANNED[memo_key] = _plan(df, keys, order_col, rows_per_segment, max_hot)
+    kind, width, hot = _PLANNED[memo_key]
+    if kind == "whole":
+        return F.lit(0).cast("long")
+    if kind == "all":
+        return segment_of(order_col, width)
+    is_hot = F.lit(False)
+    for values in hot:
+        match = F.lit(True)
+        for k, v in zip(keys, values):
+            match = match & F.col(k).eqNullSafe(F.lit(v))
+        is_hot = is_hot | match
+    return F.when(is_hot, segment_of(order_col, width)).otherwise(F.lit(-1)).cast("long")
 
 
+# Segmentation decisions as plain values: (kind, width, hot key tuples).
 _PLANNED: dict = {}
 
 
-def _plan_segments(df: DataFrame, keys: list[str], order_col: str, rows_per_segment: int,
-                   max_hot: int) -> Column:
+def _plan(df: DataFrame, keys: list[str], order_col: str, rows_per_segment: int,
+          max_hot: int) -> tuple[str, int, list[tuple]]:
     row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                  F.count(F.lit(1)).alias("n")).first()
     if row is None or row["lo"] is None or row["n"] <= rows_per_segment:
-        return F.lit(0).cast("long")
+        return "whole", 0, []
     span = row["hi"] - row["lo"] + 1
     global_width = max(1, math.ceil(span / math.ceil(row["n"] / rows_per_segment)))
     if not keys:
-        return segment_of(order_col, global_width)
+        return "all", global_width, []
     fraction = min(1.0, 50.0 / rows_per_segment)
     hot = (df.select(*keys).sample(fraction=fraction, seed=17).groupBy(*keys).count()
            .where(F.col("count") >= 25).orderBy(F.col("count").desc()).limit(max_hot + 1).collect())
     if not hot:
-        return F.lit(0).cast("long")
+        return "whole", 0, []
     if len(hot) > max_hot:
-        return segment_of(order_col, global_width)
+        return "all", global_width, []
     pieces = max(1, math.ceil(hot[0]["count"] / fraction / rows_per_segment))
-    width = max(1, math.ceil(span / pieces))
-    is_hot = F.lit(False)
-    for r in hot:
-        match = F.lit(True)
-        for k in keys:
-            match = match & F.col(k).eqNullSafe(F.lit(r[k]))
-        is_hot = is_hot | match
-    return F.when(is_hot, segment_of(order_col, width)).otherwise(F.lit(-1)).cast("long")
+    return "hot", max(1, math.ceil(span / pieces)), [tuple(r[k] for k in keys) for r in hot]
 
 
 def segment_of(order_col: str | Column, width: int) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidal.functions import udfs
 from tidal.operators import keyed
+from tidal.operators.keyed import KeyedProcessor, RisingAlert
 from tidal.sources.tables import read_table
 
 READING_JSON = "seq long, id string, ts long, vc int"
@@ -150,13 +151,13 @@ def label_readings(spark: SparkSession, base: str) -> DataFrame:
                                "seq long, label string")
 
 
-class SensorProcess(keyed.KeyedProcessor):
+class SensorProcess(KeyedProcessor):
     """Demonstration keyed process: per sensor, a running count (``count``
     rows), level jumps over 10 (``jump`` side output) and the 5-second rising
     timer (``alert`` side output, alert instant in epoch microseconds)."""
 
     def __init__(self):
-        self.rising = keyed.RisingAlert(5_000_000)
+        self.rising = RisingAlert(5_000_000)
 
     def start(self, key):
         return {"n": 0, "prev": None, "rising": self.rising.start(key)}
