@@ -26,3 +26,17 @@ def test_processing_time_is_one_value_within_the_run(spark, small):
     after = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     assert stats.lo == stats.hi and stats.n > 0
     assert before - dt.timedelta(seconds=1) <= stats.lo <= after + dt.timedelta(seconds=1)
+
+
+def test_utc_buckets_ignore_the_session_time_zone(spark, small):
+    def buckets(job, col):
+        return sorted(tuple(r) for r in job(spark, small).select(F.unix_seconds(col), "pv").collect())
+
+    utc = (buckets(shop.hourly_pv_uv, "window_start"), buckets(shop.daily_unique_visitors, "day_start"))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = (buckets(shop.hourly_pv_uv, "window_start"), buckets(shop.daily_unique_visitors, "day_start"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
+    assert all(s % 86400 == 0 for s, _ in utc[1])

@@ -34,6 +34,27 @@ def micros_of(col: str | Column) -> Column:
     return F.unix_micros(F.col(col) if isinstance(col, str) else col)
 
 
+def floor_seconds(col: str | Column, size_s: int) -> Column:
+    """Start of the epoch-aligned UTC bucket of ``size_s`` seconds holding an epoch-seconds value.
+
+    Arithmetic on the epoch value, so the result does not depend on the session time zone.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_seconds(c - F.pmod(c, F.lit(size_s)))
+
+
+def floor_millis(col: str | Column, size_ms: int) -> Column:
+    """Start of the epoch-aligned UTC bucket of ``size_ms`` milliseconds (epoch-ms input)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_millis(c - F.pmod(c, F.lit(size_ms)))
+
+
+def floor_timestamp(col: str | Column, size_s: int) -> Column:
+    """Start of the epoch-aligned UTC bucket of ``size_s`` seconds holding a timestamp."""
+    us = micros_of(col)
+    return F.timestamp_micros(us - F.pmod(us, F.lit(size_s * 1_000_000)))
+
+
 def time_windows(df: DataFrame, keys: Sequence[str], time: Column, size: str,
                  slide: str | None = None, offset: str | None = None,
                  aggs: Sequence[Column] = ()) -> DataFrame:

@@ -580,7 +580,7 @@ def arrival_delay_profile(spark: SparkSession, base: str, late_ms: int = 5_000)
     ``late_ms`` after their event time, and the mean and largest delay (ms)."""
     df = readings(spark, base)
     delay = F.unix_millis("ingest_ts") - F.col("ts")
-    return df.groupBy("id", F.date_trunc("hour", "ingest_ts").alias("hour_start")).agg(
+    return df.groupBy("id", windows.floor_timestamp("ingest_ts", 3600).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count(F.when(delay > late_ms, 1)).alias("late"),
         F.avg(delay).alias("avg_delay_ms"),

@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidal.operators.windows import floor_millis, floor_seconds
 from tidal.sources.tables import read_table
 
+HOUR, DAY = 3600, 86400
+
 
 def page_view_rows(spark: SparkSession, base: str) -> DataFrame:
     """Behaviour rows that are page views: ``behavior`` equal to 'pv' exactly."""
@@ -39,14 +42,12 @@ def _views_and_visitors(rows: DataFrame, bucket) -> DataFrame:
 
 def hourly_pv_uv(spark: SparkSession, base: str) -> DataFrame:
     rows = page_view_rows(spark, base)
-    hour = F.date_trunc("hour", F.timestamp_seconds("timestamp"))
-    return _views_and_visitors(rows, hour).select("window_start", "pv", "uv")
+    return _views_and_visitors(rows, floor_seconds("timestamp", HOUR)).select("window_start", "pv", "uv")
 
 
 def daily_unique_visitors(spark: SparkSession, base: str) -> DataFrame:
     rows = page_view_rows(spark, base)
-    day = F.date_trunc("day", F.timestamp_seconds("timestamp"))
-    return _views_and_visitors(rows, day).select(
+    return _views_and_visitors(rows, floor_seconds("timestamp", DAY)).select(
         F.col("window_start").alias("day_start"), "uv", "pv")
 
 
@@ -54,8 +55,7 @@ def hourly_visitors_estimate(spark: SparkSession, base: str, rsd: float = 0.01)
     """Approximate distinct visitors per hour with a HyperLogLog++ sketch whose
     size depends only on ``rsd``, not on the number of users."""
     rows = page_view_rows(spark, base)
-    hour = F.date_trunc("hour", F.timestamp_seconds("timestamp"))
-    return rows.groupBy(hour.alias("window_start")).agg(
+    return rows.groupBy(floor_seconds("timestamp", HOUR).alias("window_start")).agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("uv_estimate"))
 
 
@@ -73,7 +73,7 @@ def channel_behavior_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def channel_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
-    hour = F.date_trunc("hour", F.timestamp_millis("timestamp"))
+    hour = floor_millis("timestamp", HOUR * 1000)
     return marketing(spark, base).groupBy(hour.alias("window_start"), "channel", "behavior") \
         .agg(F.count(F.lit(1)).alias("cnt"))
 
@@ -87,7 +87,7 @@ def clicks_by_province(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hourly_clicks(spark: SparkSession, base: str) -> DataFrame:
-    hour = F.date_trunc("hour", F.timestamp_seconds("timestamp"))
+    hour = floor_seconds("timestamp", HOUR)
     return ad_clicks(spark, base).groupBy(hour.alias("window_start"), "province", "ad_id") \
         .agg(F.count(F.lit(1)).alias("clicks"))
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidal.functions.codecs import decode_readings
 from tidal.functions.text import split_keep_inner
 from tidal.operators.lateness import with_prev_max
+from tidal.operators.windows import floor_millis
 from tidal.sources.tables import is_dir
 from tidal.streaming.sinks import BATCH, read_batches, write_batch
 
@@ -48,15 +49,13 @@ def word_count_stream(lines: DataFrame, line: str = "line") -> DataFrame:
 def hourly_sensor_totals(readings: DataFrame) -> DataFrame:
     """Per sensor and UTC hour of event time: reading count and level total.
     One transform for both the batch backfill and the live stream."""
-    hour = F.date_trunc("hour", F.timestamp_millis("ts"))
-    return readings.groupBy("id", hour.alias("hour_start")).agg(
+    return readings.groupBy("id", floor_millis("ts", 3_600_000).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"), F.sum(F.col("vc").cast("long")).alias("vc_sum"))
 
 
 def minute_counts(valid: DataFrame) -> DataFrame:
     """Valid readings per sensor and UTC minute of event time."""
-    minute = F.date_trunc("minute", F.timestamp_millis("ts"))
-    return valid.groupBy("id", minute.alias("window_start")).agg(
+    return valid.groupBy("id", floor_millis("ts", 60_000).alias("window_start")).agg(
         F.count(F.lit(1)).alias("cnt"), F.sum(F.col("vc").cast("long")).alias("vc_sum"))
 
 
