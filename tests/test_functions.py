@@ -108,3 +108,18 @@ def test_map_with_setup_runs_once_per_task(spark):
     rows = out.collect()
     assert len(rows) == 1000
     assert len({r.task for r in rows}) == 4
+
+
+def test_strict_parse_fails_on_malformed_lines(spark):
+    from pyspark.errors import PySparkException
+    from tidal.functions.codecs import parse_delimited
+    good = spark.createDataFrame([("sensor_1 1000 5",)], "line string")
+    row = parse_delimited(good, "line", " ", "id string, ts long, vc int").first()
+    assert (row.id, row.ts, row.vc) == ("sensor_1", 1000, 5)
+    bad = spark.createDataFrame([("sensor_1 1000",)], "line string")
+    try:
+        parse_delimited(bad, "line", " ", "id string, ts long, vc int").collect()
+    except PySparkException:
+        pass
+    else:
+        raise AssertionError("a malformed line must fail the job")

@@ -111,6 +111,7 @@ CASES = [
     (streams.clean_minute_stats_streamed, sensors.CLEAN_MINUTE_STATS_SQL),
     (streams.rule_branches_streamed, sensors.RULE_BRANCHES_SQL),
     (streams.payment_reconciliation_streamed, orders.RECONCILIATION_SQL),
+    (streams.sql_on_view_streamed, transforms.SQL_ON_VIEW_SQL),
 ]
 
 

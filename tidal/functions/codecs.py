@@ -67,3 +67,15 @@ def split_valid(frames: DataFrame, value: str = "value") -> dict[str, DataFrame]
     valid = decoded.where(F.col("reject").isNull()).drop("reject")
     quarantine = decoded.where(F.col("reject").isNotNull()).drop("id", "ts", "vc")
     return {"valid": valid, "quarantine": quarantine}
+
+
+def parse_delimited(df: DataFrame, line: str, sep: str, schema: str) -> DataFrame:
+    """Strictly parse delimited lines into typed columns (``schema`` as
+    ``"name type, ..."``): a line with the wrong field count or a field that
+    does not cast fails the job, as ANSI casts do."""
+    fields = [f.strip().split() for f in schema.split(",")]
+    parts = F.split(F.col(line), sep, -1)
+    width = F.size(parts)
+    checked = F.when(width == len(fields), parts).otherwise(
+        F.raise_error(F.concat(F.lit(f"expected {len(fields)} fields: "), F.col(line))))
+    return df.select(*[checked[i].cast(t).alias(n) for i, (n, t) in enumerate(fields)])
