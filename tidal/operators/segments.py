@@ -72,12 +72,15 @@ def plan_segments(df: DataFrame, keys: Sequence[str], order_col: str,
         return F.lit(0).cast("long")
     if kind == "all":
         return segment_of(order_col, width)
-    is_hot = F.lit(False)
-    for values in hot:
-        match = F.lit(True)
-        for k, v in zip(keys, values):
-            match = match & F.col(k).eqNullSafe(F.lit(v))
-        is_hot = is_hot | match
+    if len(keys) == 1:
+        is_hot = F.coalesce(F.col(keys[0]).isin([v[0] for v in hot]), F.lit(False))
+    else:
+        is_hot = F.lit(False)
+        for values in hot:
+            match = F.lit(True)
+            for k, v in zip(keys, values):
+                match = match & F.col(k).eqNullSafe(F.lit(v))
+            is_hot = is_hot | match
     return F.when(is_hot, segment_of(order_col, width)).otherwise(F.lit(-1)).cast("long")
 
 
