@@ -137,3 +137,17 @@ ODD_CASES = [c for c in CASES if c[0].__module__.endswith(("sensors", "logins",
 def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
     """Nulls, repeated rows and repeated keys."""
     assert_same(job(spark, odd).toPandas(), duck(odd).execute(sql).df())
+
+
+SEGMENTED = [c for c in CASES if c[0].__module__.endswith(("sensors", "logins", "orders"))
+             and c[0].__name__ not in {"tumbling_sum", "tumbling_offset_count", "sliding_sum",
+                                       "arrival_window_sum", "arrival_window_mean", "sensor_totals"}]
+
+
+@pytest.mark.parametrize("job,sql", SEGMENTED, ids=[c[0].__name__ for c in SEGMENTED])
+def test_job_matches_sql_with_hot_keys_split(spark, small, monkeypatch, job, sql):
+    """With a tiny segment size every busy key is cut into many segments."""
+    from tidal.operators import segments
+    monkeypatch.setattr(segments, "DEFAULT_ROWS_PER_SEGMENT", 150)
+    monkeypatch.setattr(segments, "_PLANNED", {})
+    assert_same(job(spark, small).toPandas(), duck(small).execute(sql).df())

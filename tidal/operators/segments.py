@@ -29,12 +29,13 @@ _SUMMARY = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 _CARRY = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 
 
-def plan_width(df: DataFrame, order_col: str,
-               rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT) -> int:
-    """Width of order-column ranges that hold about ``rows_per_segment`` rows.
+def plan_width(df: DataFrame, order_col: str, rows_per_segment: int | None = None) -> int:
+    """Width of order-column ranges that hold about ``rows_per_segment`` rows
+    (default :data:`DEFAULT_ROWS_PER_SEGMENT`).
 
     One aggregate job over a single column; the result is one row.
     """
+    rows_per_segment = rows_per_segment or DEFAULT_ROWS_PER_SEGMENT
     row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                  F.count(F.lit(1)).alias("n")).first()
     if row is None or row["lo"] is None or row["n"] == 0:
@@ -47,11 +48,11 @@ MAX_HOT_KEYS = 1000
 
 
 def plan_segments(df: DataFrame, keys: Sequence[str], order_col: str,
-                  rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
-                  max_hot: int = MAX_HOT_KEYS) -> Column:
+                  rows_per_segment: int | None = None, max_hot: int = MAX_HOT_KEYS) -> Column:
     """A segment column that splits only keys too big for one task.
 
-    Small inputs get a single segment.  Otherwise a Bernoulli sample of the
+    Small inputs get a single segment (``rows_per_segment`` defaults to
+    :data:`DEFAULT_ROWS_PER_SEGMENT`).  Otherwise a Bernoulli sample of the
     key columns (about 50 rows per ``rows_per_segment`` rows) finds the keys
     holding at least about ``rows_per_segment`` rows; only those are cut into
     order ranges, sized for the hottest key, and every other key stays whole,
@@ -62,6 +63,7 @@ def plan_segments(df: DataFrame, keys: Sequence[str], order_col: str,
     input sizes it once.
     """
     keys = list(keys)
+    rows_per_segment = rows_per_segment or DEFAULT_ROWS_PER_SEGMENT
     memo_key = (id(df.sparkSession), df.semanticHash(), tuple(keys), order_col, rows_per_segment, max_hot)
     if memo_key not in _PLANNED:
         if len(_PLANNED) > 256:
