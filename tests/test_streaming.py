@@ -148,3 +148,28 @@ def test_text_lines_kept_byte_for_byte(spark):
     run_until_done(lambda: stream.writeStream.format("parquet").option("path", f"{work}-out")
                    .option("checkpointLocation", f"{work}-ckpt").trigger(availableNow=True).start())
     assert sorted(r.value for r in spark.read.parquet(f"{work}-out").collect()) == sorted(lines)
+
+
+def test_native_watermark_windows_on_ordered_data(spark):
+    import datetime as dt
+    from tidal.operators.windows import time_windows
+    work = tempfile.mkdtemp(prefix="run-")
+    base = dt.datetime(2026, 3, 2)
+    rows = [(f"s{i % 3}", base + dt.timedelta(seconds=i), i) for i in range(60)]
+    schema = "id string, t timestamp, vc int"
+    for lo in (0, 20, 40):
+        spark.createDataFrame(rows[lo:lo + 20], schema).coalesce(1).write.mode("append").parquet(f"{work}/in")
+    # a row far ahead closes every open window
+    spark.createDataFrame([("flush", base + dt.timedelta(hours=1), 0)], schema) \
+        .coalesce(1).write.mode("append").parquet(f"{work}/in")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+    counted = jobs.windowed_with_watermark(stream, ["id"], "t", "10 seconds", "5 seconds",
+                                           [F.count(F.lit(1)).alias("cnt")])
+    run_until_done(lambda: counted.writeStream.outputMode("append").option("checkpointLocation", f"{work}/ckpt")
+                   .foreachBatch(lambda b, i: write_batch(b, i, f"{work}/out"))
+                   .trigger(availableNow=True).start())
+    got = {(r.id, r.window_start, r.cnt) for r in read_batches(spark, f"{work}/out").collect()}
+    want = {(r.id, r.window_start, r.cnt) for r in time_windows(
+        spark.createDataFrame(rows, schema), ["id"], F.col("t"), "10 seconds",
+        aggs=[F.count(F.lit(1)).alias("cnt")]).collect()}
+    assert got == want

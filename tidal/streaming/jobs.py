@@ -196,3 +196,23 @@ def start_control_tagging(data: DataFrame, read_control: Callable[[], DataFrame]
 
     writer = data.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
     return _trigger(writer, interval).start()
+
+
+# --- Spark's own watermark ------------------------------------------------------------------
+
+
+def windowed_with_watermark(events: DataFrame, keys: list[str], time: str, size: str,
+                            delay: str, aggs: list[Column], slide: str | None = None) -> DataFrame:
+    """Event-time windows on a stream with Spark's watermark.
+
+    The watermark trails the largest event time by ``delay`` and advances once
+    per micro-batch; in append mode each window is emitted once, after the
+    watermark passes its end, and its state is then dropped.  Rows older than
+    the watermark are discarded by Spark.  For lateness judged row by row
+    (independent of batch boundaries) use :func:`start_late_filter`.
+    """
+    win = F.window(time, size, slide or size)
+    out = events.withWatermark(time, delay).groupBy(*keys, win.alias("_w")).agg(*aggs)
+    rest = [c for c in out.columns if c not in (*keys, "_w")]
+    return out.select(*keys, F.col("_w.start").alias("window_start"),
+                      F.col("_w.end").alias("window_end"), *rest)
