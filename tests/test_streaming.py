@@ -173,3 +173,29 @@ def test_native_watermark_windows_on_ordered_data(spark):
         spark.createDataFrame(rows, schema), ["id"], F.col("t"), "10 seconds",
         aggs=[F.count(F.lit(1)).alias("cnt")]).collect()}
     assert got == want
+
+
+def test_keyed_process_on_a_stream_matches_the_batch_fold(spark):
+    import datetime as dt
+    from tidal.operators import keyed
+    work = tempfile.mkdtemp(prefix="run-")
+    rnd = random.Random(21)
+    base = dt.datetime(2026, 3, 2)
+    rows, t = [], 0
+    for seq in range(240):
+        t += rnd.choice([200_000, 1_000_000, 3_000_000])
+        rows.append((rnd.choice(["a", "b"]), seq, rnd.randint(0, 9), base + dt.timedelta(microseconds=t)))
+    schema = "id string, seq long, vc int, ingest_ts timestamp"
+    _land_in_files(spark, rows, schema, f"{work}/in", "seq", 4)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+    alerts = jobs.keyed_process_stream(stream, ["id"], ["seq"], keyed.RisingAlert(5_000_000),
+                                       keyed.RISING_SCHEMA.simpleString()[7:-1].replace(":", " "))
+    run_until_done(lambda: alerts.writeStream.outputMode("append").option("checkpointLocation", f"{work}/ckpt")
+                   .foreachBatch(lambda b, i: write_batch(b, i, f"{work}/out"))
+                   .trigger(availableNow=True).start())
+    got = {(r.id, r.armed_seq) for r in read_batches(spark, f"{work}/out").collect()}
+    batch = keyed.keyed_process(spark.createDataFrame(rows, schema), ["id"], ["seq"],
+                                keyed.RisingAlert(5_000_000), keyed.RISING_SCHEMA)
+    last = {k: max(r[3] for r in rows if r[0] == k) for k in ("a", "b")}
+    want = {(r.id, r.armed_seq) for r in batch.collect() if r.alert_time <= last[r.id]}
+    assert got == want

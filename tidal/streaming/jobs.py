@@ -216,3 +216,39 @@ def windowed_with_watermark(events: DataFrame, keys: list[str], time: str, size:
     rest = [c for c in out.columns if c not in (*keys, "_w")]
     return out.select(*keys, F.col("_w.start").alias("window_start"),
                       F.col("_w.end").alias("window_end"), *rest)
+
+
+# --- keyed processes on a stream --------------------------------------------------------------
+
+
+def keyed_process_stream(events: DataFrame, keys: list[str], order: list[str], processor,
+                         schema: str) -> DataFrame:
+    """Run a :class:`tidal.operators.keyed.KeyedProcessor` on a stream.
+
+    Each micro-batch hands every key's new rows (sorted by ``order``) to the
+    processor together with the key's state from earlier batches, kept in
+    Spark's state store as JSON; emitted rows are appended.  Arrivals must grow
+    in ``order`` across micro-batches.  Timers still pending when the input
+    stops stay pending (a stream has no end of input).
+    """
+    import json
+
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    def plain(value):
+        return value.item() if hasattr(value, "item") else value
+
+    def step(key, frames, group_state):
+        rows = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable")
+        if group_state.exists:
+            state = json.loads(group_state.get[0])
+        else:
+            state = processor.start(key)
+        out = processor.process(key, rows, state)
+        group_state.update((json.dumps({k: plain(v) for k, v in state.items()}),))
+        if out is not None and len(out):
+            yield out
+
+    return events.groupBy(*keys).applyInPandasWithState(
+        step, schema, "state string", "append", GroupStateTimeout.NoTimeout)
