@@ -47,6 +47,7 @@ def holds(pred: Pred, at: Callable[[str], Column] = here) -> Column:
 
 
 def field_is(name: str, value) -> Pred:
+    """A stage condition: field ``name`` equals ``value``."""
     return lambda at: at(name) == F.lit(value)
 
 

@@ -112,6 +112,7 @@ def _plan(df: DataFrame, keys: list[str], order_col: str, rows_per_segment: int,
 
 
 def segment_of(order_col: str | Column, width: int) -> Column:
+    """Segment number of an order value for segments ``width`` wide."""
     col = F.col(order_col) if isinstance(order_col, str) else order_col
     return F.floor(col / F.lit(int(width))).cast("long")
 

@@ -31,6 +31,7 @@ def seconds(col: str | Column) -> Column:
 
 
 def micros_of(col: str | Column) -> Column:
+    """Microseconds since the epoch of a timestamp column."""
     return F.unix_micros(F.col(col) if isinstance(col, str) else col)
 
 

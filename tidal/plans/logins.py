@@ -18,10 +18,12 @@ SUCCESS = P.field_is("event_type", "success")
 
 
 def logins(spark: SparkSession, base: str) -> DataFrame:
+    """The login log with its declared schema."""
     return read_table(spark, base, "login_log")
 
 
 def login_events(df: DataFrame, width: int | None = None) -> P.Events:
+    """Login events keyed by user, ordered by event time then arrival."""
     return P.Events(df, keys=["user_id"], time="event_time", seq="seq",
                     fields=["event_type", "ip"], width=width)
 
@@ -45,10 +47,12 @@ def fail_then_success(df: DataFrame, within: int | None = None) -> DataFrame:
 
 
 def fail_not_followed_by_success(df: DataFrame) -> DataFrame:
+    """Failures whose next event of the user exists and is not a success."""
     return P.not_next(login_events(df), FAIL, SUCCESS)
 
 
 def success_with_optional_fail(df: DataFrame) -> DataFrame:
+    """Each success alone and, when a failure directly precedes it, with that failure."""
     return P.optional_then(login_events(df), FAIL, SUCCESS)
 
 
@@ -59,6 +63,7 @@ def consecutive_fails(df: DataFrame) -> DataFrame:
 
 
 def first_success_after_fail(df: DataFrame) -> DataFrame:
+    """Each failure with the user's first later success (events between skipped)."""
     res = P.followed_by(login_events(df), FAIL, SUCCESS)
     return res.where(F.col("b_seq").isNotNull()).select("user_id", "a_seq", "b_seq")
 
@@ -177,62 +182,77 @@ def fail_bursts_on_time(df: DataFrame, delay: int = 3, span: int = 2) -> DataFra
 
 
 def failed_logins(spark: SparkSession, base: str) -> DataFrame:
+    """Every failed login as a single-stage match."""
     return fail_stage(logins(spark, base))
 
 
 def condition_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Logins meeting (failure and documentation-range address) or no address."""
     return combined_condition(logins(spark, base))
 
 
 def fail_runs_2_to_4(spark: SparkSession, base: str) -> DataFrame:
+    """Every run of two to four consecutive failures among a user's failures."""
     return fail_runs(logins(spark, base), 2, 4)
 
 
 def fail_runs_2_or_more(spark: SparkSession, base: str) -> DataFrame:
+    """Every run of two or more consecutive failures among a user's failures."""
     return fail_runs(logins(spark, base), 2, None)
 
 
 def fail_runs_until_success(spark: SparkSession, base: str) -> DataFrame:
+    """Every run of two or more adjacent failures, a success ending the run."""
     return fail_runs(logins(spark, base), 2, None, adjacent=True)
 
 
 def fail_next_success(spark: SparkSession, base: str) -> DataFrame:
+    """A failure directly followed by a success, with the gap in seconds."""
     return fail_then_success(logins(spark, base)).select("user_id", "a_seq", "b_seq", "gap_s")
 
 
 def fail_next_success_within(spark: SparkSession, base: str, within: int = 3) -> DataFrame:
+    """A failure directly followed by a success less than ``within`` seconds later."""
     return fail_then_success(logins(spark, base), within).select("user_id", "a_seq", "b_seq", "gap_s")
 
 
 def fail_followed_by_success(spark: SparkSession, base: str) -> DataFrame:
+    """Each failure with the user's first later success."""
     return first_success_after_fail(logins(spark, base))
 
 
 def fail_followed_by_any_success(spark: SparkSession, base: str) -> DataFrame:
+    """Each failure with every later success of the user."""
     return fail_success_pairs_any(logins(spark, base))
 
 
 def fail_not_next_success(spark: SparkSession, base: str) -> DataFrame:
+    """Failures whose next event exists and is not a success."""
     return fail_not_followed_by_success(logins(spark, base))
 
 
 def adjacent_fail_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of failures with no other event of the user between them."""
     return consecutive_fails(logins(spark, base))
 
 
 def fail_pair_combinations(spark: SparkSession, base: str) -> DataFrame:
+    """Every ordered pair of a user's failures."""
     return fail_pairs_any(logins(spark, base))
 
 
 def greedy_fail_loop(spark: SparkSession, base: str) -> DataFrame:
+    """Two or three failures taken greedily, then strictly an IPv6 login."""
     return greedy_fails_then_ipv6(logins(spark, base))
 
 
 def optional_fail_before_success(spark: SparkSession, base: str) -> DataFrame:
+    """Successes optionally preceded directly by a failure, both forms."""
     return success_with_optional_fail(logins(spark, base))
 
 
 def fail_success_twice(spark: SparkSession, base: str) -> DataFrame:
+    """A fail-then-success pair and the user's next such pair."""
     return repeated_fail_success(logins(spark, base))
 
 
@@ -243,10 +263,12 @@ def recovery_or_timeout(spark: SparkSession, base: str, within: int = 60) -> Dat
 
 
 def login_fail_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of two or more adjacent failures within two seconds."""
     return fail_bursts(logins(spark, base))
 
 
 def login_fail_bursts_on_time(spark: SparkSession, base: str) -> DataFrame:
+    """Failed-login bursts among the events a 3-second watermark keeps."""
     return fail_bursts_on_time(logins(spark, base))
 
 

@@ -86,6 +86,7 @@ def unreconciled(orders: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def order_log(spark, base: str) -> DataFrame:
+    """The order log with its declared schema."""
     return read_table(spark, base, "order_log")
 
 
@@ -96,15 +97,18 @@ def order_timeouts(spark, base: str) -> DataFrame:
 
 
 def order_timeouts_on_time(spark, base: str) -> DataFrame:
+    """Paid and timed-out creations among events a 3-second watermark keeps."""
     out = payment_timeouts_on_time(order_log(spark, base))
     return out["paid"].unionByName(out["timeouts"])
 
 
 def payment_orphans(spark, base: str) -> DataFrame:
+    """Pays and receipts that reconciliation leaves without a partner."""
     return unreconciled(order_log(spark, base), read_table(spark, base, "receipt_log"))
 
 
 def payment_reconciliation(spark, base: str) -> DataFrame:
+    """Pays paired with receipts per transaction id, n-th with n-th."""
     return reconcile_payments(order_log(spark, base), read_table(spark, base, "receipt_log"))
 
 

@@ -22,6 +22,7 @@ WINDOW_MS = 5_000
 
 
 def readings(spark: SparkSession, base: str) -> DataFrame:
+    """The sensor readings with their declared schema."""
     return read_table(spark, base, "sensor_readings")
 
 
@@ -34,6 +35,7 @@ def running_sum(spark: SparkSession, base: str) -> DataFrame:
 
 
 def running_avg(spark: SparkSession, base: str) -> DataFrame:
+    """Running mean level per sensor, one row per reading."""
     return rolling.rolling_avg(readings(spark, base)).select("seq", "id", "running_avg")
 
 
@@ -49,10 +51,12 @@ def running_max_by(spark: SparkSession, base: str) -> DataFrame:
 
 
 def running_reduce(spark: SparkSession, base: str) -> DataFrame:
+    """Running fold per sensor: first timestamp, largest level."""
     return rolling.rolling_reduce(readings(spark, base)).select("seq", "id", "acc_ts", "acc_vc")
 
 
 def running_top3(spark: SparkSession, base: str) -> DataFrame:
+    """The sensor's three highest levels so far, for every reading."""
     return rolling.running_top_n(readings(spark, base), 3)
 
 
@@ -134,11 +138,13 @@ def time_range_sum(spark: SparkSession, base: str, span_ms: int = 2_000) -> Data
 
 
 def count_window_pairs(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
+    """Level totals of every full group of ``n`` consecutive readings per sensor."""
     return windows.count_tumbling(readings(spark, base), n).select(
         "id", "group_no", "first_seq", "last_seq", "vc_sum")
 
 
 def count_sliding_totals(spark: SparkSession, base: str, size: int = 5, slide: int = 2) -> DataFrame:
+    """On every second reading, the total of the last five readings or fewer."""
     return windows.count_sliding(readings(spark, base), size, slide).select(
         "id", "at_seq", "rows", "vc_sum")
 
@@ -151,17 +157,20 @@ def _count_sum():
 
 
 def tumbling_sum(spark: SparkSession, base: str) -> DataFrame:
+    """Reading count and level total per sensor in 5-second event-time windows."""
     return windows.time_windows(readings(spark, base), ["id"], windows.millis("ts"),
                                 "5 seconds", aggs=_count_sum())
 
 
 def tumbling_offset_count(spark: SparkSession, base: str) -> DataFrame:
+    """Reading counts per sensor in 6-second windows shifted by 3 seconds."""
     return windows.time_windows(readings(spark, base), ["id"], windows.millis("ts"),
                                 "6 seconds", "6 seconds", "3 seconds",
                                 aggs=[F.count(F.lit(1)).alias("cnt")])
 
 
 def sliding_sum(spark: SparkSession, base: str) -> DataFrame:
+    """Level totals per sensor in 4-second windows sliding every 2 seconds."""
     return windows.time_windows(readings(spark, base), ["id"], windows.millis("ts"),
                                 "4 seconds", "2 seconds", aggs=_count_sum())
 
@@ -236,6 +245,7 @@ WINDOW_SUMMARY_SCHEMA = ("id string, window_start timestamp, window_end timestam
 
 def arrival_window_process(spark: SparkSession, base: str, fn=window_summary,
                            schema: str = WINDOW_SUMMARY_SCHEMA) -> DataFrame:
+    """A caller-supplied function over every 6-second arrival-time window of a sensor."""
     return windows.window_process(readings(spark, base), ["id"], F.col("ingest_ts"), "6 seconds",
                                   fn, schema, columns=["id", "seq", "vc"])
 
@@ -244,30 +254,36 @@ def arrival_window_process(spark: SparkSession, base: str, fn=window_summary,
 
 
 def watermark_windows(spark: SparkSession, base: str, delay_ms: int = DELAY_MS) -> DataFrame:
+    """5-second window counts dropping rows whose window had closed on arrival."""
     return lateness.drop_late_windows(readings(spark, base), ["id"], WINDOW_MS, delay_ms,
                                       windows.millis)
 
 
 def watermark_trace(spark: SparkSession, base: str, delay_ms: int = 3_000) -> DataFrame:
+    """For every reading: largest event time so far, watermark and lateness."""
     return lateness.watermark_progress(readings(spark, base), delay_ms)
 
 
 def late_outputs(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """Windows with allowed lateness: final counts, every firing, and late rows."""
     return lateness.late_window_outputs(readings(spark, base), ["id"], WINDOW_MS, DELAY_MS,
                                         LATENESS_MS, windows.millis)
 
 
 def refiring_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Final window counts including re-firing rows, with the number of re-firings."""
     return late_outputs(spark, base)["windows"].select(
         "id", "window_start", "window_end", "cnt", "refires")
 
 
 def late_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Readings whose window was already discarded (the late side output)."""
     return late_outputs(spark, base)["late"].select(
         "seq", "id", "ts", "vc", "window_start", "window_end")
 
 
 def late_window_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Final kept-row counts per sensor and 5-second window."""
     return late_outputs(spark, base)["windows"].select("id", "window_start", "window_end", "cnt")
 
 
@@ -292,27 +308,33 @@ def clean_minute_stats(spark: SparkSession, base: str, delay_ms: int = DELAY_MS)
 
 
 def level_jumps(spark: SparkSession, base: str, limit: int = 10) -> DataFrame:
+    """Alerts where a sensor's consecutive levels differ by more than ``limit``."""
     return keyed.jump_alerts(readings(spark, base), limit)
 
 
 def first_seen_replay(spark: SparkSession, base: str) -> DataFrame:
+    """For every reading, the first reading with the same sensor and level."""
     return keyed.first_seen(readings(spark, base), mode="replay").select(
         "seq", "id", "vc", "first_seq", "first_ts")
 
 
 def first_seen_drop(spark: SparkSession, base: str) -> DataFrame:
+    """Only the first reading of each sensor and level."""
     return keyed.first_seen(readings(spark, base), mode="drop").select("seq", "id", "ts", "vc")
 
 
 def redelivery_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """The first arrival of each distinct reading."""
     return keyed.drop_redeliveries(readings(spark, base))
 
 
 def reading_timers(spark: SparkSession, base: str, delay_ms: int = 5_000) -> DataFrame:
+    """Readings passed through plus one timer per sensor and instant ts + 5 s."""
     return keyed.event_time_timers(readings(spark, base), delay_ms)
 
 
 def heartbeat_rows(spark: SparkSession, base: str, period_s: int = 60) -> DataFrame:
+    """Per-sensor heartbeats every ``period_s`` from the first reading to the data's end."""
     return keyed.heartbeats(readings(spark, base), period_s)
 
 
@@ -323,6 +345,7 @@ def rising_outputs(spark: SparkSession, base: str, delay_s: int = 5) -> dict[str
 
 
 def rising_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts when a sensor's level keeps rising for 5 seconds of arrival time."""
     return rising_outputs(spark, base)["alert"]
 
 

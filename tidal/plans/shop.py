@@ -23,6 +23,7 @@ def page_view_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_views(spark: SparkSession, base: str) -> DataFrame:
+    """Number of page views in the behaviour log."""
     return page_view_rows(spark, base).agg(F.count(F.lit(1)).alias("pv"))
 
 
@@ -41,11 +42,13 @@ def _views_and_visitors(rows: DataFrame, bucket) -> DataFrame:
 
 
 def hourly_pv_uv(spark: SparkSession, base: str) -> DataFrame:
+    """Page views and exact distinct visitors per UTC hour."""
     rows = page_view_rows(spark, base)
     return _views_and_visitors(rows, floor_seconds("timestamp", HOUR)).select("window_start", "pv", "uv")
 
 
 def daily_unique_visitors(spark: SparkSession, base: str) -> DataFrame:
+    """Exact distinct visitors and page views per UTC day."""
     rows = page_view_rows(spark, base)
     return _views_and_visitors(rows, floor_seconds("timestamp", DAY)).select(
         F.col("window_start").alias("day_start"), "uv", "pv")
@@ -60,10 +63,12 @@ def hourly_visitors_estimate(spark: SparkSession, base: str, rsd: float = 0.01)
 
 
 def marketing(spark: SparkSession, base: str) -> DataFrame:
+    """The marketing actions with their declared schema."""
     return read_table(spark, base, "marketing_actions")
 
 
 def channel_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Marketing actions per channel (a null channel is its own group)."""
     return marketing(spark, base).groupBy("channel").agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -73,20 +78,24 @@ def channel_behavior_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def channel_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Marketing actions per UTC hour, channel and behaviour."""
     hour = floor_millis("timestamp", HOUR * 1000)
     return marketing(spark, base).groupBy(hour.alias("window_start"), "channel", "behavior") \
         .agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def ad_clicks(spark: SparkSession, base: str) -> DataFrame:
+    """The ad click log with its declared schema."""
     return read_table(spark, base, "ad_click_log")
 
 
 def clicks_by_province(spark: SparkSession, base: str) -> DataFrame:
+    """Ad clicks per province and ad."""
     return ad_clicks(spark, base).groupBy("province", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
 
 
 def hourly_clicks(spark: SparkSession, base: str) -> DataFrame:
+    """Ad clicks per UTC hour, province and ad."""
     hour = floor_seconds("timestamp", HOUR)
     return ad_clicks(spark, base).groupBy(hour.alias("window_start"), "province", "ad_id") \
         .agg(F.count(F.lit(1)).alias("clicks"))

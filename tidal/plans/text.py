@@ -10,6 +10,7 @@ from tidal.sources.tables import read_table
 
 
 def lines(spark: SparkSession, base: str) -> DataFrame:
+    """The text lines with their declared schema."""
     return read_table(spark, base, "text_lines")
 
 
@@ -30,10 +31,12 @@ def word_counts(df: DataFrame, line: str = "line") -> DataFrame:
 
 
 def tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Every token of every line with its position."""
     return line_tokens(lines(spark, base))
 
 
 def word_count(spark: SparkSession, base: str) -> DataFrame:
+    """Exact word counts over all lines."""
     return word_counts(lines(spark, base))
 
 

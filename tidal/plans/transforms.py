@@ -16,6 +16,7 @@ READING_JSON = "seq long, id string, ts long, vc int"
 
 
 def readings(spark: SparkSession, base: str) -> DataFrame:
+    """The sensor readings with their declared schema."""
     return read_table(spark, base, "sensor_readings")
 
 
@@ -38,6 +39,7 @@ def sql_on_view(spark: SparkSession, base: str, view: str = "readings") -> DataF
 
 
 def band_of(vc: str = "vc"):
+    """The level band of a reading: low, mid, high, or null for no level."""
     c = F.col(vc)
     return F.when(c <= 5, "low").when(c < 10, "mid").when(c >= 10, "high")
 
@@ -52,6 +54,7 @@ def band_outputs(df: DataFrame) -> dict[str, DataFrame]:
 
 
 def level_bands(spark: SparkSession, base: str) -> DataFrame:
+    """The main output of the band routing: every reading with its band."""
     return band_outputs(readings(spark, base))["main"]
 
 
@@ -86,11 +89,13 @@ def encode_readings(df: DataFrame) -> DataFrame:
 
 
 def decode_readings(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """Decode JSON payloads back to typed reading columns."""
     return df.select("*", F.from_json(payload, READING_JSON).alias("_r")) \
         .select("seq", payload, "_r.id", "_r.ts", "_r.vc")
 
 
 def json_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Readings encoded as JSON payloads and decoded back."""
     return decode_readings(encode_readings(readings(spark, base)))
 
 

@@ -113,5 +113,6 @@ class ParquetSlicesSource(DataSource):
 
 
 def register(spark: SparkSession) -> str:
+    """Register the slice source with the session; returns its format name."""
     spark.dataSource.register(ParquetSlicesSource)
     return ParquetSlicesSource.name()

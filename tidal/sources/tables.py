@@ -8,6 +8,7 @@ from tidal.schemas import TABLES
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Location of table ``name`` below ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

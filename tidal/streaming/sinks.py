@@ -24,6 +24,7 @@ def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a folder written by :func:`write_batch` (with its batch id column)."""
     reader = spark.read
     if schema:
         reader = reader.schema(f"{schema}, {BATCH} long")
