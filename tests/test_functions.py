@@ -75,6 +75,9 @@ def test_registered_functions(spark):
     inner = [r.s for r in spark.sql(
         "SELECT s FROM ids_for_test, LATERAL split_pieces(s) p").collect()]
     assert "__" not in inner and None not in inner
+    inline = [(r.s, r.pos, r.piece) for r in df.select(
+        "s", F.posexplode_outer(udfs.split_pieces("s")).alias("pos", "piece")).collect()]
+    assert sorted(inline, key=str) == sorted(pieces, key=str)
 
 
 def test_json_round_trip_keeps_every_row(spark, small):

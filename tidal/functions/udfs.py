@@ -58,6 +58,21 @@ def register_split_pieces(spark: SparkSession, name: str = "split_pieces", sep:
     return name
 
 
+def split_pieces(col: str | Column, sep: str = "_") -> Column:
+    """Inline form of the registered table function: an array of the pieces.
+
+    Use with ``posexplode`` (inner) or ``posexplode_outer`` (left form); it runs
+    as a per-row generator, without the join over distinct inputs that Spark
+    plans for a correlated ``LATERAL`` call.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    trimmed = F.regexp_replace(c, f"{sep}+$", "")
+    return (F.when(c.isNull(), F.array().cast("array<string>"))
+            .when(c == "", F.array(F.lit("")))
+            .when(trimmed == "", F.array().cast("array<string>"))
+            .otherwise(F.split(trimmed, sep, -1)))
+
+
 # --- aggregate over partial states ----------------------------------------------------
 
 
