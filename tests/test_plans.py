@@ -41,3 +41,56 @@ def test_control_table_is_broadcast(spark, small):
 def test_counts_combine_before_the_shuffle(spark, small):
     plan = _plan(sensors.tumbling_sum(spark, small))
     assert plan.count("HashAggregate") >= 2
+
+
+PYTHON_OPERATORS = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
+                    "AggregateInPandas", "FlatMapCoGroupsInPandas", "PythonDataSource")
+
+
+def _native_jobs():
+    from tidal.plans import logins, orders, shop, text
+    return [sensors.running_sum, sensors.running_avg, sensors.running_max, sensors.running_max_by,
+            sensors.running_reduce, sensors.total_changelog, sensors.cumulative_sum_by_time,
+            sensors.named_window_aggregates, sensors.rows_frame_sum, sensors.time_range_sum,
+            sensors.count_window_pairs, sensors.count_sliding_totals, sensors.event_sessions,
+            sensors.dynamic_gap_sessions, sensors.watermark_windows, sensors.watermark_trace,
+            sensors.refiring_windows, sensors.late_rows, sensors.level_jumps,
+            sensors.first_seen_replay, sensors.silence_gaps, sensors.rule_branches,
+            transforms.id_length, transforms.split_id, transforms.json_roundtrip,
+            text.word_count, text.tokens, shop.hourly_pv_uv, shop.unique_visitors,
+            logins.fail_runs_2_to_4, logins.fail_runs_until_success, logins.fail_next_success,
+            logins.fail_followed_by_any_success, logins.fail_pair_combinations,
+            logins.greedy_fail_loop, logins.fail_success_twice, logins.login_fail_bursts,
+            orders.order_timeouts, orders.payment_reconciliation]
+
+
+def _unpartitioned_window_over_scan(plan: str) -> bool:
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Window [" not in line or "windowspecdefinition(" not in line:
+            continue
+        spec = line.split("windowspecdefinition(", 1)[1]
+        first_arg = spec.split(",", 1)[0]
+        if "ASC" not in first_arg and "DESC" not in first_arg:
+            continue  # partitioned
+        for below in lines[i + 1:]:
+            if "HashAggregate" in below:
+                break  # the window runs over a small pre-aggregated summary
+            if "FileScan" in below:
+                return True
+    return False
+
+
+def test_busy_keys_never_meet_an_unpartitioned_window(spark, small, monkeypatch):
+    from tidal.operators import segments
+    monkeypatch.setattr(segments, "DEFAULT_ROWS_PER_SEGMENT", 150)
+    monkeypatch.setattr(segments, "_PLANNED", {})
+    offenders = [job.__name__ for job in _native_jobs()
+                 if _unpartitioned_window_over_scan(_plan(job(spark, small)))]
+    assert offenders == []
+
+
+def test_native_jobs_stay_in_the_jvm(spark, small):
+    offenders = [job.__name__ for job in _native_jobs()
+                 if any(op in _plan(job(spark, small)) for op in PYTHON_OPERATORS)]
+    assert offenders == []
