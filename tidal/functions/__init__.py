@@ -1,0 +1 @@
+"""Column functions, payload codecs and user-defined functions."""

@@ -1,0 +1 @@
+"""Readers for tables, files, topics and a user-defined data source."""
