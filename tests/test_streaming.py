@@ -199,3 +199,29 @@ def test_keyed_process_on_a_stream_matches_the_batch_fold(spark):
     last = {k: max(r[3] for r in rows if r[0] == k) for k in ("a", "b")}
     want = {(r.id, r.armed_seq) for r in batch.collect() if r.alert_time <= last[r.id]}
     assert got == want
+
+
+def test_stream_join_reconciles_unique_transactions(spark):
+    from tidal.plans.orders import reconcile_payments
+    from tidal.schemas import ORDER_LOG, RECEIPT_LOG
+    work = tempfile.mkdtemp(prefix="run-")
+    rnd = random.Random(8)
+    orders, receipts = [], []
+    for i in range(120):
+        orders.append((i, "create", "", 1000 + i * 10, 2 * i))
+        if rnd.random() < 0.8:
+            orders.append((i, "pay", f"tx{i}", 1005 + i * 10, 2 * i + 1))
+        if rnd.random() < 0.85:
+            receipts.append((f"tx{i}", rnd.choice(["card", None]), 1000 + i * 10 + rnd.randint(-30, 30), i))
+    _land_in_files(spark, orders, ORDER_LOG, f"{work}/orders", "seq", 3)
+    _land_in_files(spark, receipts, RECEIPT_LOG, f"{work}/receipts", "seq", 3)
+    o = spark.readStream.schema(ORDER_LOG).option("maxFilesPerTrigger", 1).parquet(f"{work}/orders")
+    r = spark.readStream.schema(RECEIPT_LOG).option("maxFilesPerTrigger", 1).parquet(f"{work}/receipts")
+    joined = jobs.reconcile_stream(o, r)
+    run_until_done(lambda: joined.writeStream.option("checkpointLocation", f"{work}/ckpt")
+                   .foreachBatch(lambda b, i: write_batch(b, i, f"{work}/out"))
+                   .trigger(availableNow=True).start())
+    got = sorted((x.pay_seq, x.receipt_seq) for x in read_batches(spark, f"{work}/out").collect())
+    want = sorted((x.pay_seq, x.receipt_seq) for x in reconcile_payments(
+        spark.createDataFrame(orders, ORDER_LOG), spark.createDataFrame(receipts, RECEIPT_LOG)).collect())
+    assert got == want and len(got) > 50

@@ -252,3 +252,35 @@ def keyed_process_stream(events: DataFrame, keys: list[str], order: list[str], p
 
     return events.groupBy(*keys).applyInPandasWithState(
         step, schema, "state string", "append", GroupStateTimeout.NoTimeout)
+
+
+# --- stream-to-stream reconciliation -----------------------------------------------------------
+
+
+def reconcile_stream(orders: DataFrame, receipts: DataFrame,
+                     bound_seconds: int | None = None) -> DataFrame:
+    """Pays joined to receipts on transaction id as both logs stream in.
+
+    Spark's symmetric hash join emits each pair once, as soon as both sides
+    have arrived; with unique transaction ids this is the reconciliation.
+    Without ``bound_seconds`` both sides are kept in state for ever; with it, a
+    receipt must lie within the bound of its pay and watermarks of the same
+    size let Spark drop older state.
+    """
+    pays = orders.where((F.col("event_type") == "pay") & F.col("tx_id").isNotNull()
+                        & (F.col("tx_id") != "")).select(
+        "order_id", F.col("tx_id").alias("p_tx"), F.col("seq").alias("pay_seq"),
+        F.timestamp_seconds("event_time").alias("pay_time"))
+    recs = receipts.where(F.col("tx_id").isNotNull()).select(
+        F.col("tx_id").alias("r_tx"), F.col("seq").alias("receipt_seq"),
+        F.timestamp_seconds("event_time").alias("receipt_time"), "pay_channel")
+    cond = F.col("p_tx") == F.col("r_tx")
+    if bound_seconds is not None:
+        bound = F.expr(f"INTERVAL {int(bound_seconds)} SECONDS")
+        pays = pays.withWatermark("pay_time", f"{int(bound_seconds)} seconds")
+        recs = recs.withWatermark("receipt_time", f"{int(bound_seconds)} seconds")
+        cond = cond & (F.col("receipt_time") >= F.col("pay_time") - bound) \
+            & (F.col("receipt_time") <= F.col("pay_time") + bound)
+    return pays.join(recs, cond).select(
+        "order_id", F.col("p_tx").alias("tx_id"), "pay_seq", "receipt_seq", "pay_time",
+        "receipt_time", "pay_channel")
