@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidal.operators.lateness import drop_late_events
@@ -201,7 +202,8 @@ def test_keyed_process_on_a_stream_matches_the_batch_fold(spark):
     assert got == want
 
 
-def test_stream_join_reconciles_unique_transactions(spark):
+@pytest.mark.parametrize("bound", [None, 60])
+def test_stream_join_reconciles_unique_transactions(spark, bound):
     from tidal.plans.orders import reconcile_payments
     from tidal.schemas import ORDER_LOG, RECEIPT_LOG
     work = tempfile.mkdtemp(prefix="run-")
@@ -217,7 +219,7 @@ def test_stream_join_reconciles_unique_transactions(spark):
     _land_in_files(spark, receipts, RECEIPT_LOG, f"{work}/receipts", "seq", 3)
     o = spark.readStream.schema(ORDER_LOG).option("maxFilesPerTrigger", 1).parquet(f"{work}/orders")
     r = spark.readStream.schema(RECEIPT_LOG).option("maxFilesPerTrigger", 1).parquet(f"{work}/receipts")
-    joined = jobs.reconcile_stream(o, r)
+    joined = jobs.reconcile_stream(o, r, bound_seconds=bound)
     run_until_done(lambda: joined.writeStream.option("checkpointLocation", f"{work}/ckpt")
                    .foreachBatch(lambda b, i: write_batch(b, i, f"{work}/out"))
                    .trigger(availableNow=True).start())
