@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
@@ -125,9 +125,19 @@ def running_top_n(df: DataFrame, n: int = 3, key: str = "id", order: str = "seq"
     base, keys = null_safe_keys(df.select(key, order, value).withColumn(SEG, seg), [key])
     seg_top = base.groupBy(*keys, SEG).agg(
         F.slice(F.sort_array(F.collect_list(value), asc=False), 1, n).alias("_top"))
-    before = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
-    carry = seg_top.select(*keys, SEG, F.slice(F.sort_array(
-        F.flatten(F.collect_list("_top").over(before)), asc=False), 1, n).alias("_carry"))
+
+    def carry_fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        # one key's segments in order: each gets the top n of all earlier segments
+        pdf = pdf.sort_values(SEG)
+        best, carried = [], []
+        for top in pdf["_top"]:
+            carried.append(list(best))
+            best = sorted(best + [int(v) for v in top], reverse=True)[:n]
+        return pdf[keys + [SEG]].assign(_carry=carried)
+
+    carry_schema = StructType([*[base.schema[k] for k in keys], base.schema[SEG],
+                               StructField("_carry", ArrayType(LongType()))])
+    carry = seg_top.groupBy(*keys).applyInPandas(carry_fold, carry_schema)
     joined = join_on(base, carry, keys + [SEG])
     slots = [f"_t{i}" for i in range(n)]
     schema = StructType([StructField(order, LongType()), StructField(key, df.schema[key].dataType),
