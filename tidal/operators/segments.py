@@ -31,17 +31,16 @@ _CARRY = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 
 def plan_width(df: DataFrame, order_col: str, rows_per_segment: int | None = None) -> int:
     """Width of order-column ranges that hold about ``rows_per_segment`` rows
-    (default :data:`DEFAULT_ROWS_PER_SEGMENT`).
+    (default :data:`DEFAULT_ROWS_PER_SEGMENT`); one range covers a small input.
 
-    One aggregate job over a single column; the result is one row.
+    Sized by one aggregate job, remembered like :func:`plan_segments`.
     """
     rows_per_segment = rows_per_segment or DEFAULT_ROWS_PER_SEGMENT
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                 F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["lo"] is None or row["n"] == 0:
-        return 1
-    segments = max(1, math.ceil(row["n"] / max(1, rows_per_segment)))
-    return max(1, math.ceil((row["hi"] - row["lo"] + 1) / segments))
+    memo_key = (id(df.sparkSession), df.semanticHash(), (), order_col, rows_per_segment, 0)
+    if memo_key not in _PLANNED:
+        _PLANNED[memo_key] = _plan(df, [], order_col, rows_per_segment, 0)
+    kind, width, _ = _PLANNED[memo_key]
+    return width if kind == "all" else 1 << 62
 
 
 MAX_HOT_KEYS = 1000
