@@ -202,7 +202,7 @@ def decoder(model: bytes):
     @F.pandas_udf(T.StringType())
     def decode(ids: pd.Series) -> pd.Series:
         lattice = lattice_of(model, BEST)
-        return ids.map(lambda found: "" if found is None else lattice.decode(found.tolist()))
+        return ids.map(lambda found: "" if found is None else lattice.decode(found))
     return decode
 
 
