@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable
 from functools import cache
 from heapq import heappop, heappush, nsmallest
 from itertools import product
@@ -32,22 +33,24 @@ MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 # Score of a letter without a piece of its own, below the worst piece's.
 UNKNOWN_PENALTY = 10.0
-# Scores this low mark pieces that encoders avoid; they don't count as the worst.
+# Scores this low mark pieces not to use, except single letters that have no other.
 AVOIDED = -1e8
+NOTHING = (0.0, ())
 REMEMBERED = 400_000
 BEST = 2
 SEGMENTED = T.StructType([T.StructField("pieces", T.ArrayType(T.IntegerType())),
-                          T.StructField("scores", T.ArrayType(T.DoubleType()))])
+                          T.StructField("scores", T.ArrayType(T.DoubleType())),
+                          T.StructField("restored", T.BooleanType())])
 Path = tuple[float, tuple[int, ...]]
 
 
 class Unit(NamedTuple):
-    """A unit's best score and ids (packed), what the second best loses, and all found."""
+    """A unit's best score and ids (packed), and each further choice as its loss and ids."""
 
     score: float
     ids: bytes
     loss: float
-    paths: list[tuple[float, bytes]]
+    others: tuple[tuple[float, bytes], ...]
 
 
 SCORE, IDS, LOSS = map(itemgetter, range(3))
@@ -61,8 +64,9 @@ class Units(dict):
         self.search = search
 
     def __missing__(self, text: str) -> Unit:
-        paths = [(score, np.array(ids, np.int32).tobytes()) for score, ids in self.search(text)]
-        unit = Unit(*paths[0], paths[0][0] - paths[1][0] if len(paths) > 1 else inf, paths)
+        (score, ids), *rest = [(score, array("i", ids).tobytes()) for score, ids in self.search(text)]
+        others = tuple((score - other, tail) for other, tail in rest)
+        unit = Unit(score, ids, others[0][0] if others else inf, others)
         if len(self) >= REMEMBERED:
             self.clear()
         if len(text) <= 64:
@@ -78,18 +82,23 @@ class PieceLattice:
         ids = range(vocabulary.vocab_size())
         self.texts = [vocabulary.id_to_piece(i) for i in ids]
         self.bytes = {int(self.texts[i][3:5], 16): i for i in ids if vocabulary.is_byte(i)}
-        self.values = {i: value for value, i in self.bytes.items()}
         self.unknown = vocabulary.unk_id()
-        self.pieces = {self.texts[i]: (vocabulary.get_score(i), (i,)) for i in ids if not (
+        scored = {self.texts[i]: (vocabulary.get_score(i), i) for i in ids if not (
             vocabulary.is_byte(i) or vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_unused(i))}
-        self.beginnings = {piece[:end] for piece in self.pieces for end in range(2, len(piece))}
-        self.longest = max(map(len, self.pieces))
-        self.worst = min(score for score, _ in self.pieces.values() if score > AVOIDED) - UNKNOWN_PENALTY
+        self.longest = max(map(len, scored))
+        self.worst = min(score for score, _ in scored.values() if score > AVOIDED) - UNKNOWN_PENALTY
+        # Score and ids of each usable piece; None for text that only begins one.
+        self.pieces: dict[str, tuple[float, tuple[int, ...]] | None] = dict.fromkeys(
+            piece[:end] for piece in scored for end in range(2, len(piece)))
+        self.pieces |= {piece: (max(score, self.worst), (i,)) for piece, (score, i) in scored.items()
+                        if score > AVOIDED or len(piece) == 1}
+        single = {i: bytes([byte]) for byte, i in self.bytes.items()}
+        self.data = [single.get(i, self.texts[i].replace(SPACE, " ").encode()) for i in ids]
         self.best = best
         self.units = Units(self.search)
         # No piece has a space after another letter; few letters precede punctuation in one.
-        inner = any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
-        before = {match[1] for piece in self.pieces for match in re.finditer(rf"(?=(\w)[^\w{SPACE}])", piece)}
+        inner = any(SPACE in piece.lstrip(SPACE) for piece in scored)
+        before = {match[1] for piece in scored for match in re.finditer(rf"(?=(\w)[^\w{SPACE}])", piece)}
         words = rf"{SPACE}*[^{SPACE}]+|{SPACE}+"
         self.words = re.compile(r"(?s:.+)" if inner else words)
         self.parts = self.words if inner else re.compile(rf"{SPACE}*[^\w{SPACE}]*\w+|{SPACE}*[^\w{SPACE}]+|{SPACE}+")
@@ -102,22 +111,21 @@ class PieceLattice:
 
     def search(self, unit: str) -> list[Path]:
         """The best segmentations of ``unit``, best first; ties go to the one found first."""
-        pieces, size = self.pieces, len(unit)
+        known, size = self.pieces.get, len(unit)
         # Pieces that end at each place, as start, score and ids; best score up to each place.
         lattice: list[list] = [[] for _ in range(size + 1)]
         prefix = [0.0] + [-inf] * size
         for start, before in enumerate(unit):
             reached = prefix[start]
             for end in range(start + 1, min(size, start + self.longest) + 1):
-                text = unit[start:end]
-                if text in pieces:
-                    score, ids = pieces[text]
-                elif end == start + 1:
-                    score, ids = self.worst, self.fallback(before)
-                elif text in self.beginnings:
+                piece = known(unit[start:end], NOTHING)
+                if piece is None:
                     continue
-                else:
-                    break
+                if piece is NOTHING:
+                    if end > start + 1:
+                        break
+                    piece = self.worst, self.fallback(before)
+                score, ids = piece
                 lattice[end].append((start, score, ids))
                 if reached + score > prefix[end]:
                     prefix[end] = reached + score
@@ -152,25 +160,19 @@ class PieceLattice:
         units = list(map(self.units.__getitem__, cut.findall(marked)))
         total, losses = sum(map(SCORE, units)), list(map(LOSS, units))
         changing = [i for i in nsmallest(self.best - 1, range(len(units)), key=losses.__getitem__) if losses[i] < inf]
-        ranked = nsmallest(self.best, ((sum(units[i].score - units[i].paths[k][0] for i, k in zip(changing, choice)), choice)
-                                       for choice in product(*[range(len(units[i].paths)) for i in changing])))
+        options = [((0.0, units[i].ids), *units[i].others) for i in changing]
+        ranked = nsmallest(self.best, ((sum(loss for loss, _ in choice), choice) for choice in product(*options)))
         found = []
         for _, choice in ranked[:listed]:
             ids = list(map(IDS, units))
-            for i, k in zip(changing, choice):
-                ids[i] = units[i].paths[k][1]
+            for i, (_, other) in zip(changing, choice):
+                ids[i] = other
             found.append(np.frombuffer(b"".join(ids), np.int32))
         return [total - lost for lost, _ in ranked], found
 
-    def decode(self, ids: np.ndarray) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``; exact unless it held the space mark itself."""
-        ids = ids.tolist()
-        if self.values.keys().isdisjoint(ids):
-            text = "".join(map(self.texts.__getitem__, ids))
-        else:
-            text = b"".join(bytes([self.values[i]]) if i in self.values else self.texts[i].encode()
-                            for i in ids).decode("utf-8", "replace")
-        return text.replace(SPACE, " ")[1:]
+        return b"".join(map(self.data.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
 @cache
@@ -184,16 +186,20 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encoder(model: bytes, best: int = BEST):
+def encoder(model: bytes, best: int = BEST, verify: bool = False):
     """A column function: the best segmentation's piece ids, and the ``best`` highest scores.
 
-    The driver reads the model once and ships it with the function.
+    With ``verify``, ``restored`` says whether decoding the ids gives the text back.  The
+    driver reads the model once and ships it with the function.
     """
     @F.pandas_udf(SEGMENTED)
     def encode(texts: pd.Series) -> pd.DataFrame:
         lattice = lattice_of(model, best)
-        found = [lattice.encode(text or "", listed=1) for text in texts]
-        return pd.DataFrame({"pieces": [ids[0] for _, ids in found], "scores": [scores for scores, _ in found]})
+        rows = []
+        for text in texts:
+            scores, (ids,) = lattice.encode(text or "", listed=1)
+            rows.append((ids, scores, lattice.decode(ids.tolist()) == (text or "") if verify else None))
+        return pd.DataFrame(rows, columns=SEGMENTED.names)
     return encode
 
 
@@ -206,10 +212,11 @@ def decoder(model: bytes):
     return decode
 
 
-def with_pieces(docs: DataFrame, text: str = "text", model_path: str | None = None, best: int = BEST) -> tuple[DataFrame, Column]:
+def with_pieces(docs: DataFrame, text: str = "text", model_path: str | None = None, best: int = BEST,
+                verify: bool = False) -> tuple[DataFrame, Column]:
     """``docs`` with the segmentation of each text, and its column; null texts have no pieces."""
     name = fresh_name(docs, "segmented")
-    return docs.withColumn(name, encoder(read_model(model_path), best)(F.col(text))), F.col(name)
+    return docs.withColumn(name, encoder(read_model(model_path), best, verify)(F.col(text))), F.col(name)
 
 
 def document_pieces(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
@@ -219,9 +226,9 @@ def document_pieces(spark: SparkSession, tables_dir: str, model_path: str | None
     text whose cut is ambiguous.  It is null where there is only one.
     """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    found, segmented = with_pieces(docs, model_path=model_path)
+    found, segmented = with_pieces(docs, model_path=model_path, verify=True)
     scores, pieces = segmented["scores"], segmented["pieces"]
     return found.select(
         "doc_id", pieces.alias("pieces"), F.size(pieces).alias("n_pieces"), scores[0].alias("score"),
         (scores[0] - F.get(scores, F.lit(1))).alias("margin"),
-        (decoder(read_model(model_path))(pieces) == F.coalesce("text", F.lit(""))).alias("restored"))
+        segmented["restored"].alias("restored"))
