@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from heapq import heappop, heappush, nsmallest
 from itertools import product
@@ -36,7 +36,10 @@ UNKNOWN_PENALTY = 10.0
 # Scores this low mark pieces not to use, except single letters that have no other.
 AVOIDED = -1e8
 NOTHING = (0.0, ())
-REMEMBERED = 400_000
+REMEMBERED = 300_000
+STEM = 6
+STEMS = 50_000
+SLICE = 256
 BEST = 2
 SEGMENTED = T.StructType([T.StructField("pieces", T.ArrayType(T.IntegerType())),
                           T.StructField("scores", T.ArrayType(T.DoubleType())),
@@ -96,12 +99,15 @@ class PieceLattice:
         self.data = [single.get(i, self.texts[i].replace(SPACE, " ").encode()) for i in ids]
         self.best = best
         self.units = Units(self.search)
+        self.stems: dict[str, tuple[list[list], list[float], list[int]]] = {}
         # No piece has a space after another letter; few letters precede punctuation in one.
         inner = any(SPACE in piece.lstrip(SPACE) for piece in scored)
         before = {match[1] for piece in scored for match in re.finditer(rf"(?=(\w)[^\w{SPACE}])", piece)}
         words = rf"{SPACE}*[^{SPACE}]+|{SPACE}+"
         self.words = re.compile(r"(?s:.+)" if inner else words)
-        self.parts = self.words if inner else re.compile(rf"{SPACE}*[^\w{SPACE}]*\w+|{SPACE}*[^\w{SPACE}]+|{SPACE}+")
+        line = "" if any("\n" in piece and piece != "\n" for piece in scored) else r"\n"
+        self.parts = self.words if inner else re.compile(
+            rf"{SPACE}*[^\w{SPACE}{line}]*\w+|{SPACE}*[^\w{SPACE}{line}]+|{SPACE}+|\n")
         self.joining = re.compile(f"[{re.escape(''.join(sorted(before)))}]") if before else re.compile(r"(?!)")
 
     def fallback(self, letter: str) -> tuple[int, ...]:
@@ -109,26 +115,46 @@ class PieceLattice:
         data = letter.encode("utf-8", "replace")
         return tuple(self.bytes[b] for b in data) if self.bytes else (self.unknown,)
 
-    def search(self, unit: str) -> list[Path]:
-        """The best segmentations of ``unit``, best first; ties go to the one found first."""
-        known, size = self.pieces.get, len(unit)
-        # Pieces that end at each place, as start, score and ids; best score up to each place.
-        lattice: list[list] = [[] for _ in range(size + 1)]
-        prefix = [0.0] + [-inf] * size
-        for start, before in enumerate(unit):
-            reached = prefix[start]
-            for end in range(start + 1, min(size, start + self.longest) + 1):
+    def forward(self, unit: str) -> tuple[list[list], list[float], list[int]]:
+        """Pieces that end at each place (start, score and ids), best scores up to each place,
+        and starts from which a piece may reach further.
+
+        Longer units continue from their first letters, which many share.
+        """
+        known = self.pieces.get
+        if len(unit) > STEM:
+            stem = unit[:STEM]
+            if (begun := self.stems.get(stem)) is None:
+                if len(self.stems) >= STEMS:
+                    self.stems.clear()
+                begun = self.stems[stem] = self.forward(stem)
+            lattice, prefix, alive = begun[0].copy(), begun[1].copy(), begun[2]
+        else:
+            lattice, prefix, alive = [[]], [0.0], []
+        for end in range(len(prefix), len(unit) + 1):
+            last = end - 1
+            arcs, best, going = [], -inf, []
+            for start in (*alive, last):
                 piece = known(unit[start:end], NOTHING)
-                if piece is None:
-                    continue
                 if piece is NOTHING:
-                    if end > start + 1:
-                        break
-                    piece = self.worst, self.fallback(before)
-                score, ids = piece
-                lattice[end].append((start, score, ids))
-                if reached + score > prefix[end]:
-                    prefix[end] = reached + score
+                    if start != last:
+                        continue
+                    piece = self.worst, self.fallback(unit[last])
+                going.append(start)
+                if piece:
+                    score, ids = piece
+                    arcs.append((start, score, ids))
+                    if (total := prefix[start] + score) > best:
+                        best = total
+            lattice.append(arcs)
+            prefix.append(best)
+            alive = going
+        return lattice, prefix, alive
+
+    def search(self, unit: str) -> list[Path]:
+        """The best segmentations of ``unit``, best first; ties go to the one found first."""
+        size = len(unit)
+        lattice, prefix, _ = self.forward(unit)
         found = []
         # Estimated total (negated), number of the path as tie break, position, tail's score and pieces.
         open_paths, number = [(-prefix[size], 0, size, 0.0, None)], 0
@@ -193,13 +219,16 @@ def encoder(model: bytes, best: int = BEST, verify: bool = False):
     driver reads the model once and ships it with the function.
     """
     @F.pandas_udf(SEGMENTED)
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         lattice = lattice_of(model, best)
-        rows = []
-        for text in texts:
-            scores, (ids,) = lattice.encode(text or "", listed=1)
-            rows.append((ids, scores, lattice.decode(ids.tolist()) == (text or "") if verify else None))
-        return pd.DataFrame(rows, columns=SEGMENTED.names)
+        for texts in batches:
+            # A few documents at a time: their ids take more memory than the texts.
+            for at in range(0, len(texts), SLICE):
+                rows = []
+                for text in texts.iloc[at:at + SLICE]:
+                    scores, (ids,) = lattice.encode(text or "", listed=1)
+                    rows.append((ids, scores, lattice.decode(ids.tolist()) == (text or "") if verify else None))
+                yield pd.DataFrame(rows, columns=SEGMENTED.names)
     return encode
 
 
