@@ -36,7 +36,7 @@ UNKNOWN_PENALTY = 10.0
 # Scores this low mark pieces not to use, except single letters that have no other.
 AVOIDED = -1e8
 NOTHING = (0.0, ())
-REMEMBERED = 300_000
+REMEMBERED = 800_000
 STEM = 6
 STEMS = 50_000
 SLICE = 256
@@ -60,7 +60,7 @@ SCORE, IDS, LOSS = map(itemgetter, range(3))
 
 
 class Units(dict):
-    """Searched units; forgets them all when there are too many, and long ones at once."""
+    """Searched units.  The first ones stay, which holds the frequent ones; long ones are forgotten."""
 
     def __init__(self, search: Callable[[str], list[Path]]) -> None:
         super().__init__()
@@ -70,9 +70,7 @@ class Units(dict):
         (score, ids), *rest = [(score, array("i", ids).tobytes()) for score, ids in self.search(text)]
         others = tuple((score - other, tail) for other, tail in rest)
         unit = Unit(score, ids, others[0][0] if others else inf, others)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(text) <= 64:
+        if len(self) < REMEMBERED and len(text) <= 64:
             self[text] = unit
         return unit
 
