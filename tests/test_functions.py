@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tidal.functions import udfs
@@ -126,3 +127,20 @@ def test_strict_parse_fails_on_malformed_lines(spark):
         pass
     else:
         raise AssertionError("a malformed line must fail the job")
+
+
+@pytest.mark.parametrize("payload", [
+    '{"id":"a","ts":1,"vc":2} xyz', '{"id":"a","ts":1,"vc":2}}', '{"id":"a","ts":1,"vc":2}{"id":"b","ts":1,"vc":2}',
+    '{"id":"a","ts":1,"vc":2},0', "a,1,2\n"])
+def test_anything_after_a_payload_makes_it_invalid(spark, payload):
+    from tidal.functions.codecs import decode_readings
+
+    row = decode_readings(spark.createDataFrame([(payload,)], "value string")).first()
+    assert row["reject"] is not None
+
+
+def test_only_trailing_separators_are_dropped(spark):
+    from tidal.functions.text import split_keep_inner
+
+    row = spark.createDataFrame([("abc \n",)], "line string").select(split_keep_inner("line")).first()
+    assert row[0] == ["abc", "\n"]

@@ -84,7 +84,6 @@ def _unpartitioned_window_over_scan(plan: str) -> bool:
 def test_busy_keys_never_meet_an_unpartitioned_window(spark, small, monkeypatch):
     from tidal.operators import segments
     monkeypatch.setattr(segments, "DEFAULT_ROWS_PER_SEGMENT", 150)
-    monkeypatch.setattr(segments, "_PLANNED", {})
     offenders = [job.__name__ for job in _native_jobs()
                  if _unpartitioned_window_over_scan(_plan(job(spark, small)))]
     assert offenders == []

@@ -117,3 +117,25 @@ def test_only_hot_keys_are_split(spark):
     assert all(n == 1 for k, n in per_key.items() if k != "hot")
     got = running(df, ["k"], ["seq"], seg, {"r": ("count", F.col("v"))})
     assert got.where(F.col("k") == "hot").agg(F.max("r")).first()[0] == 4000
+
+
+def test_stray_order_value_leaves_segments_even(spark):
+    from tidal.operators.segments import plan_segments
+
+    df = spark.range(20_000).select(
+        F.lit("busy").alias("k"), F.when(F.col("id") == 7, 10 ** 15).otherwise(F.col("id")).alias("seq"))
+    sizes = df.groupBy(plan_segments(df, ["k"], "seq", rows_per_segment=1000).alias("s")).count().toPandas()["count"]
+    assert sizes.max() <= 3000
+
+
+def test_grown_input_is_sized_afresh(spark, tmp_path):
+    from tidal.operators.segments import plan_segments
+
+    path = str(tmp_path / "rows")
+    count = lambda: (lambda df: df.select(plan_segments(df, ["k"], "seq", rows_per_segment=1000)).distinct().count())(
+        spark.read.parquet(path))
+    rows = lambda n: spark.range(n).select(F.lit("busy").alias("k"), F.col("id").alias("seq"))
+    rows(10).write.parquet(path)
+    assert count() == 1
+    rows(20_000).write.mode("append").parquet(path)
+    assert count() >= 10

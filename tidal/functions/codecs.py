@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_INT_RE = r"^-?[0-9]+$"
+_INT_RE = r"^-?[0-9]+\z"
 
 
 def decode_readings(frames: DataFrame, value: str = "value") -> DataFrame:
@@ -24,7 +24,13 @@ def decode_readings(frames: DataFrame, value: str = "value") -> DataFrame:
     raw = F.col(value)
     text = F.trim(raw)
     is_json = text.startswith("{")
-    v = F.try_parse_json(text)
+    # The parser stops after the first value.  Only a text that is one value in full keeps
+    # the zero that follows it, both in an array and in an object.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    named = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit(',"z":0}')))
+    alone = ((F.try_variant_get(listed, "$[1]", "string") == "0")
+             & (F.try_variant_get(named, "$.z", "string") == "0"))
+    v = F.when(alone, F.try_parse_json(text))
 
     def kind(path: str) -> Column:
         return F.schema_of_variant(F.try_variant_get(v, path, "variant"))

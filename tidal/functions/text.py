@@ -15,7 +15,7 @@ def split_keep_inner(col: str | Column, sep: str = " ") -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     escaped = "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep
-    stripped = F.regexp_replace(c, f"({escaped})+$", "")
+    stripped = F.rtrim(c, F.lit(sep))
     return (F.when(c.isNull(), F.lit(None))
             .when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))

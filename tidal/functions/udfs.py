@@ -53,8 +53,8 @@ def register_split_pieces(spark: SparkSession, name: str = "split_pieces", sep:
         RETURN SELECT p.pos, p.col AS piece FROM (SELECT posexplode(
             CASE WHEN s IS NULL THEN array()
                  WHEN s = '' THEN array('')
-                 WHEN regexp_replace(s, '{sep}+$', '') = '' THEN array()
-                 ELSE split(regexp_replace(s, '{sep}+$', ''), '{sep}', -1) END)) p""")
+                 WHEN trim(TRAILING '{sep}' FROM s) = '' THEN array()
+                 ELSE split(trim(TRAILING '{sep}' FROM s), '{sep}', -1) END)) p""")
     return name
 
 
@@ -66,7 +66,7 @@ def split_pieces(col: str | Column, sep: str = "_") -> Column:
     plans for a correlated ``LATERAL`` call.
     """
     c = F.col(col) if isinstance(col, str) else col
-    trimmed = F.regexp_replace(c, f"{sep}+$", "")
+    trimmed = F.rtrim(c, F.lit(sep))
     return (F.when(c.isNull(), F.array().cast("array<string>"))
             .when(c == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))

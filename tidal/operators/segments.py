@@ -29,85 +29,86 @@ _SUMMARY = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 _CARRY = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 
 
-def plan_width(df: DataFrame, order_col: str, rows_per_segment: int | None = None) -> int:
-    """Width of order-column ranges that hold about ``rows_per_segment`` rows
-    (default :data:`DEFAULT_ROWS_PER_SEGMENT`); one range covers a small input.
-
-    Sized by one aggregate job, remembered like :func:`plan_segments`.
-    """
-    rows_per_segment = rows_per_segment or DEFAULT_ROWS_PER_SEGMENT
-    memo_key = (id(df.sparkSession), df.semanticHash(), (), order_col, rows_per_segment, 0)
-    if memo_key not in _PLANNED:
-        _PLANNED[memo_key] = _plan(df, [], order_col, rows_per_segment, 0)
-    kind, width, _ = _PLANNED[memo_key]
-    return width if kind == "all" else 1 << 62
+# The segment of keys that stay whole.
+WHOLE = -(1 << 62)
+MAX_HOT_KEYS = 1000
+# Sampled rows per ``rows_per_segment`` rows.
+SAMPLED = 50
 
 
-MAX_HOT_KEYS = 1000
+def plan_width(df: DataFrame, order_col: str, rows_per_segment: int | None = None) -> int:
+    """Width of order-column ranges that hold about ``rows_per_segment`` rows on average
+    (default :data:`DEFAULT_ROWS_PER_SEGMENT`); one range covers a small input."""
+    rows_per_segment = rows_per_segment or DEFAULT_ROWS_PER_SEGMENT
+    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if row["lo"] is None or row["n"] <= rows_per_segment:
+        return 1 << 62
+    return max(1, math.ceil((row["hi"] - row["lo"] + 1) / math.ceil(row["n"] / rows_per_segment)))
 
 
-def plan_segments(df: DataFrame, keys: Sequence[str], order_col: str,
+def plan_segments(df: DataFrame, keys: Sequence[str], order_col: str | Column,
                   rows_per_segment: int | None = None, max_hot: int = MAX_HOT_KEYS) -> Column:
     """A segment column that splits only keys too big for one task.
 
-    Small inputs get a single segment (``rows_per_segment`` defaults to
-    :data:`DEFAULT_ROWS_PER_SEGMENT`).  Otherwise a Bernoulli sample of the
-    key columns (about 50 rows per ``rows_per_segment`` rows) finds the keys
-    holding at least about ``rows_per_segment`` rows; only those are cut into
-    order ranges, sized for the hottest key, and every other key stays whole,
-    so the per-segment summary stays small.  With more than ``max_hot`` such
-    keys every key is big, and all are cut on one global grid.  The choice only
-    affects cost: results are the same for any segmentation.  Plans are
-    remembered per query plan within the session, so repeated use of the same
-    input sizes it once.
+    Inputs up to ``rows_per_segment`` rows (default :data:`DEFAULT_ROWS_PER_SEGMENT`) get
+    a single segment.  Otherwise a Bernoulli sample finds the keys that hold at least
+    about that many rows.  Only those are cut, at quantiles of their own order values, so
+    stray values do not stretch the segments; every other key stays whole.  With more than
+    ``max_hot`` such keys all are cut, at quantiles of the whole input.  The choice only
+    affects cost: results are the same for any segmentation.
     """
     keys = list(keys)
     rows_per_segment = rows_per_segment or DEFAULT_ROWS_PER_SEGMENT
-    memo_key = (id(df.sparkSession), df.semanticHash(), tuple(keys), order_col, rows_per_segment, max_hot)
-    if memo_key not in _PLANNED:
-        if len(_PLANNED) > 256:
-            _PLANNED.clear()
-        _PLANNED[memo_key] = _plan(df, keys, order_col, rows_per_segment, max_hot)
-    kind, width, hot = _PLANNED[memo_key]
-    if kind == "whole":
-        return F.lit(0).cast("long")
-    if kind == "all":
-        return segment_of(order_col, width)
+    order = F.col(order_col) if isinstance(order_col, str) else order_col
+    total = df.count()
+    if total <= rows_per_segment:
+        return whole_segment()
+    fraction = min(1.0, SAMPLED / rows_per_segment)
+    sample = df.select(*keys, order.alias("_order")).where("_order is not null").sample(fraction=fraction, seed=17)
+    cut_all = not keys
+    if keys:
+        hot = (sample.groupBy(*keys).count().where(F.col("count") >= SAMPLED // 2)
+               .orderBy(F.col("count").desc()).limit(max_hot + 1).collect())
+        if not hot:
+            return whole_segment()
+        cut_all = len(hot) > max_hot
+    if cut_all:
+        return F.coalesce(_segment_by(order, _quantiles(sample, [], total / rows_per_segment)), F.lit(0)).cast("long")
+    is_hot = F.lit(False)
     if len(keys) == 1:
-        is_hot = F.coalesce(F.col(keys[0]).isin([v[0] for v in hot]), F.lit(False))
+        is_hot = F.coalesce(F.col(keys[0]).isin([r[0] for r in hot]), F.lit(False))
     else:
-        is_hot = F.lit(False)
-        for values in hot:
+        for row in hot:
             match = F.lit(True)
-            for k, v in zip(keys, values):
-                match = match & F.col(k).eqNullSafe(F.lit(v))
+            for k in keys:
+                match = match & F.col(k).eqNullSafe(F.lit(row[k]))
             is_hot = is_hot | match
-    return F.when(is_hot, segment_of(order_col, width)).otherwise(F.lit(-1)).cast("long")
+    cuts = _quantiles(sample.where(is_hot), keys, hot[0]["count"] / fraction / rows_per_segment)
+    return F.when(is_hot, F.coalesce(_segment_by(order, cuts), F.lit(0))).otherwise(F.lit(WHOLE)).cast("long")
 
 
-# Segmentation decisions as plain values: (kind, width, hot key tuples).
-_PLANNED: dict = {}
+def whole_segment() -> Column:
+    """The segment of an input that needs no cutting at all."""
+    return F.lit(WHOLE).cast("long")
 
 
-def _plan(df: DataFrame, keys: list[str], order_col: str, rows_per_segment: int,
-          max_hot: int) -> tuple[str, int, list[tuple]]:
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                 F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["lo"] is None or row["n"] <= rows_per_segment:
-        return "whole", 0, []
-    span = row["hi"] - row["lo"] + 1
-    global_width = max(1, math.ceil(span / math.ceil(row["n"] / rows_per_segment)))
-    if not keys:
-        return "all", global_width, []
-    fraction = min(1.0, 50.0 / rows_per_segment)
-    hot = (df.select(*keys).sample(fraction=fraction, seed=17).groupBy(*keys).count()
-           .where(F.col("count") >= 25).orderBy(F.col("count").desc()).limit(max_hot + 1).collect())
-    if not hot:
-        return "whole", 0, []
-    if len(hot) > max_hot:
-        return "all", global_width, []
-    pieces = max(1, math.ceil(hot[0]["count"] / fraction / rows_per_segment))
-    return "hot", max(1, math.ceil(span / pieces)), [tuple(r[k] for k in keys) for r in hot]
+def _quantiles(sample: DataFrame, keys: list[str], pieces: float) -> list[int]:
+    """Order values that cut each key's rows into about ``pieces`` equal parts."""
+    shares = [i / math.ceil(pieces) for i in range(1, math.ceil(pieces))]
+    if not shares:
+        return []
+    rows = sample.groupBy(*keys).agg(F.percentile_approx("_order", shares, 10_000).alias("cuts")).collect()
+    return sorted({cut for row in rows for cut in row["cuts"] or []})
+
+
+def _segment_by(order: Column, cuts: list[int]) -> Column:
+    """How many of ``cuts`` are at most ``order``, by binary search."""
+    if not cuts:
+        return F.lit(0)
+    bounds = F.array(*map(F.lit, cuts))
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(cuts).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda found, step: F.when(
+        F.get(bounds, found + step - 1) <= order, found + step).otherwise(found))
 
 
 def segment_of(order_col: str | Column, width: int) -> Column:
@@ -170,9 +171,14 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     for name, (kind, _) in aggs.items():
         local = local.withColumn(f"_loc_{name}", _SUMMARY[kind](f"_in_{name}").over(w))
 
-    # The summary re-reads only the columns it needs and combines map-side, so
-    # its shuffle carries one partial row per task and segment.
-    summary = base.groupBy(*part).agg(
+    if str(segment) == str(whole_segment()):
+        # Nothing is split: the window alone is the answer.
+        out = local.withColumns({name: F.col(f"_loc_{name}") for name in aggs})
+        return out.drop(*[c for c in out.columns if c.startswith(("_in_", "_loc_"))], *keys)
+
+    # The summary covers split keys only, re-reads the columns it needs and combines
+    # map-side, so its shuffle carries one partial row per task and segment.
+    summary = base.where(F.col(SEG) != WHOLE).groupBy(*part).agg(
         *[_SUMMARY[kind](f"_in_{name}").alias(f"_tot_{name}") for name, (kind, _) in aggs.items()])
     seg_order = F.col(SEG).desc() if reverse else F.col(SEG)
     before = Window.partitionBy(*keys).orderBy(seg_order).rowsBetween(Window.unboundedPreceding, -1)

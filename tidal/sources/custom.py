@@ -1,9 +1,8 @@
 """A user-defined parallel source: a Parquet table read in row-group slices.
 
-Each slice (a row range of a row group) is one partition, read on an executor
-with pyarrow; as a stream, the offset is the number of slices already handed
-out, so a restarted query resumes from the offset stored in its checkpoint and
-replays nothing twice.
+Each slice (a row group) is one partition, read on an executor with pyarrow.  As a
+stream, the offset lists the files already handed out, so a restarted query reads
+exactly the files that came since, whatever their names.
 The slice list is taken from file metadata only (no rows pass the driver).
 """
 
@@ -14,13 +13,10 @@ from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStre
                                     InputPartition)
 
 
-ROWS_PER_SLICE = 131_072
-
-
 class Slice(InputPartition):
-    def __init__(self, path: str, row_group: int, start: int, length: int):
-        super().__init__((path, row_group, start, length))
-        self.path, self.row_group, self.start, self.length = path, row_group, start, length
+    def __init__(self, path: str, row_group: int):
+        super().__init__((path, row_group))
+        self.path, self.row_group = path, row_group
 
 
 def _files(path: str) -> list[str]:
@@ -45,21 +41,13 @@ def _open(path: str):
     return pq.ParquetFile(filesystem.open_input_file(name))
 
 
-def _slices(path: str, rows_per_slice: int = ROWS_PER_SLICE) -> list[Slice]:
-    """Row ranges of every row group, at most ``rows_per_slice`` rows each."""
-    out = []
-    for f in _files(path):
-        meta = _open(f).metadata
-        for rg in range(meta.num_row_groups):
-            rows = meta.row_group(rg).num_rows
-            for start in range(0, rows, rows_per_slice):
-                out.append(Slice(f, rg, start, min(rows_per_slice, rows - start)))
-    return out
+def _slices(files: list[str]) -> list[Slice]:
+    """The row groups of ``files``."""
+    return [Slice(f, group) for f in files for group in range(_open(f).metadata.num_row_groups)]
 
 
 def _read_slice(part: Slice, columns: list[str]):
-    table = _open(part.path).read_row_group(part.row_group, columns=columns)
-    yield from table.slice(part.start, part.length).to_batches()
+    yield from _open(part.path).iter_batches(row_groups=[part.row_group], columns=columns)
 
 
 class SlicesReader(DataSourceReader):
@@ -68,7 +56,7 @@ class SlicesReader(DataSourceReader):
         self.columns = [f.name for f in schema.fields]
 
     def partitions(self):
-        return _slices(self.path)
+        return _slices(_files(self.path))
 
     def read(self, partition):
         yield from _read_slice(partition, self.columns)
@@ -80,13 +68,13 @@ class SlicesStreamReader(DataSourceStreamReader):
         self.columns = [f.name for f in schema.fields]
 
     def initialOffset(self):
-        return {"slice": 0}
+        return {"files": []}
 
     def latestOffset(self):
-        return {"slice": len(_slices(self.path))}
+        return {"files": _files(self.path)}
 
     def partitions(self, start, end):
-        return _slices(self.path)[start["slice"]:end["slice"]]
+        return _slices(sorted(set(end["files"]) - set(start["files"])))
 
     def read(self, partition):
         yield from _read_slice(partition, self.columns)

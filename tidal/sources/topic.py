@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 
 def kafka_frames(spark: SparkSession, bootstrap_servers: str, topic: str,
-                 starting_offsets: str = "latest", group_id: str | None = None,
+                 starting_offsets: str | None = None, group_id: str | None = None,
                  streaming: bool = True, options: dict | None = None) -> DataFrame:
-    """Frames of ``topic`` with partition and offset kept for ordering and replay."""
+    """Frames of ``topic`` with partition and offset kept for ordering and replay.
+
+    By default a stream starts at the latest offsets and a batch reads from the earliest.
+    """
+    starting_offsets = starting_offsets or ("latest" if streaming else "earliest")
     reader = (spark.readStream if streaming else spark.read).format("kafka") \
         .option("kafka.bootstrap.servers", bootstrap_servers).option("subscribe", topic) \
         .option("startingOffsets", starting_offsets)
