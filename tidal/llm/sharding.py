@@ -36,8 +36,8 @@ def record_bytes(df: DataFrame) -> Column:
 
 
 def write_shards(df: DataFrame, path: str, key: str, shards: int, seed: int = 0,
-                 bucket_bytes: int = BUCKET_BYTES) -> None:
-    """Write ``df`` to ``path`` as ``shards`` folders of shuffled records.
+                 bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """Write ``df`` to ``path`` as ``shards`` folders of shuffled records; the written table.
 
     Each file holds ``record`` (the whole input row, so its column names clash with
     nothing), ``bucket`` and ``position`` inside the bucket.  Buckets are dealt by record
@@ -61,19 +61,20 @@ def write_shards(df: DataFrame, path: str, key: str, shards: int, seed: int = 0,
     shuffled = (
         scattered.groupBy("bucket").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
         .select("bucket", F.posexplode(F.shuffle("entries", seed)).alias("position", "entry")))
-    (shuffled.select((F.col("bucket") / per_shard).cast("int").alias("shard"), "bucket", "position",
-                     "entry.record")
-     .write.partitionBy("shard").option("compression", "zstd").parquet(path))
+    placed = shuffled.select((F.col("bucket") / per_shard).cast("int").alias("shard"), "bucket", "position",
+                             "entry.record")
+    placed.write.partitionBy("shard").option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(placed.schema).parquet(path)
 
 
-def with_slots(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
-    """Replace ``bucket`` and ``position`` of rows read from ``path`` by ``slot``.
+def with_slots(written: DataFrame, rows: DataFrame) -> DataFrame:
+    """Replace ``bucket`` and ``position`` of ``rows``, a projection of ``written``, by ``slot``.
 
     Slots count a shard's records from 0 without gaps.  Project the rows to what is
     needed first: they may be shuffled to meet the buckets' starts.
     """
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (spark.read.parquet(path).groupBy("shard", "bucket").count()
+    starts = (written.groupBy("shard", "bucket").count()
               .select("shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")))
     return (rows.join(starts, ["shard", "bucket"])
             .withColumn("slot", F.col("_start") + F.col("position"))
@@ -86,13 +87,13 @@ def document_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> D
     ``size`` counts the text's UTF-8 bytes and eight more, ``text_crc32`` lets a reader
     verify the copy, and ``grown_shard`` is the shard if there were one more.
     """
-    path = run_dir(spark, "shards")
-    write_shards(spark.read.parquet(f"{tables_dir}/documents.parquet"), path, "doc_id", shards)
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    written = write_shards(documents, run_dir(spark, "shards"), "doc_id", shards)
     text = F.coalesce(F.col("record.text"), F.lit(""))
-    rows = spark.read.parquet(path).select(
+    rows = written.select(
         F.col("record.doc_id").alias("doc_id"),
         (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), "shard", "bucket", "position")
-    return with_slots(spark, path, rows).select(
+    return with_slots(written, rows).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), F.col("shard").cast("int").alias("shard"),
         F.col("slot").cast("long").alias("slot"), shard_of(F.col("doc_id"), shards + 1).alias("grown_shard"))
