@@ -12,13 +12,12 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from bisect import insort
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from heapq import heappop, heappush, nsmallest
-from itertools import product
+from heapq import nsmallest
+from itertools import count, product
 from math import inf
-from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -35,28 +34,21 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 # Scores this low mark pieces not to use, except single letters that have no other.
 AVOIDED = -1e8
-NOTHING = (0.0, ())
+# Follows a unit's last letter; no piece holds it.
+END = "\0"
 REMEMBERED = 800_000
-STEM = 6
-STEMS = 50_000
 SLICE = 256
 BEST = 2
 SEGMENTED = T.StructType([T.StructField("pieces", T.ArrayType(T.IntegerType())),
                           T.StructField("scores", T.ArrayType(T.DoubleType())),
                           T.StructField("restored", T.BooleanType())])
 Path = tuple[float, tuple[int, ...]]
+# Score and ids of the piece that ends here, if any, and the nodes of further letters.
+Node = list
 
 
-class Unit(NamedTuple):
-    """A unit's best score and ids (packed), and each further choice as its loss and ids."""
-
-    score: float
-    ids: bytes
-    loss: float
-    others: tuple[tuple[float, bytes], ...]
-
-
-SCORE, IDS, LOSS = map(itemgetter, range(3))
+# A unit's best score, its ids (packed), the loss of the next best, and each further choice's loss and ids.
+Unit = tuple[float, bytes, float, tuple[tuple[float, bytes], ...]]
 
 
 class Units(dict):
@@ -69,7 +61,7 @@ class Units(dict):
     def __missing__(self, text: str) -> Unit:
         (score, ids), *rest = [(score, array("i", ids).tobytes()) for score, ids in self.search(text)]
         others = tuple((score - other, tail) for other, tail in rest)
-        unit = Unit(score, ids, others[0][0] if others else inf, others)
+        unit = score, ids, others[0][0] if others else inf, others
         if len(self) < REMEMBERED and len(text) <= 64:
             self[text] = unit
         return unit
@@ -88,16 +80,20 @@ class PieceLattice:
             vocabulary.is_byte(i) or vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_unused(i))}
         self.longest = max(map(len, scored))
         self.worst = min(score for score, _ in scored.values() if score > AVOIDED) - UNKNOWN_PENALTY
-        # Score and ids of each usable piece; None for text that only begins one.
-        self.pieces: dict[str, tuple[float, tuple[int, ...]] | None] = dict.fromkeys(
-            piece[:end] for piece in scored for end in range(2, len(piece)))
-        self.pieces |= {piece: (max(score, self.worst), (i,)) for piece, (score, i) in scored.items()
-                        if score > AVOIDED or len(piece) == 1}
+        self.trie: dict[str, Node] = {}
+        for piece, (score, i) in scored.items():
+            if score > AVOIDED or len(piece) == 1:
+                following = self.trie
+                for letter in piece:
+                    node = following.setdefault(letter, [None, {}])
+                    following = node[1]
+                node[0] = max(score, self.worst), (i,)
         single = {i: bytes([byte]) for byte, i in self.bytes.items()}
         self.data = [single.get(i, self.texts[i].replace(SPACE, " ").encode()) for i in ids]
+        for letter in list(self.trie):
+            self.letter(letter)
         self.best = best
         self.units = Units(self.search)
-        self.stems: dict[str, tuple[list[list], list[float], list[int]]] = {}
         # No piece has a space after another letter; few letters precede punctuation in one.
         inner = any(SPACE in piece.lstrip(SPACE) for piece in scored)
         before = {match[1] for piece in scored for match in re.finditer(rf"(?=(\w)[^\w{SPACE}])", piece)}
@@ -113,61 +109,62 @@ class PieceLattice:
         data = letter.encode("utf-8", "replace")
         return tuple(self.bytes[b] for b in data) if self.bytes else (self.unknown,)
 
-    def forward(self, unit: str) -> tuple[list[list], list[float], list[int]]:
-        """Pieces that end at each place (start, score and ids), best scores up to each place,
-        and starts from which a piece may reach further.
-
-        Longer units continue from their first letters, which many share.
-        """
-        known = self.pieces.get
-        if len(unit) > STEM:
-            stem = unit[:STEM]
-            if (begun := self.stems.get(stem)) is None:
-                if len(self.stems) >= STEMS:
-                    self.stems.clear()
-                begun = self.stems[stem] = self.forward(stem)
-            lattice, prefix, alive = begun[0].copy(), begun[1].copy(), begun[2]
-        else:
-            lattice, prefix, alive = [[]], [0.0], []
-        for end in range(len(prefix), len(unit) + 1):
-            last = end - 1
-            arcs, best, going = [], -inf, []
-            for start in (*alive, last):
-                piece = known(unit[start:end], NOTHING)
-                if piece is NOTHING:
-                    if start != last:
-                        continue
-                    piece = self.worst, self.fallback(unit[last])
-                going.append(start)
+    def letter(self, letter: str) -> Node:
+        """The node of a first letter, which gets a piece if the vocabulary has none for it."""
+        node = self.trie.setdefault(letter, [None, {}])
+        node[0] = node[0] or (self.worst, self.fallback(letter))
+        return node
+
+    def forward(self, unit: str) -> tuple[list[list], list[float]]:
+        """Pieces that end at each place (start, score and ids; the best first), and the best
+        scores up to each place."""
+        lattice: list[list] = [[] for _ in range(len(unit) + 1)]
+        prefix = [0.0] + [-inf] * len(unit)
+        for start, first in enumerate(unit):
+            reached, end = prefix[start], start
+            piece, following = self.trie.get(first) or self.letter(first)
+            for letter in unit[start + 1:start + self.longest + 1] + END:
+                end += 1
                 if piece:
                     score, ids = piece
-                    arcs.append((start, score, ids))
-                    if (total := prefix[start] + score) > best:
-                        best = total
-            lattice.append(arcs)
-            prefix.append(best)
-            alive = going
-        return lattice, prefix, alive
+                    if reached + score > prefix[end]:
+                        prefix[end] = reached + score
+                        lattice[end].insert(0, (start, score, ids))
+                    else:
+                        lattice[end].append((start, score, ids))
+                if letter not in following:
+                    break
+                piece, following = following[letter]
+        return lattice, prefix
 
     def search(self, unit: str) -> list[Path]:
         """The best segmentations of ``unit``, best first; ties go to the one found first."""
-        size = len(unit)
-        lattice, prefix, _ = self.forward(unit)
-        found = []
-        # Estimated total (negated), number of the path as tie break, position, tail's score and pieces.
-        open_paths, number = [(-prefix[size], 0, size, 0.0, None)], 0
-        while open_paths and len(found) < self.best:
-            _, _, at, tail, rest = heappop(open_paths)
-            if at == 0:
-                ids = []
-                while rest:
-                    ids.extend(rest[0])
-                    rest = rest[1]
-                found.append((tail, tuple(ids)))
-                continue
-            for start, score, ids in lattice[at]:
-                number += 1
-                heappush(open_paths, (-(prefix[start] + tail + score), number, start, tail + score, (ids, rest)))
+        lattice, prefix = self.forward(unit)
+        found, number, missing = [], 0, self.best
+        # Estimated loss, number of the path as tie break, position, tail's score and pieces.
+        # Estimates are exact, so each open path stands for one whole segmentation of that
+        # loss, and only as many as are still missing need to stay open.
+        open_paths = [(0.0, 0, len(unit), 0.0, None)]
+        while open_paths and missing:
+            loss, _, at, tail, rest = open_paths.pop(0)
+            missing -= 1
+            while at:
+                # Go on with the best piece; the others open paths of their own.
+                best, *others = lattice[at]
+                for start, score, ids in others if missing else ():
+                    lost = loss + prefix[at] - prefix[start] - score
+                    if len(open_paths) < missing or lost < open_paths[-1][0]:
+                        number += 1
+                        insort(open_paths, (lost, number, start, tail + score, (ids, rest)))
+                        del open_paths[missing:]
+                at, score, ids = best
+                tail += score
+                rest = ids, rest
+            ids = []
+            while rest:
+                ids.extend(rest[0])
+                rest = rest[1]
+            found.append((tail, tuple(ids)))
         return found
 
     def encode(self, text: str, listed: int | None = None) -> tuple[list[float], list[np.ndarray]]:
@@ -181,14 +178,14 @@ class PieceLattice:
             return [0.0], [np.zeros(0, np.int32)]
         marked = SPACE + text.replace(" ", SPACE)
         cut = self.words if self.joining.search(text) else self.parts
-        units = list(map(self.units.__getitem__, cut.findall(marked)))
-        total, losses = sum(map(SCORE, units)), list(map(LOSS, units))
-        changing = [i for i in nsmallest(self.best - 1, range(len(units)), key=losses.__getitem__) if losses[i] < inf]
-        options = [((0.0, units[i].ids), *units[i].others) for i in changing]
+        scores, packed, losses, others = zip(*map(self.units.__getitem__, cut.findall(marked)))
+        total = sum(scores)
+        changing = [i for loss, i in nsmallest(self.best - 1, zip(losses, count())) if loss < inf]
+        options = [((0.0, packed[i]), *others[i]) for i in changing]
         ranked = nsmallest(self.best, ((sum(loss for loss, _ in choice), choice) for choice in product(*options)))
         found = []
         for _, choice in ranked[:listed]:
-            ids = list(map(IDS, units))
+            ids = list(packed)
             for i, (_, other) in zip(changing, choice):
                 ids[i] = other
             found.append(np.frombuffer(b"".join(ids), np.int32))
