@@ -14,6 +14,7 @@ CASES = [
     (sensors.running_max_by, sensors.RUNNING_MAX_BY_SQL),
     (sensors.running_reduce, sensors.RUNNING_REDUCE_SQL),
     (sensors.running_top3, sensors.RUNNING_TOP3_SQL),
+    (sensors.running_min, sensors.RUNNING_MIN_SQL),
     (sensors.sensor_totals, sensors.SENSOR_TOTALS_SQL),
     (sensors.total_changelog, sensors.TOTAL_CHANGELOG_SQL),
     (sensors.cumulative_sum_by_time, sensors.CUMULATIVE_SUM_BY_TIME_SQL),
@@ -69,6 +70,10 @@ CASES = [
     (shop.clicks_by_province, shop.CLICKS_BY_PROVINCE_SQL),
     (shop.hourly_clicks, shop.HOURLY_CLICKS_SQL),
     (shop.user_activity, shop.USER_ACTIVITY_SQL),
+    (shop.hot_items, shop.HOT_ITEMS_SQL),
+    (shop.blocked_clickers, shop.BLOCKED_CLICKERS_SQL),
+    (shop.valid_clicks, shop.VALID_CLICKS_SQL),
+    (shop.abandoned_carts, shop.ABANDONED_CARTS_SQL),
     (logins.failed_logins, logins.FAILED_LOGINS_SQL),
     (logins.condition_matches, logins.CONDITION_MATCHES_SQL),
     (logins.fail_runs_2_to_4, logins.RUNS_2_TO_4_SQL),
@@ -139,7 +144,7 @@ def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd).toPandas(), duck(odd).execute(sql).df())
 
 
-SEGMENTED = [c for c in CASES if c[0].__module__.endswith(("sensors", "logins", "orders"))
+SEGMENTED = [c for c in CASES if (c[0].__module__.endswith(("sensors", "logins", "orders")) or c[0] is shop.abandoned_carts)
              and c[0].__name__ not in {"tumbling_sum", "tumbling_offset_count", "sliding_sum",
                                        "arrival_window_sum", "arrival_window_mean", "sensor_totals"}]
 
@@ -149,5 +154,4 @@ def test_job_matches_sql_with_hot_keys_split(spark, small, monkeypatch, job, sql
     """With a tiny segment size every busy key is cut into many segments."""
     from tidal.operators import segments
     monkeypatch.setattr(segments, "DEFAULT_ROWS_PER_SEGMENT", 150)
-    monkeypatch.setattr(segments, "_PLANNED", {})
     assert_same(job(spark, small).toPandas(), duck(small).execute(sql).df())

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidal.operators.lateness import drop_late_events
-from tidal.plans import text
+from tidal.plans import streams, text
 from tidal.schemas import LOGIN_LOG, TEXT_LINES
 from tidal.sinks import stores
 from tidal.streaming import jobs
@@ -227,3 +228,13 @@ def test_stream_join_reconciles_unique_transactions(spark, bound):
     want = sorted((x.pay_seq, x.receipt_seq) for x in reconcile_payments(
         spark.createDataFrame(orders, ORDER_LOG), spark.createDataFrame(receipts, RECEIPT_LOG)).collect())
     assert got == want and len(got) > 50
+
+
+def test_topic_jobs_without_a_valid_frame(spark, tmp_path):
+    """Frames made up for the test: none holds a reading."""
+    frames = spark.createDataFrame(
+        [("sensor_raw", 0, i, datetime(2026, 3, 2), None, text) for i, text in enumerate(["", "id,ts,vc", None])],
+        "topic string, partition int, offset long, broker_ts timestamp, key string, value string")
+    frames.write.parquet(f"{tmp_path}/sensor_topic.parquet")
+    for job in (streams.sensor_topic_ingest, streams.topic_minute_counts, streams.topic_filter_copy):
+        assert job(spark, str(tmp_path)).count() == 0

@@ -10,13 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from tidal.operators.segments import SEG, join_on, null_safe_keys, plan_segments, running, segment_of
+from tidal.operators.segments import SEG, null_safe_keys, plan_segments, running, scan, segment_of, whole_segment
 
 
 def _segment(df: DataFrame, order_col: str, width: int | None, key: str = "id"):
@@ -115,62 +112,37 @@ def running_top_n(df: DataFrame, n: int = 3, key: str = "id", order: str = "seq"
                   value: str = "vc", out: str = "top3", width: int | None = None) -> DataFrame:
     """For every record, the key's ``n`` largest values so far, descending, duplicates kept.
 
-    Each ``(key, segment)`` group starts from the top ``n`` of all earlier
-    segments (a small carry table) and folds its own records in order, keeping
-    ``n`` scalars; the ``n`` running values come back as numeric columns and
-    are assembled into the array in the JVM.  No task holds more than one
-    segment of one key.
+    The largest is a running maximum.  What it displaces or holds back, the smaller of each
+    value and the maximum before it, has the second largest as its running maximum, and so on.
     """
-    seg = _segment(df, order, width, key)
-    base, keys = null_safe_keys(df.select(key, order, value).withColumn(SEG, seg), [key])
-    seg_top = base.groupBy(*keys, SEG).agg(
-        F.slice(F.sort_array(F.collect_list(value), asc=False), 1, n).alias("_top"))
-
-    def carry_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        # one key's segments in order: each gets the top n of all earlier segments
-        pdf = pdf.sort_values(SEG)
-        best, carried = [], []
-        for top in pdf["_top"]:
-            carried.append(list(best))
-            best = sorted(best + [int(v) for v in top], reverse=True)[:n]
-        return pdf[keys + [SEG]].assign(_carry=carried)
-
-    carry_schema = StructType([*[base.schema[k] for k in keys], base.schema[SEG],
-                               StructField("_carry", ArrayType(LongType()))])
-    carry = seg_top.groupBy(*keys).applyInPandas(carry_fold, carry_schema)
-    joined = join_on(base, carry, keys + [SEG])
-    slots = [f"_t{i}" for i in range(n)]
-    schema = StructType([StructField(order, LongType()), StructField(key, df.schema[key].dataType),
-                         *[StructField(c, LongType()) for c in slots]])
-    low = np.iinfo(np.int64).min
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        carried = pdf["_carry"].iat[0]
-        top = sorted((int(v) for v in carried), reverse=True) if carried is not None else []
-        top = (top + [low] * n)[:n]
-        present = pdf[value].notna().to_numpy()
-        values = pdf[value].fillna(0).to_numpy(dtype=np.int64)
-        result = np.empty((len(pdf), n), dtype=np.int64)
-        for i in range(len(values)):
-            if present[i]:
-                v = values[i]
-                for j in range(n):
-                    if v > top[j]:
-                        top.insert(j, v)
-                        top.pop()
-                        break
-            result[i] = top
-        cols = {order: pdf[order].to_numpy(), key: pdf[key].to_numpy()}
-        for j, c in enumerate(slots):
-            cols[c] = pd.array(np.where(result[:, j] == low, 0, result[:, j]), dtype="Int64")
-            cols[c][result[:, j] == low] = pd.NA
-        return pd.DataFrame(cols)
-
-    folded = joined.groupBy(*keys, SEG).applyInPandas(fold, schema)
-    top_array = F.filter(F.array(*[F.col(c).cast(df.schema[value].dataType) for c in slots]),
-                         lambda x: x.isNotNull())
-    return folded.select(order, key, top_array.alias(out))
+    segment = _segment(df, order, width, key)
+    split = str(segment) != str(whole_segment())
+    rows, keys = null_safe_keys(df.select(key, order, F.col(value).alias("_v0")).withColumn(SEG, segment), [key])
+    for i in range(n):
+        rows = scan(rows, keys, [order], {f"_before{i}": ("max", F.col(f"_v{i}"))}, split, inclusive=False)
+        given, before = F.col(f"_v{i}"), F.col(f"_before{i}")
+        rows = rows.withColumns({f"_top{i}": F.greatest(given, before),
+                                 f"_v{i + 1}": F.when(given.isNotNull() & before.isNotNull(), F.least(given, before))})
+    return rows.select(order, key, F.array_compact(F.array(*[f"_top{i}" for i in range(n)])).alias(out))
+
+
+def rolling_min(df: DataFrame, key: str = "id", order: str = "seq", time: str = "ts", value: str = "vc",
+                width: int | None = None) -> DataFrame:
+    """Running minimum per key, with the key's first time and the records that hold the minimum.
+
+    ``early_*`` is the first record with the minimum so far, ``late_*`` the latest one.  All
+    but ``first_*`` are null until the key has a value.
+    """
+    present = F.col(value).isNotNull()
+    res = running(df, [key], [order], _segment(df, order, width, key), {
+        "_first": ("min", F.struct(order, time)),
+        "_early": ("min", F.when(present, F.struct(value, order, time))),
+        "_late": ("min", F.when(present, F.struct(value, (-F.col(order)).alias("back"), time))),
+    })
+    return res.select(
+        order, key, F.col(f"_early.{value}").alias(f"min_{value}"), F.col(f"_first.{time}").alias(f"first_{time}"),
+        F.col(f"_early.{order}").alias(f"early_{order}"), F.col(f"_early.{time}").alias(f"early_{time}"),
+        (-F.col("_late.back")).alias(f"late_{order}"), F.col(f"_late.{time}").alias(f"late_{time}"))
 
 
 def group_totals(df: DataFrame, key: str = "id", value: str = "vc") -> DataFrame:

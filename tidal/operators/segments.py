@@ -155,7 +155,18 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     ``reverse`` scans from the last row backwards (aggregates over later rows).
     """
     base, keys = null_safe_keys(df.withColumn(SEG, segment), keys)
-    part = keys + [SEG]
+    split = str(segment) != str(whole_segment())
+    return scan(base, keys, order, aggs, split, inclusive, peers, reverse).drop(*keys)
+
+
+def scan(base: DataFrame, keys: Sequence[str], order: Sequence[str | Column], aggs: dict[str, tuple[str, Column]],
+         split: bool, inclusive: bool = True, peers: bool = False, reverse: bool = False) -> DataFrame:
+    """:func:`running` over rows that already have stand-in ``keys`` and a segment column.
+
+    Several scans in a row share one shuffle, as the rows stay where they are.  ``split``
+    says whether any key has more than one segment.
+    """
+    part = [*keys, SEG]
     for name, (_, expr) in aggs.items():
         base = base.withColumn(f"_in_{name}", expr)
 
@@ -171,10 +182,10 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     for name, (kind, _) in aggs.items():
         local = local.withColumn(f"_loc_{name}", _SUMMARY[kind](f"_in_{name}").over(w))
 
-    if str(segment) == str(whole_segment()):
+    if not split:
         # Nothing is split: the window alone is the answer.
         out = local.withColumns({name: F.col(f"_loc_{name}") for name in aggs})
-        return out.drop(*[c for c in out.columns if c.startswith(("_in_", "_loc_"))], *keys)
+        return out.drop(*[c for c in out.columns if c.startswith(("_in_", "_loc_"))])
 
     # The summary covers split keys only, re-reads the columns it needs and combines
     # map-side, so its shuffle carries one partial row per task and segment.
@@ -199,7 +210,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
             val = F.least(loc, car)
         out = out.withColumn(name, val)
     drop = [c for c in out.columns if c.startswith(("_in_", "_loc_", "_car_"))]
-    return out.drop(*drop, *keys)
+    return out.drop(*drop)
 
 
 def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],

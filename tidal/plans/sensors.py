@@ -60,6 +60,11 @@ def running_top3(spark: SparkSession, base: str) -> DataFrame:
     return rolling.running_top_n(readings(spark, base), 3)
 
 
+def running_min(spark: SparkSession, base: str) -> DataFrame:
+    """The sensor's lowest level so far, with its first reading and those that hold the minimum."""
+    return rolling.rolling_min(readings(spark, base))
+
+
 def sensor_totals(spark: SparkSession, base: str) -> DataFrame:
     """Total level and reading count per sensor."""
     return rolling.group_totals(readings(spark, base))
@@ -389,6 +394,14 @@ SELECT seq, id, coalesce(list_slice(list_sort(
          list(vc) FILTER (WHERE vc IS NOT NULL) OVER ({_RUN}), 'DESC'), 1, 3), []) AS top3
 FROM sensor_readings"""
 
+RUNNING_MIN_SQL = f"""
+SELECT seq, id, min(vc) OVER w AS min_vc, arg_min(ts, seq) OVER w AS first_ts,
+       (min(early) OVER w)[2] AS early_seq, (min(early) OVER w)[3] AS early_ts,
+       -((min(late) OVER w)[2]) AS late_seq, (min(late) OVER w)[3] AS late_ts
+FROM (SELECT *, CASE WHEN vc IS NOT NULL THEN [vc, seq, ts] END AS early,
+             CASE WHEN vc IS NOT NULL THEN [vc, -seq, ts] END AS late FROM sensor_readings)
+WINDOW w AS ({_RUN})"""
+
 SENSOR_TOTALS_SQL = """
 SELECT id, CAST(sum(vc) AS BIGINT) AS vc_sum, count(*) AS readings FROM sensor_readings GROUP BY id"""
 

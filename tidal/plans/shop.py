@@ -8,9 +8,10 @@ users over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidal.operators.segments import SEG, null_safe_keys, plan_segments, scan, whole_segment
 from tidal.operators.windows import floor_millis, floor_seconds
 from tidal.sources.tables import read_table
 
@@ -115,6 +116,81 @@ def user_activity(spark: SparkSession, base: str) -> DataFrame:
     return behavior.unionByName(mkt).unionByName(clicks)
 
 
+def hot_items(spark: SparkSession, base: str, top: int = 3, size_s: int = HOUR, slide_s: int = 300) -> DataFrame:
+    """The most viewed items of each hour, an hour starting every five minutes.
+
+    Views are counted per item and slide first, so only counts are copied into the windows.
+    Equal counts go by item id.
+    """
+    slide = F.col("timestamp") - F.pmod("timestamp", F.lit(slide_s))
+    counts = page_view_rows(spark, base).groupBy(slide.alias("slide"), "item_id").agg(F.count(F.lit(1)).alias("views"))
+    start = F.explode(F.sequence(F.col("slide") - (size_s - slide_s), F.col("slide"), F.lit(slide_s)))
+    windows = counts.select(start.alias("start"), "item_id", "views").groupBy("start", "item_id").agg(
+        F.sum("views").alias("views"))
+    place = F.row_number().over(Window.partitionBy("start").orderBy(F.col("views").desc(), "item_id"))
+    return windows.withColumn("place", place).where(F.col("place") <= top).select(
+        F.timestamp_seconds("start").alias("window_start"), F.timestamp_seconds(F.col("start") + size_s).alias("window_end"),
+        "place", "item_id", "views")
+
+
+def clicks_until_now(spark: SparkSession, base: str) -> DataFrame:
+    """Clicks per user, ad, province and second, with the user's clicks on the ad that day so far.
+
+    A user's day has at most 86,400 seconds, so no task holds more than that of one user and
+    ad, however often they click.
+    """
+    per_second = ad_clicks(spark, base).groupBy("user_id", "ad_id", "province", "timestamp").agg(
+        F.count(F.lit(1)).alias("clicks"))
+    day = F.floor(F.col("timestamp") / DAY)
+    so_far = Window.partitionBy("user_id", "ad_id", "day").orderBy("timestamp").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return per_second.withColumn("day", day).withColumn("so_far", F.sum("clicks").over(so_far))
+
+
+def blocked_clickers(spark: SparkSession, base: str, limit: int = 50) -> DataFrame:
+    """Users blocked for an ad for the rest of a day, from the click that exceeds ``limit`` on."""
+    return clicks_until_now(spark, base).where(F.col("so_far") > limit).groupBy("user_id", "ad_id", "day").agg(
+        F.timestamp_seconds(F.min("timestamp")).alias("blocked_from")).withColumn(
+        "day", F.timestamp_seconds(F.col("day") * DAY))
+
+
+def valid_clicks(spark: SparkSession, base: str, limit: int = 50) -> DataFrame:
+    """Clicks per province and ad, and those that remain when blocked users' clicks don't count."""
+    valid = F.when(F.col("so_far") <= limit, F.col("clicks")).otherwise(0)
+    per_user = clicks_until_now(spark, base).groupBy("province", "ad_id", "user_id").agg(
+        F.sum("clicks").alias("clicks"), F.sum(valid).alias("valid"))
+    return per_user.groupBy("province", "ad_id").agg(
+        F.sum("clicks").alias("clicks"), F.sum("valid").alias("valid_clicks"),
+        F.count_if(F.col("valid") > 0).alias("valid_users"))
+
+
+def abandoned_carts(spark: SparkSession, base: str, patience_s: int = 1800) -> DataFrame:
+    """Carts whose user bought nothing within half an hour of adding the last item.
+
+    Adding an item joins the open cart or opens one; any purchase closes it.  Within a
+    second, items are added before the purchase.
+    """
+    rows = read_table(spark, base, "behavior_log").where(F.col("behavior").isin("cart", "buy")).select(
+        "user_id", "item_id", "timestamp", (F.col("behavior") == "buy").alias("bought"))
+    segment = plan_segments(rows, ["user_id"], "timestamp")
+    split = str(segment) != str(whole_segment())
+    rows, user = null_safe_keys(rows.withColumn(SEG, segment), ["user_id"])
+    event = F.struct("timestamp", "bought")
+    rows = scan(rows, user, ["timestamp", "bought"], {"before": ("max", event)}, split, inclusive=False)
+    rows = scan(rows, user, [F.col("timestamp"), F.col("bought")], {"after": ("min", event)}, split,
+                inclusive=False, reverse=True)
+    now = F.col("timestamp")
+    opens = F.col("before").isNull() | F.col("before.bought") | (now - F.col("before.timestamp") >= patience_s)
+    closes = F.coalesce(F.col("after.bought") & (F.col("after.timestamp") - now < patience_s), F.lit(False))
+    added = scan(rows.where(~F.col("bought")), user, ["timestamp"], {"start": ("max", F.when(opens, now))}, split, peers=True)
+    items = added.groupBy("user_id", "start", "item_id").agg(F.max(now).alias("last"), F.max(closes).alias("closed"))
+    carts = items.groupBy("user_id", "start").agg(
+        F.max("last").alias("last"), F.max("closed").alias("closed"), F.count(F.lit(1)).alias("items"))
+    return carts.where(~F.col("closed")).select(
+        "user_id", F.timestamp_seconds("start").alias("start_time"), F.timestamp_seconds("last").alias("last_time"),
+        F.timestamp_seconds(F.col("last") + patience_s).alias("abandoned_time"), "items")
+
+
 # --- reference SQL (DuckDB dialect, tables as views under their names) -------------
 
 PAGE_VIEWS_SQL = "SELECT count(*) AS pv FROM behavior_log WHERE behavior = 'pv'"
@@ -156,3 +232,42 @@ UNION ALL
 SELECT user_id, make_timestamp("timestamp" * 1000), 'marketing', behavior FROM marketing_actions
 UNION ALL
 SELECT user_id, make_timestamp("timestamp" * 1000000), 'ad_click', 'click' FROM ad_click_log"""
+
+HOT_ITEMS_SQL = """
+SELECT make_timestamp(start * 1000000) AS window_start, make_timestamp((start + 3600) * 1000000) AS window_end,
+       CAST(place AS INTEGER) AS place, item_id, views
+FROM (SELECT start, item_id, count(*) AS views,
+             row_number() OVER (PARTITION BY start ORDER BY count(*) DESC, item_id) AS place
+      FROM (SELECT item_id, ("timestamp" // 300 - back) * 300 AS start
+            FROM behavior_log, range(12) AS r(back) WHERE behavior = 'pv')
+      GROUP BY start, item_id)
+WHERE place <= 3"""
+
+_NUMBERED_CLICKS = """
+WITH numbered AS (SELECT *, "timestamp" // 86400 AS day, row_number() OVER (
+                      PARTITION BY user_id, ad_id, "timestamp" // 86400 ORDER BY "timestamp") AS n FROM ad_click_log),
+     blocked AS (SELECT user_id, ad_id, day, "timestamp" AS since FROM numbered WHERE n = 51)"""
+
+BLOCKED_CLICKERS_SQL = _NUMBERED_CLICKS + """
+SELECT user_id, ad_id, make_timestamp(day * 86400000000) AS day, make_timestamp(since * 1000000) AS blocked_from
+FROM blocked"""
+
+VALID_CLICKS_SQL = _NUMBERED_CLICKS + """
+SELECT province, ad_id, count(*) AS clicks, count(*) FILTER (since IS NULL OR "timestamp" < since) AS valid_clicks,
+       count(DISTINCT user_id) FILTER (since IS NULL OR "timestamp" < since) AS valid_users
+FROM numbered LEFT JOIN blocked USING (user_id, ad_id, day) GROUP BY province, ad_id"""
+
+ABANDONED_CARTS_SQL = """
+WITH adds AS (SELECT DISTINCT user_id, "timestamp" AS t FROM behavior_log WHERE behavior = 'cart'),
+     next_buy AS (SELECT a.user_id, a.t, min(b."timestamp") AS buy FROM adds a LEFT JOIN behavior_log b
+                  ON b.user_id = a.user_id AND b.behavior = 'buy' AND b."timestamp" >= a.t GROUP BY 1, 2),
+     cut AS (SELECT *, lag(t) OVER w AS before, lag(buy) OVER w AS bought FROM next_buy
+             WINDOW w AS (PARTITION BY user_id ORDER BY t)),
+     numbered AS (SELECT *, count(*) FILTER (before IS NULL OR t - before >= 1800 OR bought < t)
+                      OVER (PARTITION BY user_id ORDER BY t) AS cart FROM cut),
+     carts AS (SELECT user_id, cart, min(t) AS first, max(t) AS last, arg_max(coalesce(buy, 9000000000000), t) AS buy
+               FROM numbered GROUP BY 1, 2)
+SELECT c.user_id, make_timestamp(first * 1000000) AS start_time, make_timestamp(last * 1000000) AS last_time,
+       make_timestamp((last + 1800) * 1000000) AS abandoned_time, count(DISTINCT item_id) AS items
+FROM carts c JOIN behavior_log b ON b.user_id = c.user_id AND b.behavior = 'cart' AND b."timestamp" BETWEEN first AND last
+WHERE buy >= last + 1800 GROUP BY c.user_id, first, last"""

@@ -118,12 +118,15 @@ def id_length(spark: SparkSession, base: str) -> DataFrame:
 
 
 def split_id(spark: SparkSession, base: str, outer: bool = True) -> DataFrame:
-    """Each reading with the pieces of its id, through the registered table function."""
+    """Each reading with the pieces of its id; with ``outer`` also readings whose id has none.
+
+    The inner form calls the registered table function.  For the outer one Spark would join
+    the readings to the distinct ids, so that form generates the pieces row by row.
+    """
+    if outer:
+        return readings(spark, base).select("seq", "id", F.posexplode_outer(udfs.split_pieces("id")).alias("pos", "piece"))
     name = udfs.register_split_pieces(spark)
     readings(spark, base).createOrReplaceTempView("readings_for_split")
-    if outer:
-        return spark.sql(f"SELECT r.seq, r.id, p.pos, p.piece FROM readings_for_split r "
-                         f"LEFT JOIN LATERAL {name}(r.id) p ON TRUE")
     return spark.sql(f"SELECT r.seq, r.id, p.pos, p.piece FROM readings_for_split r, "
                      f"LATERAL {name}(r.id) p")
 

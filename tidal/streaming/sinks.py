@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidal.sources.tables import is_dir
+
 BATCH = "_batch"
 
 
@@ -24,16 +26,21 @@ def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a folder written by :func:`write_batch` (with its batch id column)."""
+    """Read a folder written by :func:`write_batch` (with its batch id column).
+
+    With ``schema`` a folder without rows, or none at all, gives an empty table.
+    """
+    if schema and not is_dir(spark, path):
+        return spark.createDataFrame([], f"{schema}, {BATCH} long")
     reader = spark.read
     if schema:
         reader = reader.schema(f"{schema}, {BATCH} long")
     return reader.parquet(path)
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
     """The last emitted row per key of an update-mode changelog written by batches."""
-    df = read_batches(spark, path)
+    df = read_batches(spark, path, schema)
     cols = [c for c in df.columns if c != BATCH]
     last = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
     return df.withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1).select(*cols)
