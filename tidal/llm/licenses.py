@@ -1,56 +1,89 @@
-"""License statements in text, found by MinHash and confirmed word for word.
+"""Licenses that texts state, by the share of a known wording that they hold.
 
-Documents are read in windows of six words that overlap by four.  Each band keeps the
-smallest hash of a window's five-word shingles under its own hash function; a value that a
-shingle of a license template has too retrieves that template.  A template counts as
-present where the text around the window holds at least 80% of its shingles.
+Every run of five words (a shingle) of a document is looked up among those of the license
+templates: short statements, file headers and whole license texts.  A template counts as
+present where a stretch of its own length holds at least 80% of its shingles.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SHINGLE = 5
-# If only one of a window's two shingles is a template's, all eight bands miss it in one
-# case of 256; longer statements fill whole windows and are never missed.
-WINDOW_SHINGLES = 2
-BANDS = 8
 SIMILARITY = 0.8
-MAX_SHINGLES = 20_000
+# Up to so many template shingles are sent to every task; more are joined by shuffling.
+BROADCAST_SHINGLES = 2_000_000
 SPLIT = r"[^\p{L}\p{N}]+"
+# Whole license texts, one file per SPDX identifier.
+TEXTS = Path(__file__).parent / "license_texts"
+
+
+def gnu_names(kind: str, short: str, version: int) -> tuple[str, ...]:
+    """The ways to name one version of a GNU license."""
+    return (f"GNU {kind} License, version {version}", f"GNU {kind} License v{version}",
+            f"version {version} of the GNU {kind} License", f"GNU {short} version {version}", f"GNU {short} v{version}",
+            f"GNU {short}v{version}", f"{short} version {version}", f"{short} v{version}")
+
+
+def creative_commons_names(kind: str, short: str) -> tuple[str, ...]:
+    return (f"CC {short} 4.0", f"Creative Commons {kind} 4.0 International License", f"Creative Commons {kind} 4.0 License",
+            f"Creative Commons {kind} International License 4.0")
+
 
 # How licenses are named in statements, by SPDX identifier.
 NAMES = {
-    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
-    "BSD-2-Clause": ("the BSD 2-Clause License", "the Simplified BSD License"),
-    "BSD-3-Clause": ("the BSD 3-Clause License", "the New BSD License"),
-    "CC-BY-4.0": ("CC BY 4.0", "the Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "the Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "the Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "GPL-2.0": ("the GNU General Public License, version 2",),
-    "GPL-3.0": ("the GNU General Public License, version 3",),
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
-    "MIT": ("the MIT License",),
-    "MPL-2.0": ("the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"),
-    "ISC": ("the ISC License",),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0 License", "Apache License 2.0", "Apache Software License 2.0"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"),
+    "CC-BY-4.0": creative_commons_names("Attribution", "BY"),
+    "CC-BY-NC-4.0": creative_commons_names("Attribution-NonCommercial", "BY-NC"),
+    "CC-BY-SA-4.0": creative_commons_names("Attribution-ShareAlike", "BY-SA"),
+    "GPL-2.0": gnu_names("General Public", "GPL", 2),
+    "GPL-3.0": gnu_names("General Public", "GPL", 3),
+    "AGPL-3.0": gnu_names("Affero General Public", "AGPL", 3),
+    "LGPL-3.0": gnu_names("Lesser General Public", "LGPL", 3),
+    "MIT": ("MIT License",),
+    "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0"),
+    "ISC": ("ISC License",),
 }
-STATEMENTS = ("licensed under {}", "released under {}", "distributed under {}", "available under {}",
-              "published under {}")
-# Sentences that only one license's notice holds.
-NOTICES = {
-    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-           "associated documentation files, to deal in the Software without restriction",
-    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
-           "is hereby granted",
-    "Apache-2.0": "you may not use this file except in compliance with the License. You may obtain a copy of the "
-                  "License at http://www.apache.org/licenses/LICENSE-2.0",
-    "BSD-3-Clause": "Neither the name of the copyright holder nor the names of its contributors may be used to "
-                    "endorse or promote products derived from this software without specific prior written permission",
+STATEMENTS = [f"{verb} under {article}{{}}" for verb in ("licensed", "released", "distributed", "available", "published", "provided")
+              for article in ("the ", "a ", "an ", "")]
+STATEMENTS += ["under the terms of the {}", "under the terms of {}", "under the terms and conditions of the {}"]
+
+GNU_HEADERS = (
+    "you can redistribute it and/or modify it under the terms of the GNU {kind} License as published by the Free Software "
+    "Foundation, either version {version} of the License, or (at your option) any later version",
+    "under the terms of the GNU {kind} License as published by the Free Software Foundation, version {version}",
+    "under the terms of the GNU {kind} License version {version} as published by the Free Software Foundation",
+)
+CREATIVE_COMMONS_TERMS = (
+    "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this "
+    "Creative Commons {kind} 4.0 International Public License",
+)
+# Headers of files, and passages that only one license's text holds.
+HEADERS = {
+    "GPL-2.0": [form.format(kind="General Public", version=2) for form in GNU_HEADERS],
+    "GPL-3.0": [form.format(kind="General Public", version=3) for form in GNU_HEADERS],
+    "AGPL-3.0": [form.format(kind="Affero General Public", version=3) for form in GNU_HEADERS],
+    "LGPL-3.0": [form.format(kind="Lesser General Public", version=3) for form in GNU_HEADERS],
+    "CC-BY-4.0": [form.format(kind="Attribution") for form in CREATIVE_COMMONS_TERMS],
+    "CC-BY-NC-4.0": [form.format(kind="Attribution-NonCommercial") for form in CREATIVE_COMMONS_TERMS],
+    "CC-BY-SA-4.0": [form.format(kind="Attribution-ShareAlike") for form in CREATIVE_COMMONS_TERMS],
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files, to deal in the Software without restriction",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            'associated documentation files (the "Software"), to deal in the Software without restriction'],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+            "is hereby granted"],
+    "Apache-2.0": ["you may not use this file except in compliance with the License. You may obtain a copy of the "
+                   "License at http://www.apache.org/licenses/LICENSE-2.0"],
+    "BSD-3-Clause": ["Neither the name of the copyright holder nor the names of its contributors may be used to "
+                     "endorse or promote products derived from this software without specific prior written permission"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+                "was not distributed with this file, You can obtain one at"],
 }
 
 
@@ -66,11 +99,82 @@ def shingles(words: Column) -> Column:
         F.array().cast("array<bigint>"))
 
 
+def text_shingles(text: Column) -> Column:
+    # An array of one binds the words, which are used many times, so that they are computed once.
+    return F.flatten(F.transform(F.array(word_list(text)), shingles))
+
+
 def templates(spark: SparkSession) -> DataFrame:
-    """The known statements and notices as ``license``, ``template``."""
+    """The known statements, headers and texts as ``license``, ``template``."""
     rows = [(license_id, form.format(name)) for license_id, names in NAMES.items() for name in names
             for form in STATEMENTS]
-    return spark.createDataFrame(rows + list(NOTICES.items()), "license string, template string")
+    rows += [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in NAMES]
+    rows += [(license_id, header) for license_id, headers in HEADERS.items() for header in headers]
+    rows += [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    return spark.createDataFrame(rows, "license string, template string")
+
+
+def find_passages(docs: DataFrame, known: DataFrame, text: str) -> DataFrame:
+    """Where a stretch of a template's length, from one of its shingles on, holds enough of them.
+
+    Adds to ``docs``' other columns and a ``row`` number: ``license``, ``shared`` (different
+    shingles found), ``contained`` (their share) and the words from ``begin`` up to ``end``.
+    """
+    listed = (known.where("license is not null and template is not null")
+              .select("license", text_shingles(F.col("template")).alias("runs")).where(F.size("runs") > 0).distinct())
+    single = listed.select(
+        F.xxhash64("license", "runs").alias("template"), "license", F.size("runs").alias("length"),
+        F.size(F.array_distinct("runs")).alias("total"), F.explode(F.array_distinct("runs")).alias("shingle"))
+    if single.count() <= BROADCAST_SHINGLES:
+        single = F.broadcast(single)
+    others = [name for name in docs.columns if name != text]
+    found = (docs.withColumn("row", F.monotonically_increasing_id())
+             .select(*others, "row", F.posexplode(text_shingles(F.col(text))).alias("at", "shingle")).join(single, "shingle"))
+
+    # A stretch that ends at a place counts each shingle from where it is found until it is
+    # found again or falls out of the stretch, so running sums give all stretches' counts.
+    pair = ["row", "template"]
+    enough = F.col("total") * SIMILARITY
+    again = F.lead("at").over(Window.partitionBy(*pair, "shingle").orderBy("at"))
+    event = lambda place, change, at, begin: F.struct(
+        place.alias("place"), F.lit(change).alias("change"), at.alias("at"), begin.alias("begin"))
+    at, none = F.col("at"), F.lit(None).cast("int")
+    so_far = Window.partitionBy(*pair).orderBy("place", F.col("begin").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (found.withColumn("hits", F.count("*").over(Window.partitionBy(*pair))).where(F.col("hits") >= enough)
+            .withColumn("again", again)
+            .select(*others, *pair, "license", "total", F.inline(F.array(
+                event(at, 1, at, none), event(F.least("again", at + F.col("length")), -1, none, none),
+                event(at + F.col("length") - 1, 0, none, at))))
+            .withColumns({"shared": F.sum("change").over(so_far), "end": F.max("at").over(so_far) + SHINGLE})
+            .where(F.col("begin").isNotNull() & (F.col("shared") >= enough))
+            .select(*others, "row", "license", "shared", (F.col("shared") / F.col("total")).alias("contained"), "begin", "end"))
+
+
+def best_passages(passages: DataFrame) -> DataFrame:
+    """``passages`` without those whose words, for half or more, a better one covers.
+
+    The better one shares more shingles, or as many and a larger part of its template.
+    Licenses that fit the same words equally well all stay.
+    """
+    ordered = Window.partitionBy("row").orderBy("begin", "end", "license", "shared", "contained")
+    before = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    # Passages that overlap, directly or through others, form a group.
+    groups = passages.withColumn("opens", (F.col("begin") >= F.coalesce(before, F.lit(0))).cast("int")).withColumn(
+        "group", F.sum("opens").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    ranked = F.array_sort(F.collect_list(F.struct(
+        (-F.col("shared")).alias("rank"), (-F.col("contained")).alias("missing"), "begin", "license", "end")))
+
+    def covers(kept: Column, other: Column) -> Column:
+        common = F.least(kept["end"], other["end"]) - F.greatest(kept["begin"], other["begin"])
+        better = (kept["license"] == other["license"]) | (kept["rank"] < other["rank"]) | (kept["missing"] < other["missing"])
+        return better & (2 * common >= other["end"] - other["begin"])
+
+    add = lambda kept, other: F.when(F.exists(kept, lambda one: covers(one, other)), kept).otherwise(
+        F.concat(kept, F.array(other)))
+    return (groups.groupBy("row", "group").agg(F.first("doc_id").alias("doc_id"), ranked.alias("ranked"))
+            .select("doc_id", F.inline(F.aggregate("ranked", F.slice("ranked", 1, 0), add)))
+            .select("doc_id", "license", "begin", (-F.col("missing")).alias("contained")))
 
 
 def find_licenses(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -78,53 +182,13 @@ def find_licenses(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", tex
 
     ``word`` is where the statement's first shingle begins, counted from 1, and
     ``contained`` the share of the template's shingles found there; of several places and
-    templates of a license, the first place and the best share.  ``known`` (``license``,
-    ``template``) is a short list of at most ``MAX_SHINGLES`` shingles, which every task
-    gets.  Its nulls and templates under five words are ignored.  Null, empty and short
-    texts state nothing; rows that share an id count as one document.
+    templates of a license, the first place and the best share.  Nulls in ``known``
+    (``license``, ``template``) and its templates under five words are ignored.  Null,
+    empty and short texts state nothing; rows that share an id count as one document.
     """
-    listed = (known.where("license is not null and template is not null")
-              .select("license", F.array_distinct(shingles(word_list(F.col("template")))).alias("wanted"))
-              .where(F.size("wanted") > 0).distinct())
-    single = listed.select("license", "wanted", F.explode("wanted").alias("shingle"))
-    rows = single.limit(MAX_SHINGLES + 1).collect()
-    if len(rows) > MAX_SHINGLES:
-        raise ValueError(f"license templates have more than {MAX_SHINGLES} shingles")
-    single = docs.sparkSession.createDataFrame(rows, single.schema)
-    hashed = [F.xxhash64("shingle", F.lit(band)) for band in range(BANDS)]
-    kept_by_band = [set(values) for values in zip(*single.select(*hashed).collect())] or [set()] * BANDS
-    reach = max((len(row["wanted"]) for row in rows), default=0)
-
-    # An array of one binds a value that is used many times, so that it is computed once.
-    bind = lambda value, use: F.flatten(F.transform(F.array(value), use))
-
-    def retrieved(pair: Column) -> Column:
-        """Whether the smallest hash of a window's shingles is a template's in some band."""
-        least = [F.least(*[F.xxhash64(pair[name], F.lit(band)) for name in ("one", "two")]) for band in range(BANDS)]
-        return reduce(or_, [value.isin(kept) for value, kept in zip(least, kept_by_band)])
-
-    def surroundings(hashes: Column) -> Column:
-        """The shingles of windows that retrieve a template, with those around them."""
-        starts = F.when(F.size(hashes) > 0, F.sequence(F.lit(0), F.size(hashes) - 1, F.lit(WINDOW_SHINGLES)))
-        windows = F.transform(starts, lambda at: F.struct(
-            at.alias("at"), F.get(hashes, at).alias("one"), F.coalesce(F.get(hashes, at + 1), F.get(hashes, at)).alias("two")))
-        return F.transform(F.filter(windows, retrieved), lambda window: F.struct(
-            F.greatest(F.lit(0), window["at"] - reach).alias("begin"), F.array_distinct(F.array(window["one"], window["two"])).alias("own"),
-            F.slice(hashes, F.greatest(F.lit(0), window["at"] - reach) + 1, F.lit(2 * reach + WINDOW_SHINGLES)).alias("around")))
-
-    found = bind(word_list(F.col(text)), lambda words: bind(shingles(words), surroundings))
-    # The outer form keeps Spark from computing the list a second time to skip empty ones.
-    hits = docs.select(F.col(doc_id).alias("doc_id"), F.inline_outer(found)).select(
-        "doc_id", "begin", "around", F.explode("own").alias("shingle"))
-    common = F.array_intersect("around", "wanted")
-    place = (F.col("begin") + F.array_position("around", common[0])).cast("int")
-    return (hits.join(F.broadcast(single), "shingle")
-            .select("doc_id", "license", (F.size(common) / F.size("wanted")).alias("contained"), place.alias("word"))
-            .where(F.col("contained") >= SIMILARITY)
-            # One statement is one license: version 3 is also nearly version 2.
-            .groupBy("doc_id", "word").agg(F.max(F.struct("contained", "license")).alias("best"))
-            .groupBy("doc_id", "best.license").agg(
-                F.max("best.contained").alias("contained"), F.min("word").alias("word")))
+    passages = find_passages(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), known, "text")
+    return best_passages(passages).groupBy("doc_id", "license").agg(
+        F.max("contained").alias("contained"), (F.min("begin") + 1).alias("word"))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
