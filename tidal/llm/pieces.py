@@ -32,7 +32,8 @@ MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 # Score of a letter without a piece of its own, below the worst piece's.
 UNKNOWN_PENALTY = 10.0
-# Scores this low mark pieces not to use, except single letters that have no other.
+# Scores this low mark pieces without a rank of their own, such as runs of spaces; they
+# get the worst score, so that one long piece still beats several short ones.
 AVOIDED = -1e8
 # Follows a unit's last letter; no piece holds it.
 END = "\0"
@@ -82,12 +83,11 @@ class PieceLattice:
         self.worst = min(score for score, _ in scored.values() if score > AVOIDED) - UNKNOWN_PENALTY
         self.trie: dict[str, Node] = {}
         for piece, (score, i) in scored.items():
-            if score > AVOIDED or len(piece) == 1:
-                following = self.trie
-                for letter in piece:
-                    node = following.setdefault(letter, [None, {}])
-                    following = node[1]
-                node[0] = max(score, self.worst), (i,)
+            following = self.trie
+            for letter in piece:
+                node = following.setdefault(letter, [None, {}])
+                following = node[1]
+            node[0] = max(score, self.worst), (i,)
         single = {i: bytes([byte]) for byte, i in self.bytes.items()}
         self.data = [single.get(i, self.texts[i].replace(SPACE, " ").encode()) for i in ids]
         for letter in list(self.trie):
