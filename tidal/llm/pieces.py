@@ -15,9 +15,10 @@ from array import array
 from bisect import insort
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from heapq import nsmallest
-from itertools import count, product
+from heapq import merge, nsmallest
+from itertools import count, islice
 from math import inf
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -40,10 +41,16 @@ END = "\0"
 REMEMBERED = 800_000
 SLICE = 256
 BEST = 2
+# Where segmentation number ``choice`` (the best is 0) has other pieces than the best: from
+# piece ``at`` of the best on, ``pieces`` stand in for ``replaced`` ones.
+CHANGE = T.StructType([T.StructField("choice", T.IntegerType()), T.StructField("at", T.IntegerType()),
+                       T.StructField("replaced", T.IntegerType()), T.StructField("pieces", T.ArrayType(T.IntegerType()))])
 SEGMENTED = T.StructType([T.StructField("pieces", T.ArrayType(T.IntegerType())),
                           T.StructField("scores", T.ArrayType(T.DoubleType())),
+                          T.StructField("changes", T.ArrayType(CHANGE)),
                           T.StructField("restored", T.BooleanType())])
 Path = tuple[float, tuple[int, ...]]
+Change = tuple[int, int, int, list[int]]
 # Score and ids of the piece that ends here, if any, and the nodes of further letters.
 Node = list
 
@@ -167,35 +174,56 @@ class PieceLattice:
             found.append((tail, tuple(ids)))
         return found
 
-    def encode(self, text: str, listed: int | None = None) -> tuple[list[float], list[np.ndarray]]:
-        """Scores of the best segmentations of ``text``, and the ids of the first ``listed`` (or all).
+    def segment(self, text: str) -> tuple[list[float], np.ndarray, list[Change]]:
+        """Scores of the best segmentations of ``text``, the best one's ids, and how the others differ.
 
         A second choice differs from the best in the units where that costs least, so only
         as many units as segmentations asked for can take part.  An empty text has one
         segmentation, of no pieces.
         """
         if not text:
-            return [0.0], [np.zeros(0, np.int32)]
+            return [0.0], np.zeros(0, np.int32), []
         marked = SPACE + text.replace(" ", SPACE)
         cut = self.words if self.joining.search(text) else self.parts
         scores, packed, losses, others = zip(*map(self.units.__getitem__, cut.findall(marked)))
         total = sum(scores)
-        changing = [i for loss, i in nsmallest(self.best - 1, zip(losses, count())) if loss < inf]
-        options = [((0.0, packed[i]), *others[i]) for i in changing]
-        ranked = nsmallest(self.best, ((sum(loss for loss, _ in choice), choice) for choice in product(*options)))
-        found = []
-        for _, choice in ranked[:listed]:
-            ids = list(packed)
-            for i, (_, other) in zip(changing, choice):
-                ids[i] = other
-            found.append(np.frombuffer(b"".join(ids), np.int32))
-        return [total - lost for lost, _ in ranked], found
+        ranked = [(0.0, ())]
+        for loss, i in nsmallest(self.best - 1, zip(losses, count())):
+            if loss < inf:
+                ranked = self.combined(ranked, i, others[i])
+        changes = [(choice, len(b"".join(packed[:i])) // 4, len(packed[i]) // 4, np.frombuffer(ids, np.int32).tolist())
+                   for choice, (_, changed) in enumerate(ranked) for i, ids in sorted(changed)]
+        return [total - lost for lost, _ in ranked], np.frombuffer(b"".join(packed), np.int32), changes
+
+    def combined(self, ranked: list[tuple], unit: int, others: Iterable[tuple[float, bytes]]) -> list[tuple]:
+        """The least losses, with the changed units, when ``unit`` may change too.
+
+        Each choice for the unit gives a sorted list, which a heap merges as far as needed.
+        """
+        def changed(more: float, ids: bytes) -> Iterator[tuple]:
+            return ((loss + more, (*changes, (unit, ids))) for loss, changes in ranked)
+        return list(islice(merge(ranked, *(changed(*other) for other in others), key=itemgetter(0)), self.best))
+
+    def encode(self, text: str) -> tuple[list[float], list[np.ndarray]]:
+        """Scores and ids of the best segmentations of ``text``."""
+        scores, ids, changes = self.segment(text)
+        return scores, [np.array(changed_pieces(ids.tolist(), changes, choice), np.int32) for choice in range(len(scores))]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``; exact unless it held the space mark itself."""
         return b"".join(map(self.data.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
+def changed_pieces(pieces: list[int], changes: Iterable[Change], choice: int) -> list[int]:
+    """The ids of segmentation number ``choice``, from those of the best and the changes."""
+    found, done = [], 0
+    for number, at, replaced, ids in changes:
+        if number == choice:
+            found += [*pieces[done:at], *ids]
+            done = at + replaced
+    return found + list(pieces[done:])
+
+
 @cache
 def lattice_of(model: bytes, best: int) -> PieceLattice:
     return PieceLattice(model, best)
@@ -208,7 +236,8 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def encoder(model: bytes, best: int = BEST, verify: bool = False):
-    """A column function: the best segmentation's piece ids, and the ``best`` highest scores.
+    """A column function: the best segmentation's piece ids, the ``best`` highest scores, and
+    the changes that make the other segmentations (see :func:`changed_pieces`).
 
     With ``verify``, ``restored`` says whether decoding the ids gives the text back.  The
     driver reads the model once and ships it with the function.
@@ -221,8 +250,9 @@ def encoder(model: bytes, best: int = BEST, verify: bool = False):
             for at in range(0, len(texts), SLICE):
                 rows = []
                 for text in texts.iloc[at:at + SLICE]:
-                    scores, (ids,) = lattice.encode(text or "", listed=1)
-                    rows.append((ids, scores, lattice.decode(ids.tolist()) == (text or "") if verify else None))
+                    scores, ids, changes = lattice.segment(text or "")
+                    changes = [dict(zip(CHANGE.names, change)) for change in changes]
+                    rows.append((ids, scores, changes, lattice.decode(ids.tolist()) == (text or "") if verify else None))
                 yield pd.DataFrame(rows, columns=SEGMENTED.names)
     return encode
 
@@ -247,7 +277,8 @@ def document_pieces(spark: SparkSession, tables_dir: str, model_path: str | None
     """Encode every document, decode it again, and say whether the text came back.
 
     ``margin`` is how much worse the second best segmentation scores: a small one marks a
-    text whose cut is ambiguous.  It is null where there is only one.
+    text whose cut is ambiguous.  It is null where there is only one.  ``changes`` says
+    which pieces the second best has in place of the best one's.
     """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     found, segmented = with_pieces(docs, model_path=model_path, verify=True)
@@ -255,4 +286,5 @@ def document_pieces(spark: SparkSession, tables_dir: str, model_path: str | None
     return found.select(
         "doc_id", pieces.alias("pieces"), F.size(pieces).alias("n_pieces"), scores[0].alias("score"),
         (scores[0] - F.get(scores, F.lit(1))).alias("margin"),
+        segmented["changes"].alias("changes"),
         segmented["restored"].alias("restored"))
