@@ -5,6 +5,10 @@ score of every prefix; those scores are exact estimates for an A* search from th
 back, which therefore yields whole segmentations in order of score.  Pieces never span
 certain places, such as the start of a word, so the lattice falls apart into short units
 that are searched once and remembered; the best segmentations of the text combine theirs.
+
+The ids can differ from those of SentencePiece's own encoder where the model is a BPE one:
+that one merges pairs in order of rank, this one finds the cut with the best total score.
+Both decode to the same text, and need about as many pieces.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from heapq import merge, nsmallest
 from itertools import count, islice
-from math import inf
+from math import inf, log
 from operator import itemgetter
 
 import numpy as np
@@ -38,7 +42,8 @@ UNKNOWN_PENALTY = 10.0
 AVOIDED = -1e8
 # Follows a unit's last letter; no piece holds it.
 END = "\0"
-REMEMBERED = 800_000
+# Searched units that a worker keeps, about 0.5 KB each; more save time and take memory.
+REMEMBERED = 200_000
 SLICE = 256
 BEST = 2
 # Where segmentation number ``choice`` (the best is 0) has other pieces than the best: from
@@ -62,30 +67,43 @@ Unit = tuple[float, bytes, float, tuple[tuple[float, bytes], ...]]
 class Units(dict):
     """Searched units.  The first ones stay, which holds the frequent ones; long ones are forgotten."""
 
-    def __init__(self, search: Callable[[str], list[Path]]) -> None:
+    def __init__(self, search: Callable[[str], list[Path]], remembered: int) -> None:
         super().__init__()
-        self.search = search
+        self.search, self.remembered = search, remembered
 
     def __missing__(self, text: str) -> Unit:
         (score, ids), *rest = [(score, array("i", ids).tobytes()) for score, ids in self.search(text)]
         others = tuple((score - other, tail) for other, tail in rest)
         unit = score, ids, others[0][0] if others else inf, others
-        if len(self) < REMEMBERED and len(text) <= 64:
+        if len(self) < self.remembered and len(text) <= 64:
             self[text] = unit
         return unit
 
 
+def piece_scores(vocabulary: sentencepiece.SentencePieceProcessor, ids: Iterable[int]) -> dict[int, float]:
+    """Log-probabilities of pieces.
+
+    A BPE model only ranks its pieces (0, -1, -2 and so on).  Sums of ranks would favour
+    many short pieces; a frequency that falls with the rank, as in running text, does not.
+    """
+    scores = {i: vocabulary.get_score(i) for i in ids}
+    if not all(float(score).is_integer() for score in scores.values()):
+        return scores
+    return {i: -log(2 - score) - 3 if score > AVOIDED else score for i, score in scores.items()}
+
+
 class PieceLattice:
     """The vocabulary of one model, and the segmentations of units seen so far."""
 
-    def __init__(self, model: bytes, best: int = BEST) -> None:
+    def __init__(self, model: bytes, best: int = BEST, remembered: int = REMEMBERED) -> None:
         vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(vocabulary.vocab_size())
         self.texts = [vocabulary.id_to_piece(i) for i in ids]
         self.bytes = {int(self.texts[i][3:5], 16): i for i in ids if vocabulary.is_byte(i)}
         self.unknown = vocabulary.unk_id()
-        scored = {self.texts[i]: (vocabulary.get_score(i), i) for i in ids if not (
-            vocabulary.is_byte(i) or vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_unused(i))}
+        scores = piece_scores(vocabulary, (i for i in ids if not (
+            vocabulary.is_byte(i) or vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_unused(i))))
+        scored = {self.texts[i]: (score, i) for i, score in scores.items()}
         self.longest = max(map(len, scored))
         self.worst = min(score for score, _ in scored.values() if score > AVOIDED) - UNKNOWN_PENALTY
         self.trie: dict[str, Node] = {}
@@ -100,7 +118,7 @@ class PieceLattice:
         for letter in list(self.trie):
             self.letter(letter)
         self.best = best
-        self.units = Units(self.search)
+        self.units = Units(self.search, remembered)
         # No piece has a space after another letter; few letters precede punctuation in one.
         inner = any(SPACE in piece.lstrip(SPACE) for piece in scored)
         before = {match[1] for piece in scored for match in re.finditer(rf"(?=(\w)[^\w{SPACE}])", piece)}
@@ -225,8 +243,8 @@ def changed_pieces(pieces: list[int], changes: Iterable[Change], choice: int) ->
 
 
 @cache
-def lattice_of(model: bytes, best: int) -> PieceLattice:
-    return PieceLattice(model, best)
+def lattice_of(model: bytes, best: int, remembered: int) -> PieceLattice:
+    return PieceLattice(model, best, remembered)
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -235,7 +253,7 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encoder(model: bytes, best: int = BEST, verify: bool = False):
+def encoder(model: bytes, best: int = BEST, verify: bool = False, remembered: int = REMEMBERED):
     """A column function: the best segmentation's piece ids, the ``best`` highest scores, and
     the changes that make the other segmentations (see :func:`changed_pieces`).
 
@@ -244,7 +262,7 @@ def encoder(model: bytes, best: int = BEST, verify: bool = False):
     """
     @F.pandas_udf(SEGMENTED)
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        lattice = lattice_of(model, best)
+        lattice = lattice_of(model, best, remembered)
         for texts in batches:
             # A few documents at a time: their ids take more memory than the texts.
             for at in range(0, len(texts), SLICE):
@@ -261,16 +279,20 @@ def decoder(model: bytes):
     """A column function from piece ids back to text; null ids give an empty text."""
     @F.pandas_udf(T.StringType())
     def decode(ids: pd.Series) -> pd.Series:
-        lattice = lattice_of(model, BEST)
+        lattice = lattice_of(model, BEST, REMEMBERED)
         return ids.map(lambda found: "" if found is None else lattice.decode(found))
     return decode
 
 
 def with_pieces(docs: DataFrame, text: str = "text", model_path: str | None = None, best: int = BEST,
-                verify: bool = False) -> tuple[DataFrame, Column]:
-    """``docs`` with the segmentation of each text, and its column; null texts have no pieces."""
+                verify: bool = False, remembered: int = REMEMBERED) -> tuple[DataFrame, Column]:
+    """``docs`` with the segmentation of each text, and its column; null texts have no pieces.
+
+    Repeated rows each get theirs.  Of a very long text only one word at a time is searched;
+    its ids are held whole.  ``remembered`` bounds the words that a worker keeps.
+    """
     name = fresh_name(docs, "segmented")
-    return docs.withColumn(name, encoder(read_model(model_path), best, verify)(F.col(text))), F.col(name)
+    return docs.withColumn(name, encoder(read_model(model_path), best, verify, remembered)(F.col(text))), F.col(name)
 
 
 def document_pieces(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
