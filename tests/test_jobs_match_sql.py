@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same, duck
-from tidal.plans import logins, orders, sensors, shop, streams, text, transforms
+from tidal.plans import live, logins, orders, sensors, shop, streams, text, transforms
 
 CASES = [
     (sensors.running_sum, sensors.RUNNING_SUM_SQL),
@@ -92,7 +92,10 @@ CASES = [
     (logins.recovery_or_timeout, logins.RECOVERY_SQL),
     (logins.login_fail_bursts, logins.BURSTS_SQL),
     (logins.login_fail_bursts_on_time, logins.BURSTS_ON_TIME_SQL),
-    (streams.login_fail_burst_matches, logins.BURSTS_ON_TIME_SQL),
+    (live.login_fail_bursts, logins.BURSTS_ON_TIME_SQL),
+    (live.window_firings, live.WINDOW_FIRINGS_SQL),
+    (live.clean_minute_stats, live.MINUTE_STATS_SQL),
+    (live.first_deliveries, sensors.CLEAN_MINUTE_STATS_SQL),
     (orders.order_timeouts, orders.ORDER_TIMEOUTS_SQL),
     (orders.order_timeouts_on_time, orders.ORDER_TIMEOUTS_ON_TIME_SQL),
     (streams.order_timeout_rows, orders.ORDER_TIMEOUTS_ON_TIME_SQL),
@@ -113,7 +116,6 @@ CASES = [
     (streams.unique_visitors_streamed, shop.UNIQUE_VISITORS_SQL),
     (streams.redelivery_dedup_streamed, sensors.REDELIVERY_DEDUP_SQL),
     (streams.first_seen_drop_streamed, sensors.FIRST_SEEN_DROP_SQL),
-    (streams.clean_minute_stats_streamed, sensors.CLEAN_MINUTE_STATS_SQL),
     (streams.rule_branches_streamed, sensors.RULE_BRANCHES_SQL),
     (streams.payment_reconciliation_streamed, orders.RECONCILIATION_SQL),
     (streams.sql_on_view_streamed, transforms.SQL_ON_VIEW_SQL),
@@ -135,7 +137,7 @@ def test_sparse_patterns_on_more_rows(spark, data_root, job, sql):
     assert_same(job(spark, tables).toPandas(), expected)
 
 
-ODD_CASES = [c for c in CASES if c[0].__module__.endswith(("sensors", "logins", "orders", "shop", "text"))]
+ODD_CASES = [c for c in CASES if c[0].__module__.endswith(("sensors", "logins", "orders", "shop", "text", "live"))]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])

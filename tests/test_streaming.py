@@ -9,9 +9,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tidal.operators.lateness import drop_late_events
 from tidal.plans import streams, text
-from tidal.schemas import LOGIN_LOG, TEXT_LINES
+from tidal.schemas import TEXT_LINES
 from tidal.sinks import stores
 from tidal.streaming import jobs
 from tidal.streaming.sinks import latest_per_key, read_batches, run_until_done, write_batch
@@ -45,27 +44,6 @@ def test_word_count_survives_restarts(spark):
     assert got == want
 
 
-def test_late_filter_is_exact_across_batches(spark):
-    work = tempfile.mkdtemp(prefix="run-")
-    rnd = random.Random(9)
-    rows, t = [], 1000
-    for seq in range(400):
-        t += rnd.randint(0, 2)
-        late = rnd.random() < 0.1
-        rows.append((rnd.randint(1, 4), "192.0.2.1", rnd.choice(["fail", "success"]),
-                     t - (rnd.randint(4, 20) if late else 0), seq))
-    _land_in_files(spark, rows, LOGIN_LOG, f"{work}/in", "seq", 6)
-    events = spark.readStream.schema(LOGIN_LOG).option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
-    run_until_done(lambda: jobs.start_late_filter(events, f"{work}/ckpt", f"{work}/kept",
-                                                  f"{work}/progress", 3))
-    kept = {r.seq for r in read_batches(spark, f"{work}/kept").collect()}
-    batch = drop_late_events(spark.createDataFrame(rows, LOGIN_LOG), 3)
-    want = {r.seq for r in batch.collect()}
-    assert kept == want
-    assert jobs.dropped_count(spark, f"{work}/progress") == len(rows) - len(want)
-    assert read_batches(spark, f"{work}/progress").select("_batch").distinct().count() == 6
-
-
 def test_jdbc_batches_are_written_once(spark):
     url = f"jdbc:derby:{tempfile.mkdtemp(prefix='run-')}/db;create=true"
     stores.execute_jdbc(spark, url, "CREATE TABLE readings (seq BIGINT, id VARCHAR(64), "

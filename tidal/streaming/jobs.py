@@ -14,10 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidal.functions.codecs import decode_readings
 from tidal.functions.text import split_keep_inner
-from tidal.operators.lateness import with_prev_max
 from tidal.operators.windows import floor_millis
-from tidal.sources.tables import is_dir
-from tidal.streaming.sinks import BATCH, read_batches, write_batch
+from tidal.streaming.sinks import write_batch
 
 
 def _trigger(writer, interval: str | None):
@@ -98,54 +96,6 @@ def start_filtered_copy(frames: DataFrame, sensor: str, checkpoint: str, publish
     return _trigger(writer, interval).start()
 
 
-# --- late rows against the stream's watermark ------------------------------------------
-
-
-def start_late_filter(events: DataFrame, checkpoint: str, kept_out: str, progress_out: str,
-                      delay: int, order: str = "seq", time: str = "event_time",
-                      interval: str | None = None,
-                      is_late: Callable[[Column], Column] | None = None) -> StreamingQuery:
-    """Drop rows whose time is more than ``delay`` before the largest time of all
-    earlier arrivals, exactly, whatever the batch boundaries.  ``is_late`` may
-    replace the rule: it receives the earlier arrivals' largest time (never
-    null) and returns whether the row is late.
-
-    Each micro-batch is ordered by ``order`` (arrivals must grow across batches)
-    and scanned with a running maximum seeded by the largest time of all
-    earlier batches, read from ``progress_out``.  Kept rows and the batch's
-    progress (largest time, dropped count) are written under the batch id, so
-    a replayed batch reproduces and replaces its own output.
-    """
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seed = None
-        if is_dir(spark, progress_out):
-            prior = read_batches(spark, progress_out).where(F.col(BATCH) < batch_id)
-            seed = prior.agg(F.max("max_time")).first()[0]
-        scanned = with_prev_max(batch, order, time, "_pm")
-        if seed is not None:
-            scanned = scanned.withColumn("_pm", F.greatest(F.col("_pm"), F.lit(seed)))
-        rule = is_late(F.col("_pm")) if is_late else F.col(time) < F.col("_pm") - delay
-        tagged = scanned.withColumn("_late", F.col("_pm").isNotNull() & rule).persist()
-        try:
-            write_batch(tagged.where(~F.col("_late")).drop("_pm", "_late"), batch_id, kept_out)
-            stats = tagged.agg(F.max(time).alias("max_time"),
-                               F.count(F.when(F.col("_late"), 1)).alias("dropped"))
-            if seed is not None:
-                stats = stats.withColumn("max_time", F.greatest("max_time", F.lit(seed)))
-            write_batch(stats, batch_id, progress_out)
-        finally:
-            tagged.unpersist()
-
-    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
-    return _trigger(writer, interval).start()
-
-
-def dropped_count(spark: SparkSession, progress_out: str) -> int:
-    """Total late rows dropped so far by :func:`start_late_filter`."""
-    return int(read_batches(spark, progress_out).agg(F.sum("dropped")).first()[0] or 0)
-
-
 # --- running aggregates whose final changelog value equals the batch result ----------
 
 
@@ -209,7 +159,7 @@ def windowed_with_watermark(events: DataFrame, keys: list[str], time: str, size:
     per micro-batch; in append mode each window is emitted once, after the
     watermark passes its end, and its state is then dropped.  Rows older than
     the watermark are discarded by Spark.  For lateness judged row by row
-    (independent of batch boundaries) use :func:`start_late_filter`.
+    (independent of batch boundaries) see :mod:`tidal.streaming.timed`.
     """
     win = F.window(time, size, slide or size)
     out = events.withWatermark(time, delay).groupBy(*keys, win.alias("_w")).agg(*aggs)
@@ -236,9 +186,6 @@ def keyed_process_stream(events: DataFrame, keys: list[str], order: list[str], p
     import pandas as pd
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    def plain(value):
-        return value.item() if hasattr(value, "item") else value
-
     def step(key, frames, group_state):
         rows = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable")
         if group_state.exists:
@@ -246,7 +193,8 @@ def keyed_process_stream(events: DataFrame, keys: list[str], order: list[str], p
         else:
             state = processor.start(key)
         out = processor.process(key, rows, state)
-        group_state.update((json.dumps({k: plain(v) for k, v in state.items()}),))
+        # Nested values may be NumPy's, which JSON does not know.
+        group_state.update((json.dumps(state, default=lambda value: value.item()),))
         if out is not None and len(out):
             yield out
 

@@ -8,6 +8,7 @@ partition overwrite makes a replay replace, not duplicate, its output.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -54,3 +55,43 @@ def run_until_done(writer_start: Callable[[], StreamingQuery], timeout_s: float
         query.stop()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
+
+
+def stop_after_batches(query: StreamingQuery, batches: int) -> None:
+    """Stop a running query once it has finished ``batches`` micro-batches since its start."""
+    while query.isActive and len({p.batchId for p in query.recentProgress if p.numInputRows}) < batches:
+        query.awaitTermination(0.2)
+    query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(f"stream failed: {query.exception()}")
+
+
+def start_batches(rows: DataFrame, checkpoint: str, step: Callable[[DataFrame, int], None],
+                  interval: str | None = None) -> StreamingQuery:
+    """Start a query that hands each micro-batch to ``step``: all there is, or for ever at an ``interval``."""
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
+    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+
+
+def publish_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Write a micro-batch to ``path/batch=<id>`` in one step, for another stream to read.
+
+    The rows go to a hidden folder that is renamed once complete.  A replayed batch that was
+    already published is left as it is, so readers never see a row twice.
+    """
+    jvm, conf = batch.sparkSession.sparkContext._jvm, batch.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    final, hidden = (jvm.org.apache.hadoop.fs.Path(f"{path}/{name}")
+                     for name in (f"batch={int(batch_id)}", f".{int(batch_id)}-{uuid.uuid4().hex}"))
+    files = final.getFileSystem(conf)
+    if not files.exists(final):
+        batch.write.parquet(hidden.toString())
+        if not files.rename(hidden, final):
+            raise OSError(f"could not publish {final}")
+
+
+def published(spark: SparkSession, path: str, files: int | None = None) -> DataFrame:
+    """A stream over what :func:`publish_batch` wrote, at most ``files`` files at a time."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files:
+        reader = reader.option("maxFilesPerTrigger", files)
+    return reader.parquet(path).drop("batch")
