@@ -14,7 +14,7 @@ import pytest
 from tidal.session import build_session
 
 TABLES = ["sensor_readings", "sensor_topic", "text_lines", "behavior_log", "marketing_actions",
-          "ad_click_log", "login_log", "order_log", "receipt_log", "rule_switches"]
+          "ad_click_log", "login_log", "order_log", "receipt_log", "rule_switches", "hot_sensor_readings", "sensor_limits"]
 
 
 @pytest.fixture(scope="session")

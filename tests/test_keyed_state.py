@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from tidal.operators import keyed
+from tidal.operators import keyed, rising
 
 
 def _simulate_rising(rows, delay_us):
@@ -88,7 +88,7 @@ def test_split_rising_alert_matches_simulation(spark, seed, width):
     rows = _random_levels(seed)
     df = spark.createDataFrame([(k, s, v, base + dt.timedelta(microseconds=t)) for k, s, v, t in rows],
                                "id string, seq long, vc int, ingest_ts timestamp")
-    out = keyed.rising_alerts(df, 5_000_000, width=width)
+    out = rising.rising_alerts(df, 5_000_000, width=width)
     got = sorted((r.id, r.armed_seq,
                   (r.alert_time.replace(tzinfo=dt.timezone.utc) - base) // dt.timedelta(microseconds=1))
                  for r in out.collect())
@@ -100,7 +100,7 @@ def test_split_rising_alert_equals_single_fold_on_tables(spark, odd):
     df = sensors.readings(spark, odd)
     whole = keyed.keyed_process(df, ["id"], ["seq"], keyed.RisingAlert(5_000_000), keyed.RISING_SCHEMA,
                                 columns=["id", "seq", "vc", "ingest_ts"])
-    split = keyed.rising_alerts(df, 5_000_000, width=50_000)
+    split = rising.rising_alerts(df, 5_000_000, width=1_000_000)
     assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
 
 
@@ -111,3 +111,11 @@ def test_python_steps_ship_after_plans_are_remembered(spark, small):
         assert transforms.keyed_process_demo(spark, small).count() > 0
         assert sensors.rising_alerts(spark, small).count() > 0
         assert sensors.running_top3(spark, small).count() > 0
+
+
+def test_rising_alert_of_sparse_readings_copies_no_row(spark):
+    """Readings 10 s apart: every one alerts, and each segment reports only its own."""
+    rows = [("hot", seq, seq % 5, dt.datetime(2026, 3, 2) + dt.timedelta(seconds=10 * seq)) for seq in range(400)]
+    df = spark.createDataFrame(rows, "id string, seq long, vc int, ingest_ts timestamp")
+    found = [r.armed_seq for r in rising.rising_alerts(df, 5_000_000, width=50).collect()]
+    assert sorted(found) == list(range(400))

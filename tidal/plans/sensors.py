@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidal.operators import keyed, lateness, rolling, windows
+from tidal.operators import keyed, lateness, rising, rolling, windows
 from tidal.operators.joins import asof_control, branch_of
 from tidal.operators.segments import plan_segments, plan_width, positions, running
 from tidal.sources.tables import read_table
@@ -343,9 +343,9 @@ def heartbeat_rows(spark: SparkSession, base: str, period_s: int = 60) -> DataFr
     return keyed.heartbeats(readings(spark, base), period_s)
 
 
-def rising_outputs(spark: SparkSession, base: str, delay_s: int = 5) -> dict[str, DataFrame]:
-    """Rising-level alerts, as the named output ``alerts`` of a keyed process."""
-    out = keyed.rising_alerts(readings(spark, base), delay_s * 1_000_000)
+def rising_outputs(spark: SparkSession, base: str, table: str = "sensor_readings", delay_s: int = 5) -> dict[str, DataFrame]:
+    """Rising-level alerts of a readings table, as the named output ``alert``."""
+    out = rising.rising_alerts(read_table(spark, base, table), delay_s * 1_000_000)
     return keyed.split_outputs(out, ["alert"])
 
 
@@ -354,6 +354,10 @@ def rising_alerts(spark: SparkSession, base: str) -> DataFrame:
     return rising_outputs(spark, base)["alert"]
 
 
+def hot_sensor_rising_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """The same alerts for a feed in which one sensor sends most readings."""
+    return rising_outputs(spark, base, "hot_sensor_readings")["alert"]
+
 
 def rule_branches(spark: SparkSession, base: str) -> DataFrame:
     """Tag each reading with the branch chosen by the control value in force at its time."""

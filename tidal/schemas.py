@@ -29,6 +29,7 @@ ORDER_LOG = _schema(("order_id", LongType()), ("event_type", StringType()),
                     ("tx_id", StringType()), ("event_time", LongType()), ("seq", LongType()))
 RECEIPT_LOG = _schema(("tx_id", StringType()), ("pay_channel", StringType()),
                       ("event_time", LongType()), ("seq", LongType()))
+SENSOR_LIMITS = _schema(("seq", LongType()), ("id", StringType()), ("ts", LongType()), ("max_vc", IntegerType()))
 RULE_SWITCHES = _schema(("seq", LongType()), ("ts", LongType()), ("value", IntegerType()))
 
 # A reading as it travels in payloads and text files.
@@ -45,4 +46,6 @@ TABLES = {
     "order_log": ORDER_LOG,
     "receipt_log": RECEIPT_LOG,
     "rule_switches": RULE_SWITCHES,
+    "hot_sensor_readings": SENSOR_READINGS,
+    "sensor_limits": SENSOR_LIMITS,
 }
