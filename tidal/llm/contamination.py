@@ -58,10 +58,21 @@ def edit_budget(length: int) -> int:
     return min(int(length * EDIT_RATE), length // Q - 1)
 
 
+def words(points: np.ndarray, places: np.ndarray) -> list[tuple[int, int, bytes]]:
+    """Start, end and letters of each run of letters that nothing parts."""
+    ends = [*(np.flatnonzero(np.diff(places) > 1) + 1).tolist(), len(points)] if len(points) else []
+    return [(start, end, points[start:end].tobytes()) for start, end in zip([0, *ends], ends)]
+
+
 class ItemIndex:
-    """The q-grams of a block of benchmark items."""
+    """The q-grams of a block of benchmark items, and the words of those too short to have any."""
 
     def __init__(self, items: tuple[tuple[int, str], ...]) -> None:
+        self.short: dict[tuple[bytes, ...], list[int]] = {}
+        for i, text in items:
+            if 0 < len((found := letters(text))[0]) < Q:
+                self.short.setdefault(tuple(word for *_, word in words(*found)), []).append(i)
+        self.counts = sorted({len(item) for item in self.short})
         kept = [(i, points) for i, text in items if len(points := letters(text)[0]) >= Q]
         self.ids = [i for i, _ in kept]
         self.items = [points for _, points in kept]
@@ -158,11 +169,22 @@ def index_of(items: tuple[tuple[int, str], ...]) -> ItemIndex:
     return ItemIndex(items)
 
 
+def find_words(points: np.ndarray, places: np.ndarray, index: ItemIndex) -> list[tuple[int, int, int, int]]:
+    """Short items that stand in the text word by word, without an edit."""
+    parts = words(points, places) if index.short else []
+    return [(i, int(places[parts[at][0]]), int(places[parts[at + count - 1][1] - 1]) + 1, 0)
+            for count in index.counts for at in range(len(parts) - count + 1)
+            for i in index.short.get(tuple(word for *_, word in parts[at:at + count]), ())]
+
+
 def find_passages(text: str | None, index: ItemIndex) -> list[tuple[int, int, int, int]]:
     """Item id, start, end and edits, in code points of ``text``; long texts go window by window."""
-    if not text or not index.items:
+    if not text:
         return []
     points, places = letters(text)
+    exact = find_words(points, places, index)
+    if not index.items:
+        return sorted(exact)
     overlap = 2 * index.longest
     found = sorted({(item, at + start, at + end, edits) for at in range(0, len(points), WINDOW)
                     for item, start, end, edits in index.find(points[at:at + WINDOW + overlap])})
@@ -173,8 +195,8 @@ def find_passages(text: str | None, index: ItemIndex) -> list[tuple[int, int, in
             best[-1] = min(best[-1], passage, key=lambda p: p[3])
         else:
             best.append(passage)
-    return sorted((index.ids[item], int(places[start]), int(places[end - 1]) + 1, edits)
-                  for item, start, end, edits in best)
+    return sorted(exact + [(index.ids[item], int(places[start]), int(places[end - 1]) + 1, edits)
+                           for item, start, end, edits in best])
 
 
 def leak_finder(items: list[tuple[int, str]]):
@@ -195,7 +217,9 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text",
 
     The benchmark (``item_id``, ``text``) is taken in blocks of about ``block_items``, each
     small enough to ship to every task; documents stay where they are.  Items with a null id
-    or text, or with fewer than ten letters, are ignored.  Null texts hold no passages.
+    or text, or without a letter, are ignored; those under ten letters must occur as they are,
+    as whole words.  Repeated items count once, repeated documents each.  Null texts hold no
+    passages.
     """
     items = benchmark.where("item_id is not null and text is not null").select(
         F.col("item_id").cast("long").alias("item_id"), "text").distinct()

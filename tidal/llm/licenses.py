@@ -1,19 +1,36 @@
 """Licenses that texts state, by the share of a known wording that they hold.
 
-Every run of five words (a shingle) of a document is looked up among those of the license
-templates: short statements, file headers and whole license texts.  A template counts as
-present where a stretch of its own length holds at least 80% of its shingles.
+The templates are short statements, file headers and whole license texts.  Documents and
+templates are seen as runs of five words (shingles), in overlapping windows of three.  A
+window has a MinHash for each band, its shingle that comes first in the band's order, and a
+document is checked against the templates with which it shares one.  There a template
+counts as present where a stretch of its own length holds at least 80% of its shingles.
+
+A statement of a single shingle is missed if it is neither the least nor the greatest in any
+of its three windows.  That happens in one order in 15, and in all five in about 1 of 760,000
+cases.  Longer statements have more shingles to be found by.  Templates under five words are
+one run of their own length, which is looked up as it is.
+
+The AGPL-3.0 text was put together from that of GPL-3.0 and its own passages; the BSD, MIT
+and ISC texts were typed in.  None was compared with an official copy.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidal.llm.store import land
+
 SHINGLE = 5
 SIMILARITY = 0.8
+WINDOW = 3
+# Each order of shingles compares their hashes from another bit on, and makes two bands: one
+# keeps the least shingle of a window, the other the greatest.
+ORDERS = (0, 12, 24, 36, 48)
 # Up to so many template shingles are sent to every task; more are joined by shuffling.
 BROADCAST_SHINGLES = 2_000_000
 SPLIT = r"[^\p{L}\p{N}]+"
@@ -92,16 +109,53 @@ def word_list(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), SPLIT), lambda word: word != "")
 
 
-def shingles(words: Column) -> Column:
-    """Hashes of the runs of ``SHINGLE`` words; none for a shorter text."""
-    at = lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE)])
-    return F.when(F.size(words) >= SHINGLE, F.transform(F.sequence(F.lit(0), F.size(words) - SHINGLE), at)).otherwise(
+def shingles(words: Column, length: int = SHINGLE) -> Column:
+    """Hashes of the runs of ``length`` words; none for a shorter text."""
+    at = lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(length)])
+    return F.when(F.size(words) >= length, F.transform(F.sequence(F.lit(0), F.size(words) - length), at)).otherwise(
         F.array().cast("array<bigint>"))
 
 
-def text_shingles(text: Column) -> Column:
+def text_shingles(text: Column, length: int = SHINGLE) -> Column:
     # An array of one binds the words, which are used many times, so that they are computed once.
-    return F.flatten(F.transform(F.array(word_list(text)), shingles))
+    return F.flatten(F.transform(F.array(word_list(text)), lambda words: shingles(words, length)))
+
+
+def turned(value: Column, bits: int) -> Column:
+    """A 64-bit hash with its first ``bits`` bits moved to the end."""
+    return value if bits % 64 == 0 else F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
+
+
+def min_hashes(runs: Column) -> Column:
+    """The different MinHashes of all windows of ``runs``, of every band.
+
+    ``least`` and ``greatest`` skip what lies beyond the end, so a shorter text is one window.
+    """
+    def bands(bits: int) -> Column:
+        chosen = lambda found, pick: F.transform(
+            F.sequence(F.lit(0), F.greatest(F.size(found) - WINDOW, F.lit(0))),
+            lambda at: pick(*[F.get(found, at + k) for k in range(WINDOW)]))
+        # An array of one binds the turned runs.
+        both = F.flatten(F.transform(F.array(F.transform(runs, lambda run: turned(run, bits))),
+                                     lambda found: F.concat(chosen(found, F.least), chosen(found, F.greatest))))
+        return F.transform(F.array_distinct(both), lambda one: turned(one, 64 - bits))
+
+    return F.array_compact(F.array_distinct(F.concat(*map(bands, ORDERS))))
+
+
+def retrieve(docs: DataFrame, known: DataFrame, short: DataFrame, lengths: list[int]) -> DataFrame:
+    """``doc_id`` of each document that shares a MinHash with a template, with those ``templates``.
+
+    ``short`` has the templates under five words, of the given ``lengths``.
+    """
+    keys = known.select("template", F.explode(min_hashes(F.col("runs"))).alias("key")).union(short.select("template", "key"))
+    # An array of one binds the words, and then the runs, so that they are computed once.
+    words = F.array(word_list(F.col("text")))
+    runs = F.transform(words, lambda found: F.struct(shingles(found).alias("runs"), F.concat(
+        F.array().cast("array<bigint>"), *[shingles(found, length) for length in lengths]).alias("short")))
+    own = F.flatten(F.transform(runs, lambda found: F.concat(min_hashes(found["runs"]), found["short"])))
+    return (docs.select("doc_id", F.explode(own).alias("key")).join(F.broadcast(keys), "key")
+            .groupBy("doc_id").agg(F.collect_set("template").alias("templates")))
 
 
 def templates(spark: SparkSession) -> DataFrame:
@@ -114,22 +168,38 @@ def templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "license string, template string")
 
 
-def find_passages(docs: DataFrame, known: DataFrame, text: str) -> DataFrame:
+def find_passages(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Where a stretch of a template's length, from one of its shingles on, holds enough of them.
 
-    Adds to ``docs``' other columns and a ``row`` number: ``license``, ``shared`` (different
-    shingles found), ``contained`` (their share) and the words from ``begin`` up to ``end``.
+    Gives ``doc_id``, a ``row`` number, ``license``, ``shared`` (different shingles found),
+    ``contained`` (their share) and the words from ``begin`` up to ``end``.
     """
-    listed = (known.where("license is not null and template is not null")
-              .select("license", text_shingles(F.col("template")).alias("runs")).where(F.size("runs") > 0).distinct())
+    named = known.where("license is not null and template is not null")
+    listed = named.select("license", text_shingles(F.col("template")).alias("runs")).where(F.size("runs") > 0).distinct()
+    listed = listed.withColumn("template", F.xxhash64("license", "runs"))
+    words = named.select("license", word_list(F.col("template")).alias("words"))
+    short = words.where(F.size("words").between(1, SHINGLE - 1)).select(
+        "license", F.size("words").alias("length"), F.xxhash64(F.lit("short"), "license", "words").alias("template"),
+        F.coalesce(*[F.when(F.size("words") == length, shingles(F.col("words"), length)[0]) for length in range(1, SHINGLE)])
+        .alias("key")).distinct()
+    lengths = sorted(row["length"] for row in short.select("length").distinct().collect())
+    # Landed, so that Spark knows how few documents there are before it joins their texts.
+    candidates = land(retrieve(docs, listed, short, lengths), "license-candidates")
+    checked = docs.join(candidates.withColumnRenamed("doc_id", "candidate"), F.col("doc_id").eqNullSafe(F.col("candidate"))).select(
+        "doc_id", "templates", "text", F.monotonically_increasing_id().alias("row"))
+
     single = listed.select(
-        F.xxhash64("license", "runs").alias("template"), "license", F.size("runs").alias("length"),
-        F.size(F.array_distinct("runs")).alias("total"), F.explode(F.array_distinct("runs")).alias("shingle"))
+        "template", "license", F.size("runs").alias("length"), F.size(F.array_distinct("runs")).alias("total"),
+        F.explode(F.array_distinct("runs")).alias("shingle"))
     if single.count() <= BROADCAST_SHINGLES:
         single = F.broadcast(single)
-    others = [name for name in docs.columns if name != text]
-    found = (docs.withColumn("row", F.monotonically_increasing_id())
-             .select(*others, "row", F.posexplode(text_shingles(F.col(text))).alias("at", "shingle")).join(single, "shingle"))
+    others = ["doc_id"]
+    found = (checked.select("doc_id", "row", "templates", F.posexplode(text_shingles(F.col("text"))).alias("at", "shingle"))
+             .join(single, "shingle").where(F.array_contains("templates", F.col("template"))))
+    whole = [checked.select("doc_id", "row", F.posexplode(text_shingles(F.col("text"), length)).alias("begin", "key"))
+             .join(F.broadcast(short.where(F.col("length") == length)), "key")
+             .select("doc_id", "row", "license", F.lit(1).cast("long").alias("shared"), F.lit(1.0).alias("contained"), "begin",
+                     (F.col("begin") + length).alias("end")) for length in lengths]
 
     # A stretch that ends at a place counts each shingle from where it is found until it is
     # found again or falls out of the stretch, so running sums give all stretches' counts.
@@ -141,7 +211,7 @@ def find_passages(docs: DataFrame, known: DataFrame, text: str) -> DataFrame:
     at, none = F.col("at"), F.lit(None).cast("int")
     so_far = Window.partitionBy(*pair).orderBy("place", F.col("begin").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (found.withColumn("hits", F.count("*").over(Window.partitionBy(*pair))).where(F.col("hits") >= enough)
+    passages = (found.withColumn("hits", F.count("*").over(Window.partitionBy(*pair))).where(F.col("hits") >= enough)
             .withColumn("again", again)
             .select(*others, *pair, "license", "total", F.inline(F.array(
                 event(at, 1, at, none), event(F.least("again", at + F.col("length")), -1, none, none),
@@ -149,6 +219,7 @@ def find_passages(docs: DataFrame, known: DataFrame, text: str) -> DataFrame:
             .withColumns({"shared": F.sum("change").over(so_far), "end": F.max("at").over(so_far) + SHINGLE})
             .where(F.col("begin").isNotNull() & (F.col("shared") >= enough))
             .select(*others, "row", "license", "shared", (F.col("shared") / F.col("total")).alias("contained"), "begin", "end"))
+    return reduce(DataFrame.union, whole, passages)
 
 
 def best_passages(passages: DataFrame) -> DataFrame:
@@ -183,10 +254,11 @@ def find_licenses(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", tex
     ``word`` is where the statement's first shingle begins, counted from 1, and
     ``contained`` the share of the template's shingles found there; of several places and
     templates of a license, the first place and the best share.  Nulls in ``known``
-    (``license``, ``template``) and its templates under five words are ignored.  Null,
-    empty and short texts state nothing; rows that share an id count as one document.
+    (``license``, ``template``) and templates without a word are ignored.  Null and empty
+    texts state nothing.  Rows that share an id, repeated ones too, count as one document.
+    Very long texts are checked whole; only the runs that match a template leave a task.
     """
-    passages = find_passages(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), known, "text")
+    passages = find_passages(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), known)
     return best_passages(passages).groupBy("doc_id", "license").agg(
         F.max("contained").alias("contained"), (F.min("begin") + 1).alias("word"))
 
