@@ -187,9 +187,11 @@ def recount(docs: DataFrame, text: str = "text", tree: str = "tree", edits: str
 def edited_counts(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Token counts of ``docs`` (``doc_id``, ``text``, ``edits``) before and after their edits.
 
-    ``reencoded`` letters had to be encoded again, out of ``n_chars`` in the new text.
+    ``reencoded`` letters had to be encoded again, out of ``n_chars`` in the new text.  Repeated
+    rows are each counted, and a very long text costs no more to edit than a short one.
     """
-    done = recount(with_trees(docs, ranks_path=ranks_path), ranks_path=ranks_path)
+    own = docs.select("doc_id", "text", "edits")
+    done = recount(with_trees(own, ranks_path=ranks_path), ranks_path=ranks_path)
     return done.select("doc_id", F.col("tree.tokens")[1].alias("tokens_before"),
                        F.col("recounted.tokens").alias("tokens_after"), "recounted.reencoded",
                        F.length("recounted.text").alias("n_chars"))

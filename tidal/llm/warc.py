@@ -55,24 +55,26 @@ def write_archives(pages: DataFrame, path: str, record_id: str = "page_id", url:
                    payload: str = "html", chunk_chars: int = CHUNK_CHARS) -> None:
     """Write each row of ``pages`` as a WARC record to gzipped files below ``path``.
 
-    A null payload is an empty one.  Spark's text writer puts the blank line that ends a
+    A null payload is an empty one.  Repeated rows become records that share an id.  Spark's text writer puts the blank line that ends a
     WARC header, and every record, after each piece.
     """
     named = pages.select(F.col(record_id).alias("id"), F.col(url).alias("url"),
                          F.coalesce(F.col(payload), F.lit("")).alias("payload"))
-    chunks = F.when(F.col("original").isNotNull(), 1).otherwise(
-        F.greatest(F.lit(1), F.ceil(F.length("payload") / chunk_chars)))
-    rows = with_originals(named).withColumns({"id": urn(F.col("id")), "chunks": chunks.cast("int")})
+    # Cut once, so that a chunk's row carries its own part and not the whole payload.
+    parts = F.when(F.col("original").isNotNull(), F.array(F.lit(""))).when(
+        F.length("payload") <= chunk_chars, F.array("payload")).otherwise(
+        F.regexp_extract_all("payload", F.lit(f"(?s).{{1,{chunk_chars}}}"), F.lit(0)))
+    rows = with_originals(named).withColumn("parts", parts).select(
+        urn(F.col("id")).alias("id"), "url", "digest", "length", "original", F.size("parts").alias("chunks"),
+        F.posexplode("parts").alias("number", "part"))
 
     http = lines(F.lit("HTTP/1.1 200 OK"), F.lit("Content-Type: text/html; charset=utf-8"),
                  F.concat(F.lit("Content-Length: "), F.col("length")))
     revisit = F.col("original").isNotNull()
 
-    def pieces(number: Column) -> Column:
+    def pieces(number: Column, part: Column) -> Column:
         """The pieces of one chunk's record: its header, for the first the HTTP header, and content."""
         first = number == 1
-        part = F.when(revisit, "").otherwise(
-            F.substring(F.col("payload"), (number - 1) * chunk_chars + 1, F.lit(chunk_chars)))
         block = F.octet_length(part) + F.when(first, F.octet_length(http) + len(BREAK)).otherwise(0)
         segmented = F.col("chunks") > 1
         header = lines(
@@ -90,8 +92,7 @@ def write_archives(pages: DataFrame, path: str, record_id: str = "page_id", url:
             F.concat(F.lit("Content-Length: "), block))
         return F.when(first, F.array(header, http, part)).otherwise(F.array(header, part))
 
-    (rows.select("*", F.explode(F.sequence(F.lit(1), F.col("chunks"))).alias("number"))
-     .select(F.explode(pieces(F.col("number"))).alias("value"))
+    (rows.select(F.explode(pieces(F.col("number") + 1, F.col("part"))).alias("value"))
      .write.option("lineSep", BREAK.decode()).option("compression", "gzip").text(path))
 
 
@@ -129,10 +130,16 @@ class RecordReader:
         self.left -= len(data)
         yield self.chunk(data)
 
+    def finish(self) -> None:
+        """Raise an error if the record before has another digest than its header promises."""
+        if self.record and self.record["record_type"] != "revisit" and self.hash.hexdigest() != self.record["digest"]:
+            raise ValueError(f"damaged record {self.record['record_id']}: its payload does not match its digest")
+
     def start(self, fields: dict[str, str]) -> None:
         self.left = int(fields["content-length"])
         if fields["warc-type"] == "continuation":
             return
+        self.finish()
         self.in_http = True
         self.hash = hashlib.sha256()
         self.record = {
@@ -159,7 +166,8 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
     """The chunk table of the archives below ``path``, as :func:`write_archives` wrote them.
 
     ``payload_bytes`` and ``payload_digest`` cover the payload up to this chunk; ``whole``
-    says that the digest is the one the record's header promises.  A revisit has one empty
+    says that the digest is the one the record's header promises; a record that ends with
+    another one raises an error.  A revisit has one empty
     chunk with the figures of the payload it refers to.  Gzipped files are read by one task
     from start to end, which keeps the pieces in order.
     """
@@ -168,6 +176,7 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             found = [row for piece in batch["value"] for row in reader.feed(piece)]
             yield pd.DataFrame(found, columns=CHUNK_COLUMNS)
+        reader.finish()
 
     pieces = spark.read.option("lineSep", BREAK.decode()).text(path)
     return pieces.select(F.col("value").cast("binary")).mapInPandas(parse, CHUNK_SCHEMA)
