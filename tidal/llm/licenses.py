@@ -129,18 +129,20 @@ def turned(value: Column, bits: int) -> Column:
 def min_hashes(runs: Column) -> Column:
     """The different MinHashes of all windows of ``runs``, of every band.
 
-    ``least`` and ``greatest`` skip what lies beyond the end, so a shorter text is one window.
+    Those are the runs that are the least or greatest of some window in some order: two
+    neighbours in the window are both above or both below.  Orders are tried in turn, and most
+    runs qualify in the first.  A text shorter than a window is one itself.
     """
-    def bands(bits: int) -> Column:
-        chosen = lambda found, pick: F.transform(
-            F.sequence(F.lit(0), F.greatest(F.size(found) - WINDOW, F.lit(0))),
-            lambda at: pick(*[F.get(found, at + k) for k in range(WINDOW)]))
-        # An array of one binds the turned runs.
-        both = F.flatten(F.transform(F.array(F.transform(runs, lambda run: turned(run, bits))),
-                                     lambda found: F.concat(chosen(found, F.least), chosen(found, F.greatest))))
-        return F.transform(F.array_distinct(both), lambda one: turned(one, 64 - bits))
-
-    return F.array_compact(F.array_distinct(F.concat(*map(bands, ORDERS))))
+    def chosen(run: Column, at: Column) -> Column:
+        near = [F.get(runs, at + k) for k in range(1 - WINDOW, WINDOW) if k]
+
+        def extreme(bits: int) -> Column:
+            below = [turned(other, bits) < turned(run, bits) for other in near]
+            return reduce(Column.__or__, [one == following for one, following in zip(below, below[1:])])
+        # Of three runs, two equal ones are always the least or the greatest.
+        return reduce(Column.__or__, [*map(extreme, ORDERS), *[other == run for other in near]])
+
+    return F.array_distinct(F.when(F.size(runs) < WINDOW, runs).otherwise(F.filter(runs, chosen)))
 
 
 def retrieve(docs: DataFrame, known: DataFrame, short: DataFrame, lengths: list[int]) -> DataFrame:
