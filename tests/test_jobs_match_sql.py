@@ -74,6 +74,7 @@ CASES = [
     (shop.blocked_clickers, shop.BLOCKED_CLICKERS_SQL),
     (shop.valid_clicks, shop.VALID_CLICKS_SQL),
     (shop.abandoned_carts, shop.ABANDONED_CARTS_SQL),
+    (shop.last_click_purchases, shop.LAST_CLICK_SQL),
     (logins.failed_logins, logins.FAILED_LOGINS_SQL),
     (logins.condition_matches, logins.CONDITION_MATCHES_SQL),
     (logins.fail_runs_2_to_4, logins.RUNS_2_TO_4_SQL),
@@ -91,6 +92,7 @@ CASES = [
     (logins.fail_success_twice, logins.REPEATED_PAIR_SQL),
     (logins.recovery_or_timeout, logins.RECOVERY_SQL),
     (logins.login_fail_bursts, logins.BURSTS_SQL),
+    (logins.login_risk_features, logins.RISK_FEATURES_SQL),
     (logins.login_fail_bursts_on_time, logins.BURSTS_ON_TIME_SQL),
     (live.login_fail_bursts, logins.BURSTS_ON_TIME_SQL),
     (live.window_firings, live.WINDOW_FIRINGS_SQL),
@@ -146,7 +148,7 @@ def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd).toPandas(), duck(odd).execute(sql).df())
 
 
-SEGMENTED = [c for c in CASES if (c[0].__module__.endswith(("sensors", "logins", "orders")) or c[0] is shop.abandoned_carts)
+SEGMENTED = [c for c in CASES if (c[0].__module__.endswith(("sensors", "logins", "orders")) or c[0] in (shop.abandoned_carts, shop.last_click_purchases))
              and c[0].__name__ not in {"tumbling_sum", "tumbling_offset_count", "sliding_sum",
                                        "arrival_window_sum", "arrival_window_mean", "sensor_totals"}]
 

@@ -17,7 +17,7 @@ Supported running aggregates are those with an associative merge: ``sum``,
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,16 +36,6 @@ MAX_HOT_KEYS = 1000
 SAMPLED = 50
 
 
-def plan_width(df: DataFrame, order_col: str, rows_per_segment: int | None = None) -> int:
-    """Width of order-column ranges that hold about ``rows_per_segment`` rows on average
-    (default :data:`DEFAULT_ROWS_PER_SEGMENT`); one range covers a small input."""
-    rows_per_segment = rows_per_segment or DEFAULT_ROWS_PER_SEGMENT
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if row["lo"] is None or row["n"] <= rows_per_segment:
-        return 1 << 62
-    return max(1, math.ceil((row["hi"] - row["lo"] + 1) / math.ceil(row["n"] / rows_per_segment)))
-
-
 def plan_segments(df: DataFrame, keys: Sequence[str], order_col: str | Column,
                   rows_per_segment: int | None = None, max_hot: int = MAX_HOT_KEYS) -> Column:
     """A segment column that splits only keys too big for one task.
@@ -57,12 +47,23 @@ def plan_segments(df: DataFrame, keys: Sequence[str], order_col: str | Column,
     ``max_hot`` such keys all are cut, at quantiles of the whole input.  The choice only
     affects cost: results are the same for any segmentation.
     """
+    order = F.col(order_col) if isinstance(order_col, str) else order_col
+    return plan_cuts(df, keys, order, rows_per_segment, max_hot)(order)
+
+
+def plan_cuts(df: DataFrame, keys: Sequence[str], order: Column, rows_per_segment: int | None = None,
+              max_hot: int = MAX_HOT_KEYS, apart: int = 0) -> Callable[[Column], Column]:
+    """:func:`plan_segments` as a function that gives the segment of any order value.
+
+    Cuts are more than ``apart`` from each other, so that two values at most that far apart
+    lie in the same segment or in neighbouring ones.
+    """
     keys = list(keys)
     rows_per_segment = rows_per_segment or DEFAULT_ROWS_PER_SEGMENT
-    order = F.col(order_col) if isinstance(order_col, str) else order_col
+    whole = lambda at: whole_segment()
     total = df.count()
     if total <= rows_per_segment:
-        return whole_segment()
+        return whole
     fraction = min(1.0, SAMPLED / rows_per_segment)
     sample = df.select(*keys, order.alias("_order")).where("_order is not null").sample(fraction=fraction, seed=17)
     cut_all = not keys
@@ -70,10 +71,11 @@ def plan_segments(df: DataFrame, keys: Sequence[str], order_col: str | Column,
         hot = (sample.groupBy(*keys).count().where(F.col("count") >= SAMPLED // 2)
                .orderBy(F.col("count").desc()).limit(max_hot + 1).collect())
         if not hot:
-            return whole_segment()
+            return whole
         cut_all = len(hot) > max_hot
     if cut_all:
-        return F.coalesce(_segment_by(order, _quantiles(sample, [], total / rows_per_segment)), F.lit(0)).cast("long")
+        cuts = _spread(_quantiles(sample, [], total / rows_per_segment), apart)
+        return lambda at: F.coalesce(place(at, cuts), F.lit(0)).cast("long")
     is_hot = F.lit(False)
     if len(keys) == 1:
         is_hot = F.coalesce(F.col(keys[0]).isin([r[0] for r in hot]), F.lit(False))
@@ -83,8 +85,8 @@ def plan_segments(df: DataFrame, keys: Sequence[str], order_col: str | Column,
             for k in keys:
                 match = match & F.col(k).eqNullSafe(F.lit(row[k]))
             is_hot = is_hot | match
-    cuts = _quantiles(sample.where(is_hot), keys, hot[0]["count"] / fraction / rows_per_segment)
-    return F.when(is_hot, F.coalesce(_segment_by(order, cuts), F.lit(0))).otherwise(F.lit(WHOLE)).cast("long")
+    cuts = _spread(_quantiles(sample.where(is_hot), keys, hot[0]["count"] / fraction / rows_per_segment), apart)
+    return lambda at: F.when(is_hot, F.coalesce(place(at, cuts), F.lit(0))).otherwise(F.lit(WHOLE)).cast("long")
 
 
 def whole_segment() -> Column:
@@ -101,7 +103,16 @@ def _quantiles(sample: DataFrame, keys: list[str], pieces: float) -> list[int]:
     return sorted({cut for row in rows for cut in row["cuts"] or []})
 
 
-def _segment_by(order: Column, cuts: list[int]) -> Column:
+def _spread(cuts: list[int], apart: int) -> list[int]:
+    """``cuts`` without those at most ``apart`` after the one kept before."""
+    kept = []
+    for cut in cuts:
+        if not kept or cut - kept[-1] > apart:
+            kept.append(cut)
+    return kept
+
+
+def place(order: Column, cuts: list[int]) -> Column:
     """How many of ``cuts`` are at most ``order``, by binary search."""
     if not cuts:
         return F.lit(0)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidal.operators import patterns as P
+from tidal.operators.frames import Frame, add_frames
 from tidal.operators.lateness import drop_late_events
 from tidal.operators.segments import join_on
 from tidal.sources.tables import read_table
@@ -272,6 +273,25 @@ def login_fail_bursts_on_time(spark: SparkSession, base: str) -> DataFrame:
     return fail_bursts_on_time(logins(spark, base))
 
 
+def risk_features(df: DataFrame, span_s: int = 60, attempts: int = 5) -> DataFrame:
+    """What a risk score needs to know at each login attempt: the user's failures of the last
+    ``span_s`` seconds, those among the last ``attempts`` events, and how long ago the user
+    last succeeded before."""
+    fail = F.when(F.col("event_type") == "fail", 1)
+    out = add_frames(df, ["user_id"], "event_time", "seq", {
+        "fails_minute": Frame("count", fail, span=span_s),
+        "fails_last5": Frame("count", fail, rows=attempts),
+        "_success": Frame("max", F.when(F.col("event_type") == "success", F.col("event_time"))),
+    })
+    return out.select("seq", "user_id", "fails_minute", "fails_last5",
+                      (F.col("event_time") - F.col("_success")).alias("seconds_since_success"))
+
+
+def login_risk_features(spark: SparkSession, base: str) -> DataFrame:
+    """Recent failures and time since the last success, for every login attempt."""
+    return risk_features(logins(spark, base))
+
+
 # --- reference SQL (DuckDB dialect, tables as views under their names) -------------
 # Brute-force statements of each pattern: plain per-user windows and self-joins.
 
@@ -419,3 +439,13 @@ SELECT * FROM (SELECT *, max(event_time) OVER (ORDER BY seq
 WHERE pm IS NULL OR event_time >= pm - 3"""
 
 BURSTS_ON_TIME_SQL = _bursts_sql(ON_TIME_LOGINS)
+
+RISK_FEATURES_SQL = """
+SELECT seq, user_id,
+       count(*) FILTER (event_type = 'fail') OVER (PARTITION BY user_id ORDER BY event_time
+           RANGE BETWEEN 60 PRECEDING AND CURRENT ROW) AS fails_minute,
+       count(*) FILTER (event_type = 'fail') OVER (PARTITION BY user_id ORDER BY event_time, seq
+           ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS fails_last5,
+       event_time - max(event_time) FILTER (event_type = 'success') OVER (PARTITION BY user_id
+           ORDER BY event_time, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seconds_since_success
+FROM login_log"""

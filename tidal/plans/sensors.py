@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidal.operators import keyed, lateness, rising, rolling, windows
+from tidal.operators.frames import Frame, add_frames
 from tidal.operators.joins import asof_control, branch_of
-from tidal.operators.segments import plan_segments, plan_width, positions, running
+from tidal.operators.segments import plan_segments, running
 from tidal.sources.tables import read_table
 
 DELAY_MS = 5_000
@@ -103,40 +104,15 @@ def named_window_aggregates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rows_frame_sum(spark: SparkSession, base: str, rows_before: int = 2) -> DataFrame:
-    """Sum over each reading and the ``rows_before`` readings before it in
-    ``(ts, seq)`` order.  Each reading is sent to the frames that contain it and
-    grouped there, so frames crossing segment bounds need no special case."""
-    df = readings(spark, base)
-    _, seg = _ts_segment(df)
-    pos = positions(df, ["id"], ["ts", "seq"], seg)
-    spread = pos.withColumn("_at", F.explode(F.sequence(F.col("pos"), F.col("pos") + rows_before)))
-    return spread.groupBy("id", "_at").agg(
-        F.max("pos").alias("_last"),
-        F.max_by(F.struct("seq", "ts"), "pos").alias("_row"),
-        F.sum(F.col("vc").cast("long")).alias("rows_sum"),
-    ).where(F.col("_last") == F.col("_at")).select(
-        F.col("_row.seq").alias("seq"), "id", F.col("_row.ts").alias("ts"), "rows_sum")
+    """Sum over each reading and the ``rows_before`` readings before it in ``(ts, seq)`` order."""
+    return add_frames(readings(spark, base), ["id"], "ts", "seq", {
+        "rows_sum": Frame("sum", F.col("vc").cast("long"), rows=rows_before + 1)}).select("seq", "id", "ts", "rows_sum")
 
 
 def time_range_sum(spark: SparkSession, base: str, span_ms: int = 2_000) -> DataFrame:
-    """Sum of levels with event time in ``[t - span, t]`` per reading.
-
-    Readings are bucketed by event time; the last ``span`` of each bucket is
-    copied into the next bucket as read-only context, so each bucket's RANGE
-    frame is complete and buckets are processed independently.  Buckets are at
-    least 20 spans wide, so at most 5% of the rows are copied.
-    """
-    df = readings(spark, base)
-    width = max(plan_width(df, "ts"), 20 * span_ms)
-    b = F.floor(F.col("ts") / width).cast("long")
-    near_end = F.col("ts") >= (b + 1) * width - span_ms
-    copies = F.when(near_end, F.array(F.struct(b.alias("b"), F.lit(False).alias("ctx")),
-                                      F.struct((b + 1).alias("b"), F.lit(True).alias("ctx")))) \
-        .otherwise(F.array(F.struct(b.alias("b"), F.lit(False).alias("ctx"))))
-    spread = df.select("seq", "id", "ts", "vc", F.inline(copies))
-    w = Window.partitionBy("id", "b").orderBy("ts").rangeBetween(-span_ms, 0)
-    return spread.withColumn("range_sum", F.sum(F.col("vc").cast("long")).over(w)) \
-        .where(~F.col("ctx")).select("seq", "id", "ts", "range_sum")
+    """Sum of levels with event time in ``[t - span, t]`` per reading."""
+    return add_frames(readings(spark, base), ["id"], "ts", "seq", {
+        "range_sum": Frame("sum", F.col("vc").cast("long"), span=span_ms)}).select("seq", "id", "ts", "range_sum")
 
 
 # --- count windows -------------------------------------------------------------

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidal.operators.joins import latest_event
 from tidal.operators.segments import SEG, null_safe_keys, plan_segments, scan, whole_segment
 from tidal.operators.windows import floor_millis, floor_seconds
 from tidal.sources.tables import read_table
@@ -191,6 +192,26 @@ def abandoned_carts(spark: SparkSession, base: str, patience_s: int = 1800) -> D
         F.timestamp_seconds(F.col("last") + patience_s).alias("abandoned_time"), "items")
 
 
+def credit_last_click(purchases: DataFrame, clicks: DataFrame, within_s: int = 24 * HOUR) -> DataFrame:
+    """Clicks, purchases and buyers per ad, each purchase credited to the ad its buyer clicked last.
+
+    Only clicks from the last ``within_s`` seconds up to the purchase's own second count.  Of
+    clicks in one second the smallest ad wins.
+    """
+    credited = latest_event(purchases.select("user_id", "timestamp"), clicks, ["user_id"], "timestamp", "timestamp",
+                            {"ad_id": F.min("ad_id")}, within_s).where("ad_id IS NOT NULL")
+    sales = credited.groupBy("ad_id", "user_id").agg(F.count(F.lit(1)).alias("n")).groupBy("ad_id").agg(
+        F.sum("n").alias("purchases"), F.count("user_id").alias("buyers"))
+    return clicks.groupBy("ad_id").agg(F.count(F.lit(1)).alias("clicks")).join(sales, "ad_id", "left").select(
+        "ad_id", "clicks", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("purchases", "buyers")])
+
+
+def last_click_purchases(spark: SparkSession, base: str) -> DataFrame:
+    """Which ads sell: purchases credited to the last ad clicked in the day before."""
+    bought = read_table(spark, base, "behavior_log").where(F.col("behavior") == "buy")
+    return credit_last_click(bought, ad_clicks(spark, base))
+
+
 # --- reference SQL (DuckDB dialect, tables as views under their names) -------------
 
 PAGE_VIEWS_SQL = "SELECT count(*) AS pv FROM behavior_log WHERE behavior = 'pv'"
@@ -271,3 +292,11 @@ SELECT c.user_id, make_timestamp(first * 1000000) AS start_time, make_timestamp(
        make_timestamp((last + 1800) * 1000000) AS abandoned_time, count(DISTINCT item_id) AS items
 FROM carts c JOIN behavior_log b ON b.user_id = c.user_id AND b.behavior = 'cart' AND b."timestamp" BETWEEN first AND last
 WHERE buy >= last + 1800 GROUP BY c.user_id, first, last"""
+
+LAST_CLICK_SQL = """
+WITH c AS (SELECT user_id, "timestamp" AS t, min(ad_id) AS ad_id FROM ad_click_log GROUP BY ALL),
+p AS (SELECT b.user_id, c.ad_id FROM behavior_log b ASOF JOIN c ON b.user_id = c.user_id AND b."timestamp" >= c.t
+      WHERE b.behavior = 'buy' AND b."timestamp" - c.t <= 86400),
+s AS (SELECT ad_id, count(*) AS purchases, count(DISTINCT user_id) AS buyers FROM p GROUP BY ad_id)
+SELECT ad_id, count(*) AS clicks, coalesce(any_value(purchases), 0) AS purchases, coalesce(any_value(buyers), 0) AS buyers
+FROM ad_click_log LEFT JOIN s USING (ad_id) GROUP BY ad_id"""
