@@ -103,6 +103,7 @@ CASES = [
     (streams.order_timeout_rows, orders.ORDER_TIMEOUTS_ON_TIME_SQL),
     (orders.payment_reconciliation, orders.RECONCILIATION_SQL),
     (orders.payment_orphans, orders.ORPHANS_SQL),
+    (orders.order_settlement_hourly, orders.SETTLEMENT_SQL),
     (sensors.silence_gaps, sensors.SILENCE_GAPS_SQL),
     (sensors.arrival_delay_profile, sensors.ARRIVAL_DELAY_PROFILE_SQL),
     (streams.resumable_word_count, text.WORD_COUNT_SQL),

@@ -216,3 +216,11 @@ def test_topic_jobs_without_a_valid_frame(spark, tmp_path):
     frames.write.parquet(f"{tmp_path}/sensor_topic.parquet")
     for job in (streams.sensor_topic_ingest, streams.topic_minute_counts, streams.topic_filter_copy):
         assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_table_is_read_back_in_parts(spark):
+    url = f"jdbc:derby:{tempfile.mkdtemp(prefix='run-')}/db;create=true"
+    stores.append_jdbc(spark.range(1000).select((F.col("id") * 3 - 50).alias("seq")), url, "numbers")
+    parts = stores.read_jdbc_parts(spark, url, "numbers", '"seq"', rows=300)
+    assert parts.rdd.getNumPartitions() == 4
+    assert sorted(r.seq for r in parts.collect()) == [i * 3 - 50 for i in range(1000)]

@@ -3,12 +3,13 @@
 Scalar and table functions are SQL functions (``CREATE TEMPORARY FUNCTION``), so
 they run inside the JVM like built-ins and are callable by name from SQL,
 including ``LATERAL``.  Aggregates written in Python run as Arrow-batched pandas
-functions over partial states that Spark has already combined map-side, so a
-hot key never reaches Python as one huge group.
+functions over bounded portions of each group, so a hot key never reaches Python
+as one huge group.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
@@ -73,27 +74,45 @@ def split_pieces(col: str | Column, sep: str = "_") -> Column:
             .otherwise(F.split(trimmed, sep, -1)))
 
 
-# --- aggregate over partial states ----------------------------------------------------
+# --- aggregate -----------------------------------------------------------------------
 
 
-def register_mean_of_partials(spark: SparkSession, name: str = "mean_level") -> str:
-    """Register the aggregate ``name(part_sum, part_count)``.
+def register_mean(spark: SparkSession, name: str = "mean_level") -> str:
+    """Register the aggregate ``name(value)``, the mean of the values that are not null (null
+    without any), and ``name_state(value)``, its accumulator: an array of their sum and number.
 
-    Its accumulator keeps a sum and a count: ``accumulate`` adds a partial
-    ``(sum, count)`` pair, and the value is ``sum / count`` (null when the count
-    is 0).  Feed it partial states, e.g. ``sum(v), count(v)`` grouped by key
-    and a salt, so Spark does the heavy combining before Python sees a group.
+    Spark hands a Python aggregate all values of a group at once.  Groups of any size go
+    through :func:`mean_by`, which gathers states of bounded portions.
     """
 
+    @pandas_udf("array<double>")
+    def state(values: pd.Series) -> list[float]:
+        return [float(values.sum()), float(values.count())]
+
     @pandas_udf("double")
-    def mean_of_partials(sums: pd.Series, counts: pd.Series) -> float:
-        n = counts.sum()
-        return float(sums.sum()) / float(n) if n else None
+    def mean(values: pd.Series) -> float:
+        return float(values.sum()) / float(values.count()) if values.count() else None
 
-    spark.udf.register(name, mean_of_partials)
+    spark.udf.register(f"{name}_state", state)
+    spark.udf.register(name, mean)
     return name
 
 
+def mean_by(df: DataFrame, keys: Sequence[str], value: str, spread: str, rows: int, out: str,
+            name: str = "mean_level", portion: int = 1_000_000) -> DataFrame:
+    """The registered mean of ``value`` per group, with no more than about ``portion`` values in one call.
+
+    ``rows`` bounds the size of ``df``.  Larger inputs are cut by the hash of the column ``spread``.
+    """
+    register_mean(df.sparkSession, name)
+    if rows <= portion:
+        return df.groupBy(*keys).agg(F.expr(f"{name}({value})").alias(out))
+    cut = F.pmod(F.xxhash64(spread), F.lit(math.ceil(rows / portion))).alias("_portion")
+    states = df.groupBy(*keys, cut).agg(F.expr(f"{name}_state({value})").alias("_state"))
+    total, number = F.sum(F.col("_state")[0]), F.sum(F.col("_state")[1])
+    return states.groupBy(*keys).agg(F.when(number > 0, total / number).alias(out))
+
+
 # --- table aggregate ------------------------------------------------------------------
 
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidal.functions.codecs import parse_delimited
+from tidal.functions.udfs import mean_by
 from tidal.operators import patterns as P
 from tidal.operators.lateness import drop_late_events
 from tidal.operators.segments import join_on, plan_segments, positions
+from tidal.operators.windows import floor_seconds
 from tidal.sources.tables import read_table
 
 CREATE = P.field_is("event_type", "create")
@@ -85,6 +88,39 @@ def unreconciled(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     return lone_pays.unionByName(lone_receipts)
 
 
+def settlement_by_hour(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per UTC hour of creation: orders, those paid, those whose payment has a receipt, and the
+    mean seconds from creation to payment.
+
+    An order is created by its first 'create' event and paid by its first 'pay' from then on.
+    A payment without a transaction id is never settled; repeated receipts change nothing.
+    """
+    created = orders.where(F.col("event_type") == "create").groupBy("order_id").agg(F.min("event_time").alias("created"))
+    pays = orders.where(F.col("event_type") == "pay").select("order_id", "event_time", "seq", "tx_id")
+    paid = pays.join(created, "order_id").where(F.col("event_time") >= F.col("created")).groupBy("order_id").agg(
+        F.min(F.struct("event_time", "seq", "tx_id")).alias("pay"))
+    received = receipts.where("tx_id <> ''").select("tx_id").distinct().withColumn("settled", F.lit(1))
+    per_order = created.join(paid, "order_id", "left").select(
+        "order_id", floor_seconds("created", 3600).alias("window_start"), F.col("pay.tx_id").alias("tx_id"),
+        (F.col("pay.event_time") - F.col("created")).alias("pay_seconds"))
+    counts = per_order.join(received, "tx_id", "left").groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("orders"), F.count("pay_seconds").alias("paid"), F.count("settled").alias("settled"))
+    means = mean_by(per_order, ["window_start"], "pay_seconds", "order_id", orders.count(), "mean_pay_seconds", "mean_seconds")
+    return counts.join(means, "window_start")
+
+
+def parse_order_lines(lines: DataFrame) -> DataFrame:
+    """Typed rows from lines ``order_id,event_type,tx_id,event_time`` in the column ``line``.
+
+    An empty ``tx_id`` becomes null and ``event_time``, in epoch seconds, a timestamp; text is
+    kept as it is.  A line with another number of fields, or with an ``order_id`` or
+    ``event_time`` that is no integer, stops the job.
+    """
+    rows = parse_delimited(lines, "line", ",", "order_id bigint, event_type string, tx_id string, event_time bigint")
+    return rows.select("order_id", "event_type", F.nullif("tx_id", F.lit("")).alias("tx_id"),
+                       F.timestamp_seconds("event_time").alias("event_time"))
+
+
 def order_log(spark, base: str) -> DataFrame:
     """The order log with its declared schema."""
     return read_table(spark, base, "order_log")
@@ -112,6 +148,11 @@ def payment_reconciliation(spark, base: str) -> DataFrame:
     return reconcile_payments(order_log(spark, base), read_table(spark, base, "receipt_log"))
 
 
+def order_settlement_hourly(spark, base: str) -> DataFrame:
+    """How many orders of each hour were paid and settled, and how fast."""
+    return settlement_by_hour(order_log(spark, base), read_table(spark, base, "receipt_log"))
+
+
 # --- reference SQL (DuckDB dialect, tables as views under their names) -------------
 
 
@@ -157,3 +198,13 @@ WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.tx_id = p.tx_id AND r.n = p.n)
 UNION ALL
 SELECT 'receipt', tx_id, seq, make_timestamp(event_time * 1000000) FROM r
 WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.tx_id = r.tx_id AND p.n = r.n)"""
+
+SETTLEMENT_SQL = """
+WITH c AS (SELECT order_id, min(event_time) AS created FROM order_log WHERE event_type = 'create' GROUP BY order_id),
+p AS (SELECT c.order_id, o.event_time, o.tx_id FROM order_log o JOIN c USING (order_id)
+      WHERE o.event_type = 'pay' AND o.event_time >= c.created
+      QUALIFY row_number() OVER (PARTITION BY c.order_id ORDER BY o.event_time, o.seq) = 1)
+SELECT make_timestamp((created - created % 3600) * 1000000) AS window_start, count(*) AS orders, count(p.order_id) AS paid,
+       count(*) FILTER (p.tx_id <> '' AND p.tx_id IN (SELECT tx_id FROM receipt_log WHERE tx_id IS NOT NULL)) AS settled,
+       avg(p.event_time - created) AS mean_pay_seconds
+FROM c LEFT JOIN p USING (order_id) GROUP BY window_start"""

@@ -131,15 +131,10 @@ def split_id(spark: SparkSession, base: str, outer: bool = True) -> DataFrame:
                      f"LATERAL {name}(r.id) p")
 
 
-def mean_level(spark: SparkSession, base: str, salts: int = 64) -> DataFrame:
-    """Per-sensor mean through the registered aggregate over salted partial states."""
-    name = udfs.register_mean_of_partials(spark)
-    readings(spark, base).createOrReplaceTempView("readings_for_mean")
-    return spark.sql(f"""
-        SELECT id, {name}(part_sum, part_cnt) AS avg_vc
-        FROM (SELECT id, sum(CAST(vc AS BIGINT)) AS part_sum, count(vc) AS part_cnt
-              FROM readings_for_mean GROUP BY id, pmod(xxhash64(seq), {int(salts)}))
-        GROUP BY id""")
+def mean_level(spark: SparkSession, base: str) -> DataFrame:
+    """Per-sensor mean through the aggregate registered for SQL."""
+    df = readings(spark, base)
+    return udfs.mean_by(df, ["id"], "vc", "seq", df.count(), "avg_vc")
 
 
 def top2_ranked(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
