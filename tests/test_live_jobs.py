@@ -13,7 +13,7 @@ import pytest
 from tests.conftest import assert_same
 from tidal.plans import live, streams, text
 from tidal.schemas import TABLES
-from tidal.session import run_dir
+from tidal.session import STATE_STORE, run_dir
 from tidal.streaming import timed
 
 
@@ -108,6 +108,20 @@ def test_batches_and_stops_change_nothing(spark, job, table, rows):
     assert_same(got, want)
 
 
+@pytest.mark.parametrize("job,table,rows", [(live.account_lockouts, "login_log", made_up_logins())], ids=["lockouts"])
+def test_timers_need_no_setting_of_the_session(spark, job, table, rows):
+    base, ours = run_dir(spark, "tables"), spark.conf.get(STATE_STORE)
+    append(spark, base, table, rows, 1)
+    want = job(spark, base).toPandas()
+    default = ours.replace("RocksDB", "HDFSBacked")
+    spark.conf.set(STATE_STORE, default)
+    try:
+        assert_same(job(spark, base).toPandas(), want)
+        assert spark.conf.get(STATE_STORE) == default
+    finally:
+        spark.conf.set(STATE_STORE, ours)
+
+
 def test_word_count_stopped_halfway(spark):
     rows = [(i, f"w{i % 7} w{i % 3}") for i in range(120)]
     base, work = run_dir(spark, "tables"), run_dir(spark, "work")

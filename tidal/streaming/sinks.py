@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidal.session import rocksdb_state
 from tidal.sources.tables import is_dir
 
 BATCH = "_batch"
@@ -68,9 +69,13 @@ def stop_after_batches(query: StreamingQuery, batches: int) -> None:
 
 def start_batches(rows: DataFrame, checkpoint: str, step: Callable[[DataFrame, int], None],
                   interval: str | None = None) -> StreamingQuery:
-    """Start a query that hands each micro-batch to ``step``: all there is, or for ever at an ``interval``."""
+    """Start a query that hands each micro-batch to ``step``: all there is, or for ever at an ``interval``.
+
+    Its state lives in RocksDB, the only store that keeps timers.
+    """
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
-    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+    with rocksdb_state(rows.sparkSession):
+        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
 def publish_batch(batch: DataFrame, batch_id: int, path: str) -> None:

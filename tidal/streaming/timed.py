@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidal.operators.lateness import with_prev_max
-from tidal.streaming.sinks import publish_batch, published, start_batches, write_batch
+from tidal.streaming.sinks import BATCH, publish_batch, published, start_batches, write_batch
 
 # The watermark at a row's arrival; null before the first row.
 CLOCK = "clock"
@@ -142,7 +142,9 @@ def kept_events(spark: SparkSession, work: str) -> DataFrame:
 
 def late_events(spark: SparkSession, work: str) -> DataFrame:
     """The events that :func:`start_clocked` set apart as too late."""
-    return spark.read.parquet(f"{work}/late").drop("_batch", "time", CLOCK)
+    # Without late events the folder holds no file to take the schema from.
+    schema = spark.read.parquet(f"{work}/kept").drop("batch").schema.add(BATCH, "long")
+    return spark.read.schema(schema).parquet(f"{work}/late").drop(BATCH, "time", CLOCK)
 
 
 def end_input(spark: SparkSession, work: str) -> None:
