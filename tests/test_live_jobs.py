@@ -108,7 +108,9 @@ def test_batches_and_stops_change_nothing(spark, job, table, rows):
     assert_same(got, want)
 
 
-@pytest.mark.parametrize("job,table,rows", [(live.account_lockouts, "login_log", made_up_logins())], ids=["lockouts"])
+@pytest.mark.parametrize("job,table,rows", [
+    (live.account_lockouts, "login_log", made_up_logins()), (live.login_fail_bursts, "login_log", made_up_logins())],
+    ids=["lockouts", "bursts"])
 def test_timers_need_no_setting_of_the_session(spark, job, table, rows):
     base, ours = run_dir(spark, "tables"), spark.conf.get(STATE_STORE)
     append(spark, base, table, rows, 1)
