@@ -109,8 +109,8 @@ def test_batches_and_stops_change_nothing(spark, job, table, rows):
 
 
 @pytest.mark.parametrize("job,table,rows", [
-    (live.account_lockouts, "login_log", made_up_logins()), (live.login_fail_bursts, "login_log", made_up_logins())],
-    ids=["lockouts", "bursts"])
+    (live.account_lockouts, "login_log", made_up_logins()), (live.login_fail_bursts, "login_log", made_up_logins()),
+    (live.window_firings, "sensor_readings", made_up_readings())], ids=["lockouts", "bursts", "firings"])
 def test_timers_need_no_setting_of_the_session(spark, job, table, rows):
     base, ours = run_dir(spark, "tables"), spark.conf.get(STATE_STORE)
     append(spark, base, table, rows, 1)
