@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pandas as pd
 import pytest
 
 from tidal.operators import keyed, rising
@@ -119,3 +120,23 @@ def test_rising_alert_of_sparse_readings_copies_no_row(spark):
     df = spark.createDataFrame(rows, "id string, seq long, vc int, ingest_ts timestamp")
     found = [r.armed_seq for r in rising.rising_alerts(df, 5_000_000, width=50).collect()]
     assert sorted(found) == list(range(400))
+
+
+def test_split_rising_alert_across_small_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        test_split_rising_alert_matches_simulation(spark, 5, 40)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_rising_alerts_come_out_before_a_long_segment_ends():
+    def batches():
+        for at in range(0, 40, 10):
+            read.append(at)
+            yield pd.DataFrame({"_k0": "hot", "_kn": 0, "_seg": 0, "seq": range(at, at + 10), "level": 1,
+                                "time": range(at * 10, at * 10 + 100, 10), "set_seq": rising.NONE, "set_due": rising.NONE,
+                                "before": rising.NONE, "last": True})
+    read = []
+    first = next(rising.report(5, ["_k0", "_kn", "_seg"])(batches()))
+    assert first["armed_seq"].tolist() == list(range(9)) and read == [0]
