@@ -39,9 +39,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id`` and the vocabulary piece ids of each text."""
-    found, segmented = pieces.with_pieces(docs.select("doc_id", "text"), best=1, remembered=50_000)
-    return found.select("doc_id", segmented["pieces"].alias("pieces"))
+    """``doc_id``, the vocabulary piece ids of each text, and what the next best segmentation has in their place.
+
+    Training can draw from both segmentations (see :func:`tidal.llm.pieces.changed_pieces`).
+    """
+    found, segmented = pieces.with_pieces(docs.select("doc_id", "text"), remembered=50_000)
+    return found.select("doc_id", segmented["pieces"].alias("pieces"), segmented["changes"].alias("changes"))
 
 
 STAGES = [
