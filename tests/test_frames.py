@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidal.operators import segments
 from tidal.operators.frames import Frame, add_frames
 from tidal.operators.joins import latest_event
+from tidal.operators.windows import count_sliding
 
 
 def made_up_rows(seed: int, n: int = 600) -> list[tuple]:
@@ -87,3 +88,13 @@ def test_latest_event_matches_brute_force(spark, monkeypatch, size):
         want.append((tie, -max(past)[1] if past else None))
     assert got.columns == ["k", "t", "i", "v", "w"]
     assert sorted((r.i, r.w) for r in got.collect()) == sorted(want)
+
+
+def test_count_windows_across_cuts(spark):
+    rows = [("hot" if seq % 5 else "b", seq, None if seq % 7 == 0 else seq) for seq in range(301)]
+    df = spark.createDataFrame(rows, "id string, seq long, vc int")
+    total = lambda part: sum(vc for _, _, vc in part if vc is not None) if any(vc is not None for _, _, vc in part) else None
+    by_id = [[row for row in rows if row[0] == name] for name in ("hot", "b")]
+    sliding = {(part[at][0], part[at][1], min(at + 1, 5), total(part[max(0, at - 4):at + 1]))
+               for part in by_id for at in range(1, len(part), 2)}
+    assert {tuple(r) for r in count_sliding(df, 5, 2, rows_per_segment=40).collect()} == sliding

@@ -3,6 +3,8 @@ only size-checked tables are broadcast."""
 
 from __future__ import annotations
 
+import pytest
+
 from tidal.operators import rolling
 from tidal.plans import sensors, transforms
 
@@ -43,6 +45,12 @@ def test_counts_combine_before_the_shuffle(spark, small):
     assert plan.count("HashAggregate") >= 2
 
 
+@pytest.mark.parametrize("job", [sensors.count_sliding_totals])
+def test_count_windows_build_no_groups_in_memory(spark, small, job):
+    plan = _plan(job(spark, small))
+    assert "Aggregate" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 PYTHON_OPERATORS = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                     "AggregateInPandas", "FlatMapCoGroupsInPandas", "PythonDataSource")
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidal.operators.frames import Frame, add_frames
 from tidal.operators.segments import SEG, null_safe_keys, plan_segments, positions, segment_of
 
 
@@ -148,24 +149,24 @@ def count_tumbling(df: DataFrame, n: int, key: str = "id", order: str = "seq",
 
 
 def count_sliding(df: DataFrame, size: int, slide: int, key: str = "id", order: str = "seq",
-                  value: str = "vc", width: int | None = None) -> DataFrame:
-    """On every ``slide``-th row of a key, aggregate that row and up to ``size - 1`` before it.
+                  value: str = "vc", rows_per_segment: int | None = None) -> DataFrame:
+    """On every ``slide``-th row of a key, aggregate that row and up to ``size - 1`` before it."""
+    fired = _every(df, size, slide, key, order, value, rows_per_segment, {})
+    return fired.select(key, F.col(order).alias(f"at_{order}"), F.least("_pos", F.lit(size)).cast("int").alias("rows"),
+                        f"{value}_sum")
 
-    Each row is sent to the firing positions whose frame holds it (at most
-    ``ceil(size / slide)`` of them) and grouped there, so frames that cross
-    segment boundaries need no special case and a hot key spreads evenly.
+
+def _every(df: DataFrame, size: int, slide: int, key: str, order: str, value: str, rows_per_segment: int | None,
+           frames: dict[str, Frame]) -> DataFrame:
+    """Every ``slide``-th row of a key with its number ``_pos`` and the sum of the last ``size`` rows.
+
+    The rows are moved and sorted once, and no groups are built in memory.
     """
-    seg = segment_of(order, width) if width else plan_segments(df, [key], order)
-    pos = positions(df, [key], [order], seg)
-    targets = F.filter(F.sequence(F.col("pos"), F.col("pos") + size - 1),
-                       lambda t: F.pmod(t, F.lit(slide)) == 0)
-    fired = pos.withColumn("_at", F.explode(targets))
-    return fired.groupBy(key, "_at").agg(
-        F.max("pos").alias("_last"),
-        F.max_by(order, "pos").alias(f"at_{order}"),
-        F.count(F.lit(1)).cast("int").alias("rows"),
-        F.sum(F.col(value).cast("long")).alias(f"{value}_sum"),
-    ).where(F.col("_last") == F.col("_at")).drop("_last", "_at")
+    rows = df.select(*dict.fromkeys([key, order, value]))
+    framed = add_frames(rows, [key], order, order, {
+        "_before": Frame("count", F.lit(1)), f"{value}_sum": Frame("sum", F.col(value).cast("long"), rows=size), **frames},
+        rows_per_segment)
+    return framed.withColumn("_pos", F.col("_before") + 1).where(F.col("_pos") % slide == 0)
 
 
 def window_process(df: DataFrame, keys: Sequence[str], time: Column, size: str,
