@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidal.operators import segments
 from tidal.operators.frames import Frame, add_frames
 from tidal.operators.joins import latest_event
-from tidal.operators.windows import count_sliding
+from tidal.operators.windows import count_sliding, count_tumbling
 
 
 def made_up_rows(seed: int, n: int = 600) -> list[tuple]:
@@ -98,3 +98,6 @@ def test_count_windows_across_cuts(spark):
     sliding = {(part[at][0], part[at][1], min(at + 1, 5), total(part[max(0, at - 4):at + 1]))
                for part in by_id for at in range(1, len(part), 2)}
     assert {tuple(r) for r in count_sliding(df, 5, 2, rows_per_segment=40).collect()} == sliding
+    groups = {(part[at][0], at // 3 + 1, part[at][1], part[at + 2][1], total(part[at:at + 3]))
+              for part in by_id for at in range(0, len(part) - 2, 3)}
+    assert {tuple(r) for r in count_tumbling(df, 3, rows_per_segment=40).collect()} == groups

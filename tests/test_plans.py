@@ -45,7 +45,7 @@ def test_counts_combine_before_the_shuffle(spark, small):
     assert plan.count("HashAggregate") >= 2
 
 
-@pytest.mark.parametrize("job", [sensors.count_sliding_totals])
+@pytest.mark.parametrize("job", [sensors.count_sliding_totals, sensors.count_window_pairs])
 def test_count_windows_build_no_groups_in_memory(spark, small, job):
     plan = _plan(job(spark, small))
     assert "Aggregate" not in plan and plan.count("Exchange hashpartitioning") == 1

@@ -23,11 +23,11 @@ _MOVING = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 
 @dataclass(frozen=True)
 class Frame:
-    """``kind`` (sum, count, max or min) of ``value`` over one frame.
+    """``kind`` (sum, count, max, min or first) of ``value`` over one frame.
 
     ``span``: the rows up to ``span`` before this one's time, those of its own time included,
     whichever side of it they are on.  ``rows``: this row and the ``rows - 1`` before it.
-    With neither, all rows before this one.
+    With neither, all rows before this one.  ``first`` needs ``rows``, and is null where there are fewer.
     """
 
     kind: str
@@ -80,6 +80,8 @@ def moving(kind: str, value: Column, integral: bool, between, back: int) -> Colu
     def total(aggregate: Column, end: int) -> Column:
         return aggregate.over(between(Window.unboundedPreceding, end))
 
+    if kind == "first":
+        return F.first(value).over(between(-back, -back))
     if kind != "count" and not (kind == "sum" and integral):
         return _MOVING[kind](value).over(between(-back, Window.currentRow))
     count = total(F.count(value), Window.currentRow) - total(F.count(value), -back - 1)

@@ -3,8 +3,8 @@
 Time windows are Spark's own ``window`` grouping (partial aggregation before the
 shuffle, so hot keys are pre-combined map-side).  Sessions are merged intervals
 computed with segmented scans, so a key whose sessions never end still spreads
-over many tasks.  Count windows number each key's rows with a segmented count
-and then group on the derived window number.
+over many tasks.  Count windows are moving frames over each key's rows, read at
+every row that completes one.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidal.operators.frames import Frame, add_frames
-from tidal.operators.segments import SEG, null_safe_keys, plan_segments, positions, segment_of
+from tidal.operators.segments import SEG, null_safe_keys, plan_segments, segment_of
 
 
 def millis(col: str | Column) -> Column:
@@ -135,17 +135,12 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], time: str, gap: int,
 
 
 def count_tumbling(df: DataFrame, n: int, key: str = "id", order: str = "seq",
-                   value: str = "vc", width: int | None = None) -> DataFrame:
+                   value: str = "vc", rows_per_segment: int | None = None) -> DataFrame:
     """Every full group of ``n`` consecutive rows of a key; an incomplete tail never fires."""
-    seg = segment_of(order, width) if width else plan_segments(df, [key], order)
-    pos = positions(df, [key], [order], seg)
-    grouped = pos.withColumn("group_no", F.floor((F.col("pos") - 1) / n).cast("long") + 1)
-    return grouped.groupBy(key, "group_no").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.min_by(order, "pos").alias(f"first_{order}"),
-        F.max_by(order, "pos").alias(f"last_{order}"),
-        F.sum(F.col(value).cast("long")).alias(f"{value}_sum"),
-    ).where(F.col("_rows") == n).drop("_rows")
+    fired = _every(df, n, n, key, order, value, rows_per_segment, {
+        f"first_{order}": Frame("first", F.col(order), rows=n)})
+    return fired.select(key, F.expr(f"_pos div {n}").alias("group_no"), f"first_{order}",
+                        F.col(order).alias(f"last_{order}"), f"{value}_sum")
 
 
 def count_sliding(df: DataFrame, size: int, slide: int, key: str = "id", order: str = "seq",
