@@ -45,6 +45,18 @@ def test_counts_combine_before_the_shuffle(spark, small):
     assert plan.count("HashAggregate") >= 2
 
 
+def test_tasks_that_combine_time_windows_grow_in_number(spark, small, monkeypatch):
+    from tidal.operators import windows
+    want = sensors.sliding_sum(spark, small)
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 200)
+    tasks = -(-sensors.readings(spark, small).count() // 200)
+    got = sensors.sliding_sum(spark, small)
+    plan = _plan(got)
+    assert any("REPARTITION_BY_NUM" in line and f", {tasks})" in line for line in plan.splitlines())
+    assert plan.count("HashAggregate") >= 2
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
 @pytest.mark.parametrize("job", [sensors.count_sliding_totals, sensors.count_window_pairs])
 def test_count_windows_build_no_groups_in_memory(spark, small, job):
     plan = _plan(job(spark, small))

@@ -1,14 +1,15 @@
 """Time, session and count windows per key.
 
 Time windows are Spark's own ``window`` grouping (partial aggregation before the
-shuffle, so hot keys are pre-combined map-side).  Sessions are merged intervals
-computed with segmented scans, so a key whose sessions never end still spreads
-over many tasks.  Count windows are moving frames over each key's rows, read at
+shuffle, so hot keys are pre-combined), by tasks whose number grows with the rows.
+Sessions are merged intervals computed with segmented scans, so a key whose sessions
+never end still spreads over many tasks.  Count windows are moving frames over each key's rows, read at
 every row that completes one.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -20,6 +21,9 @@ from pyspark.sql.types import StructType
 from tidal.operators.frames import Frame, add_frames
 from tidal.operators.segments import SEG, null_safe_keys, plan_segments, segment_of
 
+# Rows that a task combines into time windows before they are moved.
+ROWS_PER_TASK = 500_000
+
 
 def millis(col: str | Column) -> Column:
     """Epoch milliseconds as a UTC timestamp."""
@@ -65,9 +69,14 @@ def time_windows(df: DataFrame, keys: Sequence[str], time: Column, size: str,
     ``size``/``slide``/``offset`` are interval strings such as ``"5 seconds"``.
     A sliding window puts each row in ``size / slide`` windows; an offset shifts
     the epoch-aligned grid.  Windows are only produced where rows exist.
+
+    Large tables are first dealt out evenly, since the groups that a task combines in memory
+    would otherwise grow with the files it reads.
     """
     win = F.window(time, size, slide or size, offset) if offset else F.window(time, size, slide or size)
-    out = df.groupBy(*keys, win.alias("_w")).agg(*aggs)
+    tasks = 1 if df.isStreaming else math.ceil(df.count() / ROWS_PER_TASK)
+    rows = df.repartition(tasks, *keys, time) if tasks > 1 else df
+    out = rows.groupBy(*keys, win.alias("_w")).agg(*aggs)
     rest = [c for c in out.columns if c not in (*keys, "_w")]
     return out.select(*keys, F.col("_w.start").alias("window_start"),
                       F.col("_w.end").alias("window_end"), *rest)
