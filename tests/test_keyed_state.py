@@ -140,3 +140,11 @@ def test_rising_alerts_come_out_before_a_long_segment_ends():
     read = []
     first = next(rising.report(5, ["_k0", "_kn", "_seg"])(batches()))
     assert first["armed_seq"].tolist() == list(range(9)) and read == [0]
+
+
+def test_rising_alerts_of_readings_in_order_of_arrival():
+    """Keys may take turns, also from one batch to the next.  The readings are made up."""
+    rows = [("a", 1, 5, 0), ("b", 2, 5, 1), ("a", 3, 6, 2), ("b", 4, 4, 3), ("a", 5, 7, 6), ("b", 6, 5, 7)]
+    frame = pd.DataFrame(rows, columns=["_k0", "seq", "level", "time"]).assign(_kn=0, _seg=rising.WHOLE)
+    found = pd.concat(rising.report(5, ["_k0", "_kn", "_seg"])(iter([frame[:3], frame[3:]])))
+    assert sorted(found["armed_seq"]) == [1, 5, 6]
